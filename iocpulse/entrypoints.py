@@ -332,3 +332,40 @@ def latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_verdict_rates(spark: SparkSession, folder: str) -> DataFrame:
     return V.alert_verdict_rates(_alerts(spark, folder), V.latest_verdicts(S.indicator_verdicts(spark, folder)))
+
+
+# ---------------------------------------------------------------- approximate and learned reports
+
+def approx_distinct_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    from iocpulse.operators.approx import approx_distinct_indicators as run
+    return run(_mentions(spark, folder))
+
+
+def approx_heavy_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    from iocpulse.operators.approx import approx_heavy_indicators as run
+    return run(_mentions(spark, folder))
+
+
+def approx_count_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    from iocpulse.operators.approx import approx_count_percentiles as run
+    return run(_counts(spark, folder))
+
+
+def indicator_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from iocpulse.operators.clusters import indicator_clusters as run
+    return run(_mentions(spark, folder))
+
+
+def indicator_verdict_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-fitted maliciousness score for every mentioned token."""
+    from iocpulse.operators.scoring import score_tokens, token_features, verdict_labels
+    feats = token_features(_mentions(spark, folder))
+    labels = verdict_labels(V.latest_verdicts(S.indicator_verdicts(spark, folder)))
+    return score_tokens(feats, labels)
+
+
+def hourly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-hour forecast per token over the stored history with this run's counts upserted."""
+    from iocpulse.operators.forecast import hourly_count_forecast as run
+    merged = C.upsert_counts(C.latest_stored_counts(S.stored_counts(spark, folder)), _counts(spark, folder))
+    return run(merged)

@@ -121,3 +121,20 @@ def index_documents(counts: DataFrame) -> DataFrame:
         F.col("cnt").alias("count"),
         F.col("first_ts").alias("timestamp"),
     )
+
+
+# Reference SQL (DuckDB) for latest_stored_counts over the stored_counts table.
+LATEST_STORED_COUNTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY token, window_start
+                               ORDER BY written_at DESC, cnt DESC, first_ts ASC) AS rn
+  FROM stored_counts
+), versions AS (
+  SELECT token, window_start, count(*) AS versions
+  FROM (SELECT DISTINCT token, window_start, window_end, cnt, first_ts, written_at FROM stored_counts)
+  GROUP BY token, window_start
+)
+SELECT r.token, r.window_start, r.window_end, r.cnt, r.first_ts, r.written_at, v.versions
+FROM ranked r JOIN versions v USING (token, window_start)
+WHERE r.rn = 1
+"""

@@ -110,3 +110,67 @@ def select_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("
     p = followed_flag(p, _followed_ids(follows, ids))
     p = term_flag(p, term_list(terms))
     return p.where(F.col("followed") | F.col("term_match"))
+
+
+# Largest number of distinct term word lists matched on a stream (they travel to every task).
+STREAM_TERM_LIMIT = 100_000
+
+
+def stream_term_flag(posts: DataFrame, terms: DataFrame, limit: int = STREAM_TERM_LIMIT) -> DataFrame:
+    """Adds ``term_match`` without aggregating the posts, so it works on a stream.
+
+    The distinct term word lists are gathered into one array row (checked to
+    hold at most `limit` lists) and attached to every post by a broadcast
+    equi-join on a constant key; a post matches when some list has all its
+    words among the post's words.
+    """
+    lists = term_list(terms).select("words")
+    n = lists.limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"more than {limit} tracked term lists; use the batch selection per micro-batch")
+    one = lists.agg(F.collect_list("words").alias("_terms")).withColumn("_k", F.lit(1))
+    p = posts.withColumn("_k", F.lit(1)).join(F.broadcast(one), "_k", "left")
+    pw = words(F.col("text"))
+    match = F.coalesce(
+        F.exists(F.coalesce(F.col("_terms"), F.array().cast("array<array<string>>")),
+                 lambda t: F.forall(t, lambda w: F.array_contains(pw, w))),
+        F.lit(False),
+    )
+    return p.withColumn("term_match", match).drop("_k", "_terms")
+
+
+def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",),
+                       ids: list[int] | None = None, keep=None) -> DataFrame:
+    """select_feed for a streaming DataFrame of posts (no aggregation on the stream).
+
+    `keep` is an optional extra predicate of rows that always pass (used for
+    end-of-input markers).
+    """
+    p = followed_flag(posts, _followed_ids(follows, ids))
+    p = stream_term_flag(p, terms)
+    cond = F.col("lang").isin(list(langs)) & (F.col("followed") | F.col("term_match"))
+    if keep is not None:
+        cond = cond | keep
+    return p.where(cond)
+
+
+# Reference SQL (DuckDB) for follow_ids over followed_accounts.
+FOLLOW_IDS_SQL = """
+SELECT user_id, count(*) AS listed, min(followed_at) AS first_followed
+FROM followed_accounts
+WHERE user_id IS NOT NULL
+GROUP BY user_id
+"""
+
+# Reference SQL (DuckDB) for term_list over tracked_terms.
+TERM_LIST_SQL = """
+WITH w AS (
+  SELECT term_id,
+         list_transform(list_filter(regexp_split_to_array(term, '[^\\p{L}\\p{Nd}_]+'), lambda x: x <> ''),
+                        lambda x: lower(x)) AS words
+  FROM tracked_terms WHERE term IS NOT NULL
+)
+SELECT words, list_sort(list(term_id)) AS term_ids
+FROM w WHERE len(words) > 0
+GROUP BY words
+"""

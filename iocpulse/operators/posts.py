@@ -101,3 +101,10 @@ def post_times(lines: DataFrame) -> DataFrame:
         P.created_at_instant(P.json_string(m, "$.created_at")).alias("ts"),
     )
     return distinct_lines(out)
+
+
+# Reference SQL (DuckDB) for json_lines.
+JSON_LINES_SQL = """
+SELECT DISTINCT line_id, value FROM post_lines
+WHERE value IS NOT NULL AND substr(value, 1, 1) = '{'
+"""

@@ -122,3 +122,21 @@ def sent_alert_resends(sent: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sends"), F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")
     )
     return per.where(F.col("sends") > 1)
+
+
+# Reference SQL (DuckDB) for landing_replays over post_lines.
+LANDING_REPLAYS_SQL = """
+SELECT line_id, count(*) AS copies,
+       count(DISTINCT (landed_at, account_id, value)) = 1 AS identical
+FROM post_lines
+GROUP BY line_id
+HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB) for sent_alert_resends over sent_alerts.
+SENT_ALERT_RESENDS_SQL = """
+SELECT token, window_end, count(*) AS sends, min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM sent_alerts
+GROUP BY token, window_end
+HAVING count(*) > 1
+"""

@@ -159,3 +159,21 @@ def alert_messages(alerts: DataFrame, lead_in: str = "Rising indicator: ") -> Da
 def trend_lines(trends: DataFrame) -> DataFrame:
     """The always-on trend output, one '<token>: <STATE>' line per trend."""
     return trends.select("token", "window_end", F.concat_ws(": ", "token", "state").alias("line"))
+
+
+# Reference SQL (DuckDB) for label_saved_summaries: the trend rule in 32-bit float.
+LABEL_SAVED_SUMMARIES_SQL = """
+WITH m AS (
+  SELECT token, total, entries, last_cnt, saved_at,
+         CAST(CAST(total AS FLOAT) / CAST(entries AS FLOAT) AS FLOAT) AS mean
+  FROM saved_summaries
+), c AS (
+  SELECT *, CAST(CAST(CAST(last_cnt AS FLOAT) - mean AS FLOAT) / mean AS FLOAT) AS change FROM m
+)
+SELECT token, total, entries, last_cnt, saved_at,
+       CASE WHEN entries = 1 THEN 'INCREASING'
+            WHEN abs(change) < CAST(0.01 AS FLOAT) THEN 'NO_CHANGE'
+            WHEN change > 0 THEN 'INCREASING'
+            ELSE 'DECREASING' END AS state
+FROM c
+"""

@@ -70,3 +70,9 @@ def indicator_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def hour_start(ts) -> "F.Column":
     """Start of the epoch-aligned UTC hour holding `ts`, independent of the session time zone."""
     return F.window(ts, "1 hour").start
+
+
+# Reference SQL (DuckDB) for read_lines: copies of a line_id are identical rows.
+READ_LINES_SQL = """
+SELECT DISTINCT line_id, landed_at, value FROM post_lines
+"""
