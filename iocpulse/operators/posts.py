@@ -33,8 +33,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = P.reject_reason(value, F.col("_msg"), F.col("_ts"))
     m = F.col("_msg")
     ok = reason.isNull()
-    return staged.select(
-        *lines.columns,
+    fields = F.struct(
         reason.alias("reason"),
         F.when(ok, F.col("_ts")).alias("ts"),
         F.when(ok, P.post_text(m)).alias("text"),
@@ -44,6 +43,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(ok, P.json_bigint(m, "$.retweeted_status.user.id")).alias("reposted_user_id"),
         F.when(ok, P.json_string(m, "$.lang")).alias("lang"),
     )
+    # The fields leave through a one-row generator: a later filter on them
+    # cannot be pushed below it, so the message is parsed once per line.
+    return staged.select(*lines.columns, F.inline(F.array(fields)))
 
 
 def posts_of(lines: DataFrame) -> DataFrame:
