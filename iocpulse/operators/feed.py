@@ -40,10 +40,10 @@ def term_list(terms: DataFrame) -> DataFrame:
     return w.groupBy("words").agg(F.array_sort(F.collect_set("term_id")).alias("term_ids"))
 
 
-def _followed_ids(follows: DataFrame | None, ids: list[int] | None) -> DataFrame | None:
+def _followed_ids(posts: DataFrame, follows: DataFrame | None, ids: list[int] | None) -> DataFrame:
+    """The followed ids: an explicit list when given, else the distinct ids of the follow table."""
     if ids is not None:
-        spark = follows.sparkSession if follows is not None else None
-        return spark.createDataFrame([(int(i),) for i in ids], "user_id bigint").distinct()
+        return posts.sparkSession.createDataFrame([(int(i),) for i in ids], "user_id bigint").distinct()
     return follows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
@@ -93,7 +93,7 @@ def filter_followed(posts: DataFrame, follows: DataFrame | None = None, ids: lis
 
     An explicit `ids` list, when given, replaces the follow table.
     """
-    return followed_flag(posts, _followed_ids(follows, ids)).where(F.col("followed")).drop("followed")
+    return followed_flag(posts, _followed_ids(posts, follows, ids)).where(F.col("followed")).drop("followed")
 
 
 def filter_terms(posts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def select_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("
     first, so later joins see only posts in the selected languages.
     """
     p = filter_language(posts, langs)
-    p = followed_flag(p, _followed_ids(follows, ids))
+    p = followed_flag(p, _followed_ids(p, follows, ids))
     p = term_flag(p, term_list(terms))
     return p.where(F.col("followed") | F.col("term_match"))
 
@@ -146,7 +146,7 @@ def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, l
     `keep` is an optional extra predicate of rows that always pass (used for
     end-of-input markers).
     """
-    p = followed_flag(posts, _followed_ids(follows, ids))
+    p = followed_flag(posts, _followed_ids(posts, follows, ids))
     p = stream_term_flag(p, terms)
     cond = F.col("lang").isin(list(langs)) & (F.col("followed") | F.col("term_match"))
     if keep is not None:

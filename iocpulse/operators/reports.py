@@ -94,15 +94,13 @@ def daily_trend_states(trends: DataFrame) -> DataFrame:
 def landing_replays(landed: DataFrame) -> DataFrame:
     """line_ids landed more than once: copies, and whether all copies are equal (nulls equal)."""
     row = F.struct(*[F.col(c) for c in landed.columns if c != "line_id"])
-    row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in landed.columns])))
     per = landed.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(row).alias("_lo"),
         F.max(row).alias("_hi"),
-        F.min(row_hash).alias("_hlo"),
-        F.max(row_hash).alias("_hhi"),
     )
-    same = F.col("_lo").eqNullSafe(F.col("_hi")) & (F.col("_hlo") == F.col("_hhi"))
+    # All copies are equal exactly when the smallest and largest copy are equal.
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
     return per.where(F.col("copies") > 1).select("line_id", "copies", same.alias("identical"))
 
 

@@ -114,10 +114,6 @@ def rising_trends(trends: DataFrame) -> DataFrame:
     return trends.where(F.col("state") == INCREASING).select("token", "window_end", "cnt")
 
 
-def _seconds(c):
-    return F.unix_seconds(c) if not isinstance(c, str) else F.unix_seconds(F.col(c))
-
-
 def trend_alerts(rising: DataFrame, cooldown_hours: float | None = 24, prior: DataFrame | None = None) -> DataFrame:
     """Rising rows that pass the per-token cooldown; the archive form.
 
@@ -135,9 +131,9 @@ def trend_alerts(rising: DataFrame, cooldown_hours: float | None = 24, prior: Da
     a SQL higher-order function; tokens are spread over tasks by the shuffle.
     """
     cooldown = None if cooldown_hours is None else int(round(cooldown_hours * 3600))
-    ev = rising.select("token", _seconds("window_end").alias("t"), F.lit(False).alias("prior"))
+    ev = rising.select("token", F.unix_seconds("window_end").alias("t"), F.lit(False).alias("prior"))
     if prior is not None:
-        p = prior.select("token", _seconds("window_end").alias("t")).distinct().withColumn("prior", F.lit(True))
+        p = prior.select("token", F.unix_seconds("window_end").alias("t")).distinct().withColumn("prior", F.lit(True))
         # A rising row equal to a prior alert is that alert, not a new one.
         ev = ev.join(p.select("token", "t"), ["token", "t"], "left_anti").unionByName(p)
     # Sort key puts a prior alert before a rising row at the same second.
