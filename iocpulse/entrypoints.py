@@ -369,3 +369,17 @@ def hourly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from iocpulse.operators.forecast import hourly_count_forecast as run
     merged = C.upsert_counts(C.latest_stored_counts(S.stored_counts(spark, folder)), _counts(spark, folder))
     return run(merged)
+
+
+# ---------------------------------------------------------------- operations reports
+
+def arrival_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing delay per day, to size the stream's watermark delay."""
+    classified = PO.classify_lines(_landed(spark, folder))
+    posts = S.distinct_lines(classified.where(F.col("reason").isNull()).select("line_id", "ts", "landed_at"))
+    return R.arrival_delay_percentiles(posts)
+
+
+def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from each alerted indicator's first mention to its first alert."""
+    return R.alert_latency(_mentions(spark, folder), _alerts(spark, folder))

@@ -138,3 +138,33 @@ FROM sent_alerts
 GROUP BY token, window_end
 HAVING count(*) > 1
 """
+
+
+def arrival_delay_percentiles(posts_landed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of landing: posts, and approximate p50/p90/p99/max of the landing delay in seconds.
+
+    The delay is landed_at minus the post's event time; its upper percentiles
+    tell how long a watermark must wait before closing a window.  Input:
+    distinct posts with ts and landed_at.
+    """
+    delay = (F.unix_micros("landed_at") - F.unix_micros("ts")) / 1e6
+    d = posts_landed.select(utc_day(F.col("landed_at")).alias("day"), delay.alias("delay"))
+    agg = d.groupBy("day").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("p"),
+        F.max("delay").alias("max_delay"),
+    )
+    return agg.select(
+        "day", F.col("posts").cast("bigint"),
+        F.col("p")[0].cast("double").alias("p50_s"), F.col("p")[1].cast("double").alias("p90_s"),
+        F.col("p")[2].cast("double").alias("p99_s"), F.col("max_delay").cast("double").alias("max_s"),
+    )
+
+
+def alert_latency(mentions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per alerted token: first mention, first alert (window_end) and the hours between them."""
+    first = mentions.groupBy("token").agg(F.min("ts").alias("first_seen"))
+    first_alert = alerts.groupBy("token").agg(F.min("window_end").alias("first_alert"), F.count(F.lit(1)).alias("alerts"))
+    j = first_alert.join(first, "token")
+    hours = (F.unix_seconds("first_alert") - F.unix_seconds("first_seen")) / 3600.0
+    return j.select("token", "first_seen", "first_alert", F.col("alerts").cast("bigint"), hours.cast("double").alias("latency_hours"))

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from iocpulse.functions import indicators as I
 from iocpulse.operators.counts import index_documents
-from iocpulse.operators.feed import select_stream_feed
+from iocpulse.operators.feed import broadcast_if_small, select_stream_feed
 from iocpulse.operators.posts import POST_COLUMNS, classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
@@ -134,66 +134,81 @@ def stream_select_feed(spark: SparkSession, landing: str, out: str, checkpoint:
     return spark.read.parquet(out)
 
 
-def stream_progress(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Records, per micro-batch, the landed hour, its posts, their latest ts and their mentions.
+def stream_progress(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                    files_per_batch: int | None = 24) -> None:
+    """Records, per landed hour, its posts, their latest ts and their mentions.
 
-    Written per batch id, so a replayed batch overwrites its own record.
+    The counting stream takes one landed hour per micro-batch; this record
+    keeps the same per-hour facts while reading many hours per trigger, so
+    the watermark after each hourly batch and the late mentions follow from
+    it (see ``watermarks`` and ``late_mentions``).  Copies of a replayed line
+    share landed_at, so per-hour distinct counts remove them exactly, and the
+    job needs no state.  Each trigger overwrites its own batch-id folder, so a
+    replay writes nothing twice.
     """
-    c = classified_stream(spark, landing)
+    stream_settings(spark)
+    c = classify_lines(landing_stream(spark, landing, files_per_batch))
     rows = c.select(
-        "line_id", "landed_at", "reason", "ts",
+        F.window("landed_at", "1 hour").start.alias("batch_hour"), "line_id", "landed_at", "reason", "ts",
         F.when(F.col("reason").isNull(), I.lowered_tokens(F.col("text"))).alias("tokens"),
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        base = f"{out.rstrip('/')}"
-        summary = batch.agg(
-            F.min(F.window("landed_at", "1 hour").start).alias("batch_hour"),
-            F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("posts"),
-            F.max(F.when(F.col("reason").isNull(), F.col("ts"))).alias("max_ts"),
-        ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        summary.write.mode("overwrite").parquet(f"{base}/batches/b={batch_id}")
-        m = batch.where(F.col("reason").isNull()).select(
-            "line_id", "ts", "landed_at", F.posexplode("tokens").alias("pos0", "token"))
+        posts = batch.where(F.col("reason").isNull())
+        summary = posts.groupBy("batch_hour").agg(
+            F.count_distinct("line_id").alias("posts"), F.max("ts").alias("max_ts"))
+        hours = batch.select("batch_hour").distinct()
+        summary = hours.join(summary, "batch_hour", "left").select(
+            "batch_hour", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"), "max_ts",
+            F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("int").alias("pos"),
+            F.lit(None).cast("string").alias("token"), F.lit(None).cast("timestamp").alias("ts"),
+            F.lit(None).cast("timestamp").alias("landed_at"))
+        m = posts.select("batch_hour", "line_id", "ts", "landed_at", F.posexplode("tokens").alias("pos0", "token"))
         m = m.where(I.is_mention(F.col("token"))).select(
-            "line_id", (F.col("pos0") + 1).cast("int").alias("pos"), "token", "ts", "landed_at",
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        m.write.mode("overwrite").parquet(f"{base}/mentions/b={batch_id}")
+            "batch_hour", F.lit(None).cast("bigint").alias("posts"), F.lit(None).cast("timestamp").alias("max_ts"),
+            "line_id", (F.col("pos0") + 1).cast("int").alias("pos"), "token", "ts", "landed_at")
+        summary.unionByName(m).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
     run(rows.writeStream.foreachBatch(record), checkpoint)
 
 
 def watermarks(spark: SparkSession, progress: str, delay_seconds: int = 60) -> DataFrame:
-    """Watermark after each micro-batch: latest post ts so far minus the delay (NULL before any post)."""
+    """Watermark after each hourly batch: latest post ts so far minus the delay (NULL before any post).
+
+    One row per landed hour with batch_index (its position in arrival order).
+    The hours form a short table (one row per hour of the stream's span), so
+    a single ordered window over it is cheap.
+    """
     from pyspark.sql import Window
 
-    b = spark.read.parquet(f"{progress.rstrip('/')}/batches").select("batch_id", "batch_hour", "posts", "max_ts")
-    w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rec = spark.read.parquet(progress).where(F.col("line_id").isNull())
+    b = rec.groupBy("batch_hour").agg(F.sum("posts").cast("bigint").alias("posts"), F.max("max_ts").alias("max_ts"))
+    order = Window.orderBy("batch_hour")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return b.select(
-        "batch_id", "batch_hour", F.col("posts").cast("bigint").alias("posts"),
-        (F.max("max_ts").over(w) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"),
+        F.row_number().over(order).alias("batch_index"), "batch_hour", "posts",
+        (F.max("max_ts").over(upto) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"),
     )
 
 
 def late_mentions(spark: SparkSession, progress: str, delay_seconds: int = 60, window: str = "1 hour") -> DataFrame:
-    """Mentions that arrived after their window closed, from the recorded progress.
+    """Mentions that arrived after their window closed.
 
-    A window closes in the micro-batch after the first one whose watermark
+    A window closes in the hourly batch after the first one whose watermark
     reaches its end; a mention arriving in batch a is dropped when the
     watermark after batch a - 2 already reached its window end.
     """
-    wm = watermarks(spark, progress, delay_seconds).select(
-        (F.col("batch_id") + 2).alias("batch_id"), F.col("watermark").alias("late_mark"))
-    m = spark.read.parquet(f"{progress.rstrip('/')}/mentions").drop("b")
+    wm = watermarks(spark, progress, delay_seconds)
+    arrival = wm.select("batch_hour", "batch_index")
+    late_mark = wm.select((F.col("batch_index") + 2).alias("batch_index"), F.col("watermark").alias("late_mark"))
+    m = spark.read.parquet(progress).where(F.col("line_id").isNotNull()).select(
+        "batch_hour", "line_id", "pos", "token", "ts", "landed_at").dropDuplicates(["line_id", "pos"])
     m = m.withColumn("window_end", F.window("ts", window).end)
-    j = m.join(wm, "batch_id", "left")
+    j = m.join(broadcast_if_small(arrival), "batch_hour").join(broadcast_if_small(late_mark), "batch_index", "left")
     return j.where(F.col("late_mark").isNotNull() & (F.col("window_end") <= F.col("late_mark"))).select(
         "line_id", "pos", "token", "ts", "window_end", "landed_at")
 
 
-COUNTS_SCHEMA = "token string, window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp"
-
-
 def stream_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
                   terms: DataFrame | None = None, langs=("en",), delay: str = "60 seconds",
                   window: str = "1 hour") -> DataFrame:

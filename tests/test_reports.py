@@ -122,3 +122,43 @@ def test_count_percentiles_within_rank_error(spark, mentions):
             lo = sum(1 for x in xs if x < v) + 1
             hi = sum(1 for x in xs if x <= v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_arrival_delay_percentiles(spark, mentions, data_dir):
+    folder, posts, _ = mentions
+    t = pq.read_table(f"{folder}/post_lines.parquet", columns=["line_id", "landed_at"]).to_pylist()
+    landed = {r["line_id"]: _utc(r["landed_at"]) for r in t}
+    per_day = collections.defaultdict(list)
+    for k, p in posts.items():
+        per_day[landed[k].date()].append((landed[k] - p["ts"]).total_seconds())
+    got = {r.day: r for r in E.arrival_delay_percentiles(spark, folder).collect()}
+    assert set(got) == set(per_day)
+    for d, xs in per_day.items():
+        xs.sort()
+        n = len(xs)
+        r = got[d]
+        assert r.posts == n and abs(r.max_s - xs[-1]) < 1e-6
+        for p, v in ((0.5, r.p50_s), (0.9, r.p90_s), (0.99, r.p99_s)):
+            target = math.ceil(p * n)
+            lo = sum(1 for x in xs if x < v - 1e-6) + 1
+            hi = sum(1 for x in xs if x <= v + 1e-6)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_alert_latency(spark, mentions):
+    folder, _, rows = mentions
+    counts = model.counts(rows)
+    states = model.trends(counts)
+    rising = collections.defaultdict(list)
+    for (t, ws), s in states.items():
+        if s == "INCREASING":
+            rising[t].append(ws + dt.timedelta(hours=1))
+    first_seen = {}
+    for _, _, tok, ts in rows:
+        first_seen[tok] = min(ts, first_seen.get(tok, ts))
+    want = {}
+    for tok, xs in rising.items():
+        alerts = model.cooldown(sorted(xs))
+        want[tok] = (first_seen[tok], alerts[0], len(alerts))
+    got = {r.token: (_utc(r.first_seen), _utc(r.first_alert), r.alerts) for r in E.alert_latency(spark, folder).collect()}
+    assert got == want
