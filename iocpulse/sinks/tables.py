@@ -47,3 +47,21 @@ def append_outbox(spark: SparkSession, alerts: DataFrame, path: str) -> DataFram
     )
     fresh.write.mode("append").parquet(path)
     return spark.read.schema(OUTBOX_SCHEMA).parquet(path)
+
+
+def publish_alerts(alerts: DataFrame, sender, attempts: int = 5) -> None:
+    """Hands each partition's alerts to `sender`, in parallel, with bounded retry.
+
+    `sender` receives a list of dicts with token, window_end, message and
+    key (token and window_end, the idempotency key a publisher uses to drop
+    repeats); it raises ``RejectedWrite`` to ask for a retry.
+    """
+    from iocpulse.sinks.index import send_with_retry
+
+    def ship(rows) -> None:
+        batch = [{"token": r["token"], "window_end": r["window_end"], "message": r["message"],
+                  "key": f"{r['token']}\u0000{r['window_end'].isoformat()}"} for r in rows]
+        if batch:
+            send_with_retry(sender, batch, attempts)
+
+    alerts.select("token", "window_end", "message").foreachPartition(ship)

@@ -30,8 +30,11 @@ from iocpulse.streaming.processor import OUTPUT_SCHEMA, TrendAlertProcessor
 from iocpulse.streaming.source import distinct_line_stream, is_marker, landing_stream, stream_settings
 
 
-def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> None:
-    """Runs a writer over everything available now, then stops; raises on failure or timeout."""
+def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> list[dict]:
+    """Runs a writer over everything available now, then stops; raises on failure or timeout.
+
+    Returns the progress reports of the run's micro-batches.
+    """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         finished = q.awaitTermination(timeout_s)
@@ -42,6 +45,17 @@ def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> N
         raise RuntimeError(str(q.exception()))
     if not finished:
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    return list(q.recentProgress)
+
+
+def dropped_rows(progress: list[dict]) -> list[tuple[int, int]]:
+    """(batch id, rows dropped by the watermark) of every batch that dropped rows."""
+    out = []
+    for p in progress:
+        n = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+        if n:
+            out.append((int(p["batchId"]), int(n)))
+    return out
 
 
 def per_batch_folder(path: str) -> Callable[[DataFrame, int], None]:
@@ -209,6 +223,9 @@ def late_mentions(spark: SparkSession, progress: str, delay_seconds: int = 60, w
         "line_id", "pos", "token", "ts", "window_end", "landed_at")
 
 
+COUNTS_SCHEMA = "token string, window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp"
+
+
 def stream_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
                   terms: DataFrame | None = None, langs=("en",), delay: str = "60 seconds",
                   window: str = "1 hour") -> DataFrame:
@@ -222,7 +239,13 @@ def stream_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
     if follows is not None and terms is not None:
         posts = feed_posts(posts, follows, terms, langs)
     counts = count_stream(mention_stream(posts, delay), window)
-    run(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
+    progress = run(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    # Spark's own count of late rows (partial aggregates dropped by the watermark), per micro-batch.
+    drops = dropped_rows(progress)
+    if drops:
+        spark.createDataFrame(drops, "batch_id bigint, rows_dropped bigint").write.mode("append").parquet(
+            f"{out.rstrip('/')}_dropped_rows")
     return spark.read.parquet(out)
 
 

@@ -73,3 +73,22 @@ def write_end_of_input(spark: SparkSession, folder: str) -> None:
     """Appends the two end-of-input marker files to a landing folder, one file each."""
     for i in range(2):
         end_of_input_lines(spark, i).coalesce(1).write.mode("append").parquet(folder)
+
+
+def lines_from_source(df: DataFrame) -> DataFrame:
+    """Normalises any stream (or table) that carries raw messages to landed lines.
+
+    A DataFrame with line_id, landed_at and value is used as is.  One with a
+    message-bus shape (value, partition, offset, timestamp, as a Kafka
+    source gives) gets line_id from partition and offset (partition in the
+    high bits) and landed_at from the record timestamp; value is cast to a
+    string.
+    """
+    cols = set(df.columns)
+    if {"line_id", "landed_at", "value"} <= cols:
+        return df.select("line_id", "landed_at", F.col("value").cast("string").alias("value"))
+    if {"value", "partition", "offset", "timestamp"} <= cols:
+        line_id = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset").cast("bigint")
+        return df.select(line_id.alias("line_id"), F.col("timestamp").alias("landed_at"),
+                         F.col("value").cast("string").alias("value"))
+    raise ValueError("expected columns line_id, landed_at, value or value, partition, offset, timestamp")

@@ -148,3 +148,36 @@ def test_index_rewrite_and_bounded_retry(spark, scratch):
 
     with pytest.raises(ValueError):
         send_with_retry(broken, ["a"], attempts=3, backoff=0)
+
+
+def test_lines_from_message_bus_shape(spark):
+    from iocpulse.streaming.source import lines_from_source
+
+    t = dt.datetime(2024, 3, 4, 1)
+    bus = spark.createDataFrame([(bytearray(b'{"a":1}'), 3, 17, t)], "value binary, partition int, offset bigint, timestamp timestamp")
+    r = lines_from_source(bus).first()
+    assert (r.line_id, r.landed_at, r.value) == ((3 << 40) + 17, t, '{"a":1}')
+    with pytest.raises(ValueError):
+        lines_from_source(spark.createDataFrame([(1,)], "x int"))
+
+
+def test_publish_alerts_retries_rejected_batches(spark, scratch):
+    import os
+
+    from iocpulse.sinks.tables import publish_alerts
+
+    t = dt.datetime(2024, 3, 4, 1)
+    alerts = spark.createDataFrame([("a", t, "Rising indicator: a")], "token string, window_end timestamp, message string")
+    log = os.path.join(scratch, "sent.txt")
+    flag = os.path.join(scratch, "refused-once")
+
+    def sender(batch):
+        # Refuses the first request, then records what it was given.
+        if not os.path.exists(flag):
+            open(flag, "w").close()
+            raise RejectedWrite("busy")
+        with open(log, "a") as f:
+            f.writelines(b["key"] + "\n" for b in batch)
+
+    publish_alerts(alerts.coalesce(1), sender, attempts=3)
+    assert open(log).read().splitlines() == ["a\u00002024-03-04T01:00:00"]
