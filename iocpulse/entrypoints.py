@@ -39,15 +39,19 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return PO.parse_posts(_landed(spark, folder).select("line_id", "value"))
 
 
+def _mention_rows(lines: DataFrame) -> DataFrame:
+    return T.mentions_of(PO.posts_of(lines), keep=("line_id", "ts", "user_id"))
+
+
 def _mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct indicator mentions with line_id, pos, token, cnt, ts, user_id."""
-    posts = PO.posts_of(_landed(spark, folder).select("line_id", "value"))
-    return T.distinct_mentions(T.mentions_of(posts, keep=("line_id", "ts", "user_id")))
+    """Indicator mentions, one per (line_id, pos), with line_id, pos, token, cnt, ts, user_id."""
+    landed = _landed(spark, folder).select("line_id", "value")
+    return S.distinct_by_line(landed, _mention_rows, keys=("line_id", "pos"))
 
 
 def _counts(spark: SparkSession, folder: str) -> DataFrame:
-    posts = PO.posts_of(_landed(spark, folder).select("line_id", "value"))
-    return C.token_counts(T.mentions_of(posts))
+    """Hourly counts; replays are removed before counting, so the count aggregates map-side."""
+    return C.token_counts(_mentions(spark, folder), dedup=False)
 
 
 def _trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +283,7 @@ def select_feed(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lines = S.distinct_lines(_landed(spark, folder).select("line_id", "landed_at"))
+    lines = S.distinct_by_line(_landed(spark, folder).select("line_id", "landed_at"))
     rejects = PO.rejected_lines(_landed(spark, folder))
     return R.reject_reason_counts(lines, rejects)
 
@@ -375,9 +379,10 @@ def hourly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Landing delay per day, to size the stream's watermark delay."""
-    classified = PO.classify_lines(_landed(spark, folder))
-    posts = S.distinct_lines(classified.where(F.col("reason").isNull()).select("line_id", "ts", "landed_at"))
-    return R.arrival_delay_percentiles(posts)
+    def posts(df: DataFrame) -> DataFrame:
+        return PO.classify_lines(df).where(F.col("reason").isNull()).select("line_id", "ts", "landed_at")
+
+    return R.arrival_delay_percentiles(S.distinct_by_line(_landed(spark, folder), posts))
 
 
 def alert_latency(spark: SparkSession, folder: str) -> DataFrame:

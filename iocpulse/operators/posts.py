@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iocpulse.functions import parsing as P
-from iocpulse.sources.tables import distinct_lines
+from iocpulse.sources.tables import distinct_by_line
 
 POST_COLUMNS = ("line_id", "ts", "text", "post_id", "user_id", "reply_to_user_id", "reposted_user_id", "lang")
 
@@ -58,31 +58,36 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 
     `lines` are landed lines (line_id, value); replays are removed here.
     """
-    return distinct_lines(posts_of(lines))
+    return distinct_by_line(lines, posts_of)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: one row per distinct rejected line_id with value and reason."""
-    rejects = classify_lines(lines.select("line_id", "value")).where(F.col("reason").isNotNull())
-    return distinct_lines(rejects.select("line_id", "value", "reason"))
+    def rejects(df: DataFrame) -> DataFrame:
+        c = classify_lines(df.select("line_id", "value"))
+        return c.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
+
+    return distinct_by_line(lines, rejects)
 
 
 def json_lines(lines: DataFrame) -> DataFrame:
     """Lines whose first character is '{'; nothing else is checked."""
-    kept = lines.where(P.starts_json(F.col("value"))).select("line_id", "value")
-    return distinct_lines(kept)
+    return distinct_by_line(lines, lambda df: df.where(P.starts_json(F.col("value"))).select("line_id", "value"))
 
 
 def drop_api_errors(lines: DataFrame) -> DataFrame:
     """JSON lines that parse as an object and carry no top-level 'errors' key."""
     msg = P.message_variant(F.col("value"))
-    kept = (
-        lines.where(P.starts_json(F.col("value")))
-        .select("line_id", "value", msg.alias("_msg"))
-        .where(F.col("_msg").isNotNull() & P.is_object(F.col("_msg")) & ~P.has_key(F.col("_msg"), "errors"))
-        .select("line_id", "value")
-    )
-    return distinct_lines(kept)
+
+    def kept(df: DataFrame) -> DataFrame:
+        return (
+            df.where(P.starts_json(F.col("value")))
+            .select("line_id", "value", msg.alias("_msg"))
+            .where(F.col("_msg").isNotNull() & P.is_object(F.col("_msg")) & ~P.has_key(F.col("_msg"), "errors"))
+            .select("line_id", "value")
+        )
+
+    return distinct_by_line(lines, kept)
 
 
 def post_times(lines: DataFrame) -> DataFrame:
@@ -91,18 +96,21 @@ def post_times(lines: DataFrame) -> DataFrame:
     ts is NULL when created_at is not a valid timestamp string.
     """
     msg = P.message_variant(F.col("value"))
-    staged = (
-        lines.where(P.starts_json(F.col("value")))
-        .select("line_id", msg.alias("_msg"))
-        .where(F.col("_msg").isNotNull() & P.is_object(F.col("_msg")) & P.has_key(F.col("_msg"), "created_at"))
-    )
     m = F.col("_msg")
-    out = staged.select(
-        "line_id",
-        P.json_text(m, "created_at").alias("created_at"),
-        P.created_at_instant(P.json_string(m, "$.created_at")).alias("ts"),
-    )
-    return distinct_lines(out)
+
+    def times(df: DataFrame) -> DataFrame:
+        staged = (
+            df.where(P.starts_json(F.col("value")))
+            .select("line_id", msg.alias("_msg"))
+            .where(m.isNotNull() & P.is_object(m) & P.has_key(m, "created_at"))
+        )
+        return staged.select(
+            "line_id",
+            P.json_text(m, "created_at").alias("created_at"),
+            P.created_at_instant(P.json_string(m, "$.created_at")).alias("ts"),
+        )
+
+    return distinct_by_line(lines, times)
 
 
 # Reference SQL (DuckDB) for json_lines.

@@ -34,8 +34,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     so one of them is kept; redeliveries under a new line_id stay separate.
     Values are returned unchanged, null and blank ones included.
     """
-    lines = spark.read.parquet(path).select(*LINE_COLUMNS)
-    return distinct_lines(lines)
+    return distinct_by_line(spark.read.parquet(path).select(*LINE_COLUMNS))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -43,6 +42,45 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
+# Largest number of replayed line_ids handled by a broadcast join instead of a full shuffle.
+REPLAY_BROADCAST_LIMIT = 1_000_000
+
+
+def replayed_line_ids(landed: DataFrame) -> DataFrame:
+    """line_ids that landed more than once (a narrow aggregation over line_id alone)."""
+    return landed.groupBy("line_id").count().where(F.col("count") > 1).select("line_id")
+
+
+def distinct_by_line(landed: DataFrame, derive=None, keys=("line_id",),
+                     limit: int = REPLAY_BROADCAST_LIMIT) -> DataFrame:
+    """``derive(landed)`` without the copies that replayed lines produce.
+
+    `derive` maps landed rows to rows carrying line_id (posts, rejects,
+    mentions, ...), row by row; `keys` identify one derived row (line_id, or
+    line_id and pos for mentions).  Replays are rare, so the replayed
+    line_ids are found first from line_id alone.  When there are at most
+    `limit` of them they are broadcast and split the landed rows before any
+    parsing: rows of other ids pass through a broadcast anti-join with no
+    shuffle, and only the replayed ones are de-duplicated.  Above the limit a
+    shuffle on `keys` de-duplicates everything.
+    """
+    from iocpulse.session import checkpoint_root
+
+    derive = derive or (lambda df: df)
+    checkpoint_root(landed.sparkSession)
+    # Materialised once, capped just above the limit: both joins read the same small id table.
+    ids = replayed_line_ids(landed).limit(limit + 1).checkpoint()
+    n = ids.count()
+    if n > limit:
+        return derive(landed).dropDuplicates(list(keys))
+    if n == 0:
+        return derive(landed)
+    b = F.broadcast(ids)
+    single = derive(landed.join(b, "line_id", "left_anti"))
+    repeated = derive(landed.join(b, "line_id", "left_semi")).dropDuplicates(list(keys))
+    return single.unionByName(repeated)
+
+
 def stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stored_counts")
 
