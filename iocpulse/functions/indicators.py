@@ -50,7 +50,20 @@ def utf16_length(token: Column) -> Column:
 
 def is_candidate(token: Column) -> Column:
     first = F.substring(token, 1, 1)
-    return (utf16_length(token) >= MIN_UTF16_LENGTH) & ~first.isin("#", "@")
+    # UTF-16 length is at least the code-point length, so the regex count runs only for short tokens.
+    long_enough = F.when(F.length(token) >= MIN_UTF16_LENGTH, F.lit(True)).otherwise(
+        utf16_length(token) >= MIN_UTF16_LENGTH)
+    return ~first.isin("#", "@") & long_enough
+
+
+def may_be_indicator(token: Column) -> Column:
+    """Cheap necessary condition for every kind rule.
+
+    A hash has exactly 64 characters, links and Unix paths contain '/', and a
+    Windows path has ':' as its second character; most words fail all three
+    and never reach a regular expression.
+    """
+    return (F.length(token) == 64) | (F.instr(token, "/") > 0) | (F.substring(token, 2, 1) == F.lit(":"))
 
 
 def is_hash(token: Column) -> Column:
@@ -80,7 +93,7 @@ def is_indicator_kind(token: Column) -> Column:
 
 def is_mention(token: Column) -> Column:
     """Candidate, of at least one kind, and not a forum name; cheap tests first."""
-    return is_candidate(token) & is_indicator_kind(token) & ~is_forum_name(token)
+    return may_be_indicator(token) & is_candidate(token) & is_indicator_kind(token) & ~is_forum_name(token)
 
 
 def kind_flags(token: Column) -> list[Column]:

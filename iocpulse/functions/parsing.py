@@ -56,10 +56,6 @@ def has_key(msg: Column, key: str) -> Column:
     return F.try_variant_get(msg, f"$.{key}", "variant").isNotNull()
 
 
-def is_object(msg: Column) -> Column:
-    return F.schema_of_variant(msg).startswith("OBJECT")
-
-
 def json_text(msg: Column, key: str) -> Column:
     """The value at `key` rendered as text: strings as is, numbers as digits, JSON null as NULL."""
     return F.try_variant_get(msg, f"$.{key}", "string")
@@ -112,11 +108,12 @@ def reject_reason(value: Column, msg: Column, ts: Column) -> Column:
     """First failed rule of a line, NULL for a valid post.
 
     `msg` is ``message_variant(value)`` and `ts` is ``created_at_instant`` of
-    its created_at string, computed once by the caller.
+    its created_at string, computed once by the caller.  A line that starts
+    with '{' and parses is a JSON object, so no type test is needed.
     """
     return (
         F.when(~starts_json(value), F.lit(NOT_JSON))
-        .when(msg.isNull() | ~is_object(msg), F.lit(MALFORMED))
+        .when(msg.isNull(), F.lit(MALFORMED))
         .when(has_key(msg, "errors"), F.lit(API_ERROR))
         .when(~has_key(msg, "created_at") | ~has_key(msg, "text"), F.lit(MISSING_FIELD))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))

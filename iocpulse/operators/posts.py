@@ -27,10 +27,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     msg = F.when(P.starts_json(value), P.message_variant(value))
-    created = P.json_string(msg, "$.created_at")
-    ts = P.created_at_instant(created)
-    staged = lines.withColumn("_msg", msg).withColumn("_ts", ts)
-    reason = P.reject_reason(value, F.col("_msg"), F.col("_ts"))
+    staged = lines.withColumn("_msg", msg)
+    staged = staged.withColumn("_ts", P.created_at_instant(P.json_string(F.col("_msg"), "$.created_at")))
+    staged = staged.withColumn("_reason", P.reject_reason(value, F.col("_msg"), F.col("_ts")))
+    reason = F.col("_reason")
     m = F.col("_msg")
     ok = reason.isNull()
     fields = F.struct(
@@ -83,7 +83,7 @@ def drop_api_errors(lines: DataFrame) -> DataFrame:
         return (
             df.where(P.starts_json(F.col("value")))
             .select("line_id", "value", msg.alias("_msg"))
-            .where(F.col("_msg").isNotNull() & P.is_object(F.col("_msg")) & ~P.has_key(F.col("_msg"), "errors"))
+            .where(F.col("_msg").isNotNull() & ~P.has_key(F.col("_msg"), "errors"))
             .select("line_id", "value")
         )
 
@@ -102,7 +102,7 @@ def post_times(lines: DataFrame) -> DataFrame:
         staged = (
             df.where(P.starts_json(F.col("value")))
             .select("line_id", msg.alias("_msg"))
-            .where(m.isNotNull() & P.is_object(m) & P.has_key(m, "created_at"))
+            .where(m.isNotNull() & P.has_key(m, "created_at"))
         )
         return staged.select(
             "line_id",
