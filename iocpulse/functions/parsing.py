@@ -22,6 +22,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The fixed message schema: output column -> (JSON path, type the value must have).
+# created_at and text are required keys; the others are optional and become NULL
+# when missing or of another JSON type.
+MESSAGE_FIELDS = {
+    "created_at": ("$.created_at", "string"),
+    "text": ("$.text", "text"),
+    "post_id": ("$.id", "bigint"),
+    "user_id": ("$.user.id", "bigint"),
+    "reply_to_user_id": ("$.in_reply_to_user_id", "bigint"),
+    "reposted_user_id": ("$.retweeted_status.user.id", "bigint"),
+    "lang": ("$.lang", "string"),
+}
+REQUIRED_KEYS = ("created_at", "text")
+
 # Reject reasons, in rule order.
 NOT_JSON = "not_json"
 MALFORMED = "malformed"
@@ -104,6 +118,16 @@ def created_at_instant(created_at: Column) -> Column:
     return F.when(created_at.rlike(CREATED_AT_SHAPE) & weekday_ok, instant)
 
 
+def message_field(msg: Column, name: str) -> Column:
+    """A field of the fixed message schema, typed as declared in ``MESSAGE_FIELDS``."""
+    path, kind = MESSAGE_FIELDS[name]
+    if kind == "bigint":
+        return json_bigint(msg, path)
+    if kind == "text":
+        return post_text(msg)
+    return json_string(msg, path)
+
+
 def reject_reason(value: Column, msg: Column, ts: Column) -> Column:
     """First failed rule of a line, NULL for a valid post.
 
@@ -115,6 +139,6 @@ def reject_reason(value: Column, msg: Column, ts: Column) -> Column:
         F.when(~starts_json(value), F.lit(NOT_JSON))
         .when(msg.isNull(), F.lit(MALFORMED))
         .when(has_key(msg, "errors"), F.lit(API_ERROR))
-        .when(~has_key(msg, "created_at") | ~has_key(msg, "text"), F.lit(MISSING_FIELD))
+        .when(~has_key(msg, REQUIRED_KEYS[0]) | ~has_key(msg, REQUIRED_KEYS[1]), F.lit(MISSING_FIELD))
         .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
     )

@@ -28,7 +28,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     msg = F.when(P.starts_json(value), P.message_variant(value))
     staged = lines.withColumn("_msg", msg)
-    staged = staged.withColumn("_ts", P.created_at_instant(P.json_string(F.col("_msg"), "$.created_at")))
+    staged = staged.withColumn("_ts", P.created_at_instant(P.message_field(F.col("_msg"), "created_at")))
     staged = staged.withColumn("_reason", P.reject_reason(value, F.col("_msg"), F.col("_ts")))
     reason = F.col("_reason")
     m = F.col("_msg")
@@ -36,12 +36,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     fields = F.struct(
         reason.alias("reason"),
         F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, P.post_text(m)).alias("text"),
-        F.when(ok, P.json_bigint(m, "$.id")).alias("post_id"),
-        F.when(ok, P.json_bigint(m, "$.user.id")).alias("user_id"),
-        F.when(ok, P.json_bigint(m, "$.in_reply_to_user_id")).alias("reply_to_user_id"),
-        F.when(ok, P.json_bigint(m, "$.retweeted_status.user.id")).alias("reposted_user_id"),
-        F.when(ok, P.json_string(m, "$.lang")).alias("lang"),
+        *[F.when(ok, P.message_field(m, c)).alias(c) for c in POST_COLUMNS[2:]],
     )
     # The fields leave through a one-row generator: a later filter on them
     # cannot be pushed below it, so the message is parsed once per line.

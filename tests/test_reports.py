@@ -162,3 +162,22 @@ def test_alert_latency(spark, mentions):
         want[tok] = (first_seen[tok], alerts[0], len(alerts))
     got = {r.token: (_utc(r.first_seen), _utc(r.first_alert), r.alerts) for r in E.alert_latency(spark, folder).collect()}
     assert got == want
+
+
+def test_forecast_matches_hour_by_hour_recursion(spark):
+    from iocpulse.operators.forecast import hourly_count_forecast
+
+    base = dt.datetime(2024, 3, 4)
+    series = {"a": {0: 4, 1: 6, 5: 2}, "b": {3: 1}, "c": {0: 10, 1: 10, 2: 30}}
+    rows = [(t, base + dt.timedelta(hours=h), c) for t, hs in series.items() for h, c in hs.items()]
+    counts = spark.createDataFrame(rows, "token string, window_start timestamp, cnt bigint")
+    got = {r.token: r for r in hourly_count_forecast(counts, alpha=0.5).collect()}
+    for t, hs in series.items():
+        level = 0.0
+        for h in range(min(hs), max(hs) + 1):
+            level = 0.5 * hs.get(h, 0) + 0.5 * level
+        r = got[t]
+        assert abs(r.forecast - level) < 1e-9
+        assert _utc(r.forecast_start) == base + dt.timedelta(hours=max(hs) + 1)
+        assert r.last_cnt == hs[max(hs)] and r.history_hours == len(hs)
+    assert got["c"].burst and not got["b"].burst
