@@ -168,7 +168,7 @@ def test_forecast_matches_hour_by_hour_recursion(spark):
     from iocpulse.operators.forecast import hourly_count_forecast
 
     base = dt.datetime(2024, 3, 4)
-    series = {"a": {0: 4, 1: 6, 5: 2}, "b": {3: 1}, "c": {0: 10, 1: 10, 2: 30}}
+    series = {"a": {0: 4, 1: 6, 5: 2}, "b": {3: 1}, "c": {0: 1, 1: 1, 2: 1, 3: 40}}
     rows = [(t, base + dt.timedelta(hours=h), c) for t, hs in series.items() for h, c in hs.items()]
     counts = spark.createDataFrame(rows, "token string, window_start timestamp, cnt bigint")
     got = {r.token: r for r in hourly_count_forecast(counts, alpha=0.5).collect()}
