@@ -37,10 +37,13 @@ _ASTRAL = "[\\x{10000}-\\x{10FFFF}]"
 
 
 def lowered_tokens(text: Column) -> Column:
-    """Array of the lower-cased, non-empty tokens of `text` (empty array for NULL or blank text)."""
-    lowered = F.lower(F.regexp_replace(text, "\\A" + DELIMITERS + "|" + DELIMITERS + "\\z", ""))
-    pieces = F.split(lowered, DELIMITERS)
-    return F.when(F.coalesce(lowered, F.lit("")) == F.lit(""), F.array().cast("array<string>")).otherwise(pieces)
+    """Array of the lower-cased, non-empty tokens of `text` (NULL for NULL text).
+
+    Delimiter runs split the text, so an empty piece can only come from a
+    leading or trailing run (or an empty text) and removing empty pieces
+    keeps every token's position.
+    """
+    return F.array_remove(F.split(F.lower(text), DELIMITERS), "")
 
 
 def utf16_length(token: Column) -> Column:
