@@ -25,3 +25,11 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def scale_folder(data_dir: str, scale: str) -> str:
+    """The folder of one scale; the small odd-rows copy is skipped where it is not provided."""
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables under {data_dir}")
+    return folder

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from conftest import scale_folder
 
 import model
 from iocpulse import entrypoints as E
@@ -17,7 +18,7 @@ def _utc(ts):
 
 @pytest.fixture(scope="module", params=SCALES)
 def case(request, data_dir):
-    folder = f"{data_dir}/{request.param}"
+    folder = scale_folder(data_dir, request.param)
     t = pq.read_table(f"{folder}/post_lines.parquet", columns=["line_id", "value"]).to_pylist()
     posts, rejects = model.posts_of([(r["line_id"], r["value"]) for r in t])
     mentions = model.mentions(posts)

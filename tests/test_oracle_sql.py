@@ -5,6 +5,7 @@ import math
 
 import duckdb
 import pytest
+from conftest import scale_folder
 
 from iocpulse import entrypoints as E
 from iocpulse.oracle import ORACLE_SQL
@@ -32,7 +33,7 @@ def _rows(rows):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_sql(spark, data_dir, scale, name):
-    folder = f"{data_dir}/{scale}"
+    folder = scale_folder(data_dir, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:

@@ -6,6 +6,7 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from conftest import scale_folder
 
 import model
 from iocpulse import entrypoints as E
@@ -19,7 +20,7 @@ def _utc(v):
 
 @pytest.fixture(scope="module", params=SCALES)
 def mentions(request, data_dir):
-    folder = f"{data_dir}/{request.param}"
+    folder = scale_folder(data_dir, request.param)
     t = pq.read_table(f"{folder}/post_lines.parquet", columns=["line_id", "value"]).to_pylist()
     posts, _ = model.posts_of([(r["line_id"], r["value"]) for r in t])
     return folder, posts, model.mentions(posts)
