@@ -69,18 +69,22 @@ def _candidates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lines and posts
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive lines: one row per distinct line_id, values unchanged."""
     return S.read_lines(spark, S.table_path(folder, "post_lines"))
 
 
 def json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose first character is '{'; everything else is dropped silently."""
     return PO.json_lines(_landed(spark, folder))
 
 
 def drop_api_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed JSON objects without a top-level 'errors' key."""
     return PO.drop_api_errors(_landed(spark, folder))
 
 
 def parse_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages as posts: UTC event time, text and optional ids."""
     return _posts(spark, folder)
 
 
@@ -91,86 +95,105 @@ def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_times(spark: SparkSession, folder: str) -> DataFrame:
+    """created_at text and its UTC instant (NULL when invalid) of every parsed object that has one."""
     return PO.post_times(_landed(spark, folder))
 
 
 # ---------------------------------------------------------------- tokens and indicators
 
 def tokenize_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lower-cased token of every post with its 1-based position."""
     return T.tokenize_posts(_posts(spark, folder))
 
 
 def candidate_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens long enough (five UTF-16 units) and not starting with '#' or '@'."""
     return _candidates(spark, folder)
 
 
 def hash_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate tokens that are SHA-256 hashes (64 hex digits)."""
     return T.hash_indicators(_candidates(spark, folder))
 
 
 def link_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate tokens holding an analysis-site or code-hosting path."""
     return T.link_indicators(_candidates(spark, folder))
 
 
 def windows_path_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate tokens that are Windows paths."""
     return T.windows_path_indicators(_candidates(spark, folder))
 
 
 def unix_path_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate tokens that are absolute Unix paths, user handles excepted."""
     return T.unix_path_indicators(_candidates(spark, folder))
 
 
 def drop_forum_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate tokens without forum names ('/r/<name>')."""
     return T.drop_forum_names(_candidates(spark, folder))
 
 
 def extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator mentions: one row per token occurrence with the post's event time."""
     return _mentions(spark, folder).select("line_id", "pos", "token", "cnt", "ts")
 
 
 def indicator_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct indicator with the kinds it matches and its number of mentions."""
     return T.indicator_kinds(_mentions(spark, folder))
 
 
 # ---------------------------------------------------------------- counts, summaries, trends
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per indicator and UTC hour, with the earliest mention time."""
     return _counts(spark, folder)
 
 
 def trend_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per indicator: total, number and newest of its hourly counts."""
     return TR.trend_summaries(_counts(spark, folder))
 
 
 def merge_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """This run's summaries merged with the latest saved snapshot per indicator."""
     newer = TR.trend_summaries(_counts(spark, folder))
     older = TR.latest_snapshot(S.saved_summaries(spark, folder))
     return TR.merge_summaries(newer, older)
 
 
 def rolling_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hourly count, the summary of its indicator's last five counts."""
     return TR.rolling_summaries(_counts(spark, folder), DEFAULTS.trend_size, DEFAULTS.trend_slide)
 
 
 def token_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each hourly count labelled INCREASING, DECREASING or NO_CHANGE."""
     rolled = TR.rolling_summaries(_counts(spark, folder), DEFAULTS.trend_size, DEFAULTS.trend_slide)
     return TR.token_trends(rolled, DEFAULTS.trend_tolerance)
 
 
 def label_saved_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved summary labelled by the trend rule, to inspect an earlier run's state."""
     saved = S.saved_summaries(spark, folder).select("token", "total", "entries", "last_cnt", "saved_at")
     return TR.label_summaries(saved, DEFAULTS.trend_tolerance)
 
 
 def rising_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Rising hourly counts, the alert candidates."""
     return TR.rising_trends(_trends(spark, folder))
 
 
 def trend_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rising indicators that pass the one-day cooldown (event time)."""
     return _alerts(spark, folder)
 
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Published text of every alert."""
     return TR.alert_messages(_alerts(spark, folder), DEFAULTS.alert_lead_in)
 
 
@@ -183,23 +206,27 @@ def trend_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One search document per hourly count, with a stable id."""
     return C.index_documents(_counts(spark, folder))
 
 
 # ---------------------------------------------------------------- whole jobs
 
 def archive_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive run: quarantine, hourly counts table, trends and trend lines; returns the trends."""
     run = ArchiveRun(spark, scratch_folder(spark, "archive"))
     return run.trends(_landed(spark, folder))
 
 
 def archive_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive run with alerts appended to an outbox; returns the outbox."""
     run = ArchiveRun(spark, scratch_folder(spark, "archive"))
     run.alerts(_landed(spark, folder))
     return spark.read.parquet(run.path("outbox"))
 
 
 def latest_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hourly counts compacted to the current row per indicator and hour."""
     return C.latest_stored_counts(S.stored_counts(spark, folder))
 
 
@@ -256,26 +283,32 @@ def _terms(spark, folder):
 
 
 def follow_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct followed account ids over all listed pages."""
     return FD.follow_ids(_follows(spark, folder))
 
 
 def term_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked terms resolved to distinct word lists."""
     return FD.term_list(_terms(spark, folder))
 
 
 def filter_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts matching a tracked term."""
     return FD.filter_terms(_posts(spark, folder), _terms(spark, folder)).select("line_id", "post_id", "text")
 
 
 def filter_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts in the selected languages (English by default)."""
     return FD.filter_language(_posts(spark, folder), DEFAULTS.languages).select("line_id", "lang")
 
 
 def filter_followed(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts written by, replying to or reposting a followed account."""
     return FD.filter_followed(_posts(spark, folder), _follows(spark, folder)).select("line_id", "user_id")
 
 
 def select_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole subscription: (followed or term match) and language, with both flags."""
     sel = FD.select_feed(_posts(spark, folder), _follows(spark, folder), _terms(spark, folder), DEFAULTS.languages)
     return sel.select("line_id", "ts", "text", "user_id", "followed", "term_match")
 
@@ -283,79 +316,96 @@ def select_feed(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily validation report: rejected lines per reason and their share."""
     lines = S.distinct_by_line(_landed(spark, folder).select("line_id", "landed_at"))
     rejects = PO.rejected_lines(_landed(spark, folder))
     return R.reject_reason_counts(lines, rejects)
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per indicator: first and last mention, mentions, posts, authors, hours."""
     return R.indicator_catalog(_mentions(spark, folder))
 
 
 def new_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators of this run that the stored counts never held."""
     return R.new_indicators(_mentions(spark, folder), S.stored_counts(spark, folder))
 
 
 def kind_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly mentions and distinct indicators per indicator kind."""
     return R.kind_hourly_counts(_mentions(spark, folder))
 
 
 def daily_top_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most mentioned indicators of each day."""
     return R.daily_top_indicators(_mentions(spark, folder))
 
 
 def account_indicator_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account: posts with indicators, mentions, distinct indicators, first and last."""
     return R.account_indicator_counts(_mentions(spark, folder))
 
 
 def daily_trend_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily count of rising, falling and steady hourly counts."""
     return R.daily_trend_states(_trends(spark, folder))
 
 
 def count_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of this run against the stored ones where both exist."""
     return C.count_drift(C.latest_stored_counts(S.stored_counts(spark, folder)), _counts(spark, folder))
 
 
 def landing_replays(spark: SparkSession, folder: str) -> DataFrame:
+    """line_ids landed more than once, and whether their copies agree."""
     return R.landing_replays(S.read_table(spark, folder, "post_lines"))
 
 
 def redelivered_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered under several line_ids, by post id."""
     classified = PO.classify_lines(_landed(spark, folder))
     posts = classified.where(F.col("reason").isNull()).select("line_id", "post_id", "landed_at")
     return R.redelivered_posts(posts)
 
 
 def sent_alert_resends(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of one indicator and hour published more than once."""
     return R.sent_alert_resends(S.sent_alerts(spark, folder))
 
 
 def latest_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current analyst verdict per normalised indicator."""
     return V.latest_verdicts(S.indicator_verdicts(spark, folder))
 
 
 def alert_verdict_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per day by the current verdict of their indicator."""
     return V.alert_verdict_rates(_alerts(spark, folder), V.latest_verdicts(S.indicator_verdicts(spark, folder)))
 
 
 # ---------------------------------------------------------------- approximate and learned reports
 
 def approx_distinct_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: mentions and a sketch estimate of distinct indicators."""
     from iocpulse.operators.approx import approx_distinct_indicators as run
     return run(_mentions(spark, folder))
 
 
 def approx_heavy_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: indicators holding a noticeable share of mentions, from a frequent-items sketch."""
     from iocpulse.operators.approx import approx_heavy_indicators as run
     return run(_mentions(spark, folder))
 
 
 def approx_count_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of hourly counts per indicator kind, to set thresholds."""
     from iocpulse.operators.approx import approx_count_percentiles as run
     return run(_counts(spark, folder))
 
 
 def indicator_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected components of indicators mentioned in the same post."""
     from iocpulse.operators.clusters import indicator_clusters as run
     return run(_mentions(spark, folder))
 
