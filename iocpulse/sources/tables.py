@@ -21,9 +21,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Spreads a scan that has fewer input splits than the session has task slots.
+
+    Parsing a landed line costs far more than reading it.  An archive kept in
+    few large row groups reads in few tasks and would leave most slots idle
+    for the whole parse, so its rows are dealt round-robin over all slots
+    first.  The shuffle is added only then, which bounds what it moves by one
+    wave of splits (slots x ``spark.sql.files.maxPartitionBytes``); a large
+    archive has many more splits than slots and is parsed where it is read.
+    Round-robin output is deterministic (rows are sorted before dealing), so a
+    lost task recomputes the same rows.
+    """
+    slots = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < slots:
+        return scan.repartition(slots)
+    return scan
+
+
 def landing_log(spark: SparkSession, folder: str, columns=LINE_COLUMNS) -> DataFrame:
     """Every landed row of the landing log, replays included."""
-    return read_table(spark, folder, "post_lines").select(*columns)
+    return spread_scan(read_table(spark, folder, "post_lines").select(*columns))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +52,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     so one of them is kept; redeliveries under a new line_id stay separate.
     Values are returned unchanged, null and blank ones included.
     """
-    return distinct_by_line(spark.read.parquet(path).select(*LINE_COLUMNS))
+    return distinct_by_line(spread_scan(spark.read.parquet(path).select(*LINE_COLUMNS)))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
