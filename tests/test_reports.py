@@ -54,6 +54,19 @@ def test_clusters_are_connected_components(spark, mentions):
     assert got == want
 
 
+
+def test_connected_labels_on_a_built_graph(spark):
+    from iocpulse.operators.clusters import connected_labels
+
+    # A chain e-d-c-b-a over two-token groups (needs several rounds), a token
+    # seen alone and in a linking group, a lone token, and repeated incidences.
+    rows = [(1, "e"), (1, "d"), (2, "d"), (2, "c"), (3, "c"), (3, "b"), (4, "b"), (4, "a"),
+            (5, "a"), (6, "z"), (7, "y"), (7, "x"), (7, "x"), (8, "y"), (9, "w"), (9, "w")]
+    inc = spark.createDataFrame(rows, "group long, node string")
+    got = {r.node: r.label for r in connected_labels(inc).collect()}
+    want = {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "x": "x", "y": "x", "z": "z", "w": "w"}
+    assert got == want
+
 def _day(ts):
     return ts.date()
 
