@@ -8,11 +8,16 @@ A post is *followed* when its author, the author it replies to or the author
 it reposts is followed.  A term matches when every word of the term is among
 the post's words; words split on anything but letters, digits and '_',
 case ignored.
+
+Terms are matched in the post's own row when their lists are few enough to
+travel to every task: one broadcast row maps each word to the lists that
+start with it, so a post looks up only its own words and nothing shuffles.
+A larger term table is matched by an equi-join on words instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iocpulse.functions.words import words
@@ -62,14 +67,53 @@ def followed_flag(posts: DataFrame, followed: DataFrame) -> DataFrame:
     return out.withColumn("followed", hit).drop("_f0", "_f1", "_f2")
 
 
-def term_flag(posts: DataFrame, term_words: DataFrame) -> DataFrame:
+# Largest number of distinct term word lists matched in-row from one broadcast lookup row.
+TERM_LOOKUP_LIMIT = 100_000
+
+
+def term_lookup(term_words: DataFrame) -> DataFrame:
+    """One row ``_terms``: a map from a word to the distinct word lists that start with it."""
+    keyed = term_words.select(F.array_distinct("words").alias("words")).select(
+        F.col("words")[0].alias("_w"), "words")
+    per_word = keyed.groupBy("_w").agg(F.collect_list("words").alias("_lists"))
+    return per_word.agg(F.map_from_entries(F.collect_list(F.struct("_w", "_lists"))).alias("_terms"))
+
+
+def has_term(post_words: Column, lookup: Column) -> Column:
+    """True when every word of some list in `lookup` (see ``term_lookup``) is among `post_words`."""
+    none = F.array().cast("array<array<string>>")
+    return F.exists(post_words, lambda w: F.exists(
+        F.coalesce(F.try_element_at(lookup, w), none),
+        lambda t: F.forall(t, lambda x: F.array_contains(post_words, x))))
+
+
+def lookup_term_flag(posts: DataFrame, term_words: DataFrame) -> DataFrame:
+    """Adds ``term_match`` row by row from one broadcast lookup row; no aggregation of posts.
+
+    The lookup row is attached by an equi-join on a constant key, so this
+    works on a stream as well.  Catalyst folds the key and plans a broadcast
+    nested-loop join whose build side is exactly one row (a global
+    aggregate), so each post meets one row.  The caller bounds the number of
+    term lists that row holds.
+    """
+    lookup = term_lookup(term_words).withColumn("_k", F.lit(1))
+    p = posts.withColumn("_k", F.lit(1)).join(F.broadcast(lookup), "_k", "left").drop("_k")
+    p = p.withColumn("_pw", words(F.col("text")))
+    match = F.coalesce(has_term(F.col("_pw"), F.col("_terms")), F.lit(False))
+    return p.withColumn("term_match", match).drop("_pw", "_terms")
+
+
+def term_flag(posts: DataFrame, term_words: DataFrame, limit: int = TERM_LOOKUP_LIMIT) -> DataFrame:
     """Adds ``term_match``: every word of some tracked term is among the post's words.
 
-    Each post's distinct words are exploded and joined to the term words
-    (an equi-join on the word); a term matches a post when all its words are
-    found.  Posts are then flagged with a left join on line_id, so a post
-    matching many terms still appears once.
+    Up to `limit` distinct term lists are matched in-row (``lookup_term_flag``).
+    Beyond it each post's distinct words are exploded and joined to the term
+    words (an equi-join on the word); a term matches a post when all its
+    words are found, and posts are flagged with a left join on line_id, so a
+    post matching many terms still appears once.
     """
+    if term_words.limit(limit + 1).count() <= limit:
+        return lookup_term_flag(posts, term_words)
     terms = term_words.select(F.to_json("words").alias("_tid"), "words")
     term_sizes = terms.select("_tid", F.size("words").alias("_n"))
     term_word = terms.select("_tid", F.explode(F.array_distinct("words")).alias("_w"))
@@ -112,31 +156,16 @@ def select_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("
     return p.where(F.col("followed") | F.col("term_match"))
 
 
-# Largest number of distinct term word lists matched on a stream (they travel to every task).
-STREAM_TERM_LIMIT = 100_000
-
-
-def stream_term_flag(posts: DataFrame, terms: DataFrame, limit: int = STREAM_TERM_LIMIT) -> DataFrame:
+def stream_term_flag(posts: DataFrame, terms: DataFrame, limit: int = TERM_LOOKUP_LIMIT) -> DataFrame:
     """Adds ``term_match`` without aggregating the posts, so it works on a stream.
 
-    The distinct term word lists are gathered into one array row (checked to
-    hold at most `limit` lists) and attached to every post by a broadcast
-    equi-join on a constant key; a post matches when some list has all its
-    words among the post's words.
+    The distinct term word lists (checked to be at most `limit`) travel to
+    every task as one broadcast lookup row; see ``lookup_term_flag``.
     """
     lists = term_list(terms).select("words")
-    n = lists.limit(limit + 1).count()
-    if n > limit:
+    if lists.limit(limit + 1).count() > limit:
         raise ValueError(f"more than {limit} tracked term lists; use the batch selection per micro-batch")
-    one = lists.agg(F.collect_list("words").alias("_terms")).withColumn("_k", F.lit(1))
-    p = posts.withColumn("_k", F.lit(1)).join(F.broadcast(one), "_k", "left")
-    pw = words(F.col("text"))
-    match = F.coalesce(
-        F.exists(F.coalesce(F.col("_terms"), F.array().cast("array<array<string>>")),
-                 lambda t: F.forall(t, lambda w: F.array_contains(pw, w))),
-        F.lit(False),
-    )
-    return p.withColumn("term_match", match).drop("_k", "_terms")
+    return lookup_term_flag(posts, lists)
 
 
 def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",),

@@ -208,6 +208,14 @@ def test_feed_selection(spark):
     assert sel == {1: (True, True), 2: (True, False), 4: (False, True), 6: (False, True)}
     stream_form = {r.line_id: (r.followed, r.term_match) for r in FD.select_stream_feed(posts, follows, terms).collect()}
     assert stream_form == sel
+    # Lists sharing a first word, a repeated word, and a list no post holds:
+    # the in-row lookup and the word join agree.
+    more = terms.unionByName(spark.createDataFrame(
+        [(6, "cobalt beacon"), (7, "seen seen"), (8, "cobalt zeus")], "term_id bigint, term string"))
+    lists = FD.term_list(more)
+    in_row = {r.line_id: r.term_match for r in FD.term_flag(posts, lists).collect()}
+    joined = {r.line_id: r.term_match for r in FD.term_flag(posts, lists, limit=0).collect()}
+    assert in_row == joined == {1: True, 2: False, 3: True, 4: True, 5: False, 6: True}
 
 
 def test_upsert_is_idempotent_and_latest_rows(spark):
