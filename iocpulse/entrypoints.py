@@ -352,6 +352,11 @@ def daily_trend_states(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_trend_states(_trends(spark, folder))
 
 
+def kind_daily_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, indicator kind and trend label: hourly counts, distinct indicators and mentions."""
+    return R.kind_daily_trends(_trends(spark, folder))
+
+
 def count_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of this run against the stored ones where both exist."""
     return C.count_drift(C.latest_stored_counts(S.stored_counts(spark, folder)), _counts(spark, folder))

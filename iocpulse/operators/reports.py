@@ -91,6 +91,21 @@ def daily_trend_states(trends: DataFrame) -> DataFrame:
     )
 
 
+
+def kind_daily_trends(trends: DataFrame) -> DataFrame:
+    """Per UTC day of window_start, indicator kind and state: trend rows, distinct tokens, sum of cnt.
+
+    A token matching several kinds counts in each.  Kinds are a function of
+    the token, so they are computed in the row and no join is needed.
+    """
+    k = trends.select(utc_day(F.col("window_start")).alias("day"), "state", "token", "cnt",
+                      F.explode(I.kinds_array(F.col("token"))).alias("kind"))
+    return k.groupBy("day", "kind", "state").agg(
+        F.count(F.lit(1)).alias("trends"),
+        F.count_distinct("token").alias("tokens"),
+        F.sum("cnt").cast("bigint").alias("mentions"),
+    )
+
 def landing_replays(landed: DataFrame) -> DataFrame:
     """line_ids landed more than once: copies, and whether all copies are equal (nulls equal)."""
     row = F.struct(*[F.col(c) for c in landed.columns if c != "line_id"])

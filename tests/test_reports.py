@@ -195,3 +195,22 @@ def test_forecast_matches_hour_by_hour_recursion(spark):
         assert _utc(r.forecast_start) == base + dt.timedelta(hours=max(hs) + 1)
         assert r.last_cnt == hs[max(hs)] and r.history_hours == len(hs)
     assert got["c"].burst and not got["b"].burst
+
+
+def test_kind_daily_trends(spark, mentions):
+    folder, _, rows = mentions
+    counts = model.counts(rows)
+    states = model.trends(counts)
+    per = collections.defaultdict(lambda: [0, set(), 0])
+    for (tok, ws), state in states.items():
+        for kind, hit in model.kinds(tok).items():
+            if hit:
+                acc = per[(ws.date(), kind, state)]
+                acc[0] += 1
+                acc[1].add(tok)
+                acc[2] += counts[(tok, ws)][0]
+    want = {k: (n, len(toks), m) for k, (n, toks, m) in per.items()}
+    assert want
+    got = {(r.day, r.kind, r.state): (r.trends, r.tokens, r.mentions)
+           for r in E.kind_daily_trends(spark, folder).collect()}
+    assert got == want
