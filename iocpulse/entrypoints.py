@@ -22,7 +22,7 @@ from iocpulse.operators import tokens as T
 from iocpulse.operators import trends as TR
 from iocpulse.operators import verdicts as V
 from iocpulse.plans.archive import ArchiveRun
-from iocpulse.plans.resume import resume_alerts, resume_trends
+from iocpulse.plans.resume import label_merged, resume_alerts
 from iocpulse.session import scratch_folder
 from iocpulse.sinks.index import write_index as write_index_docs
 from iocpulse.sinks.tables import append_outbox, write_table, write_text_lines
@@ -240,8 +240,8 @@ def resume_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """This run's counts labelled against the stored history; the merged counts are written back."""
     stored = C.latest_stored_counts(S.stored_counts(spark, folder))
     new = write_table(_counts(spark, folder), scratch_folder(spark, "new_counts"))
-    write_table(C.upsert_counts(stored, new), scratch_folder(spark, "counts"))
-    return resume_trends(stored, new, DEFAULTS.trend_size, DEFAULTS.trend_slide, DEFAULTS.trend_tolerance)
+    merged = write_table(C.upsert_counts(stored, new), scratch_folder(spark, "counts"))
+    return label_merged(merged, DEFAULTS.trend_size, DEFAULTS.trend_slide, DEFAULTS.trend_tolerance)
 
 
 def resume_alert_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iocpulse.operators.counts import upsert_counts
-from iocpulse.operators.trends import alert_messages, counts_with_trends, rising_trends, trend_alerts
+from iocpulse.operators.trends import (
+    alert_messages, rising_trends, rolling_summaries, token_trends, trend_alerts,
+)
+
+
+def label_merged(merged: DataFrame, size: int = 5, slide: int = 1, tolerance: float = 0.01) -> DataFrame:
+    """Merged counts (``upsert_counts`` output) labelled against the whole history.
+
+    Returns one row per count of this run with its state and ``replaced``
+    (the key was stored before).  ``origin`` rides along the per-token window,
+    so the merged counts are read once and shuffled once, by token.
+    """
+    keep = ("window_start", "first_ts", "origin")
+    labelled = token_trends(rolling_summaries(merged, size, slide, keep=keep), tolerance, keep=keep)
+    return labelled.where(F.col("origin") != "stored").select(
+        "token", "window_start", "window_end", "cnt", "first_ts", "state",
+        (F.col("origin") == "replaced").alias("replaced"),
+    )
 
 
 def resume_trends(stored_current: DataFrame, new_counts: DataFrame, size: int = 5, slide: int = 1,
@@ -16,17 +33,7 @@ def resume_trends(stored_current: DataFrame, new_counts: DataFrame, size: int =
     Returns one row per new count with its state and ``replaced`` (the key was
     stored before).  Stored rows only serve as history.
     """
-    merged = upsert_counts(stored_current, new_counts)
-    labelled = counts_with_trends(merged, size, slide, tolerance)
-    origin = merged.select("token", "window_start", "origin")
-    return (
-        labelled.join(origin, ["token", "window_start"])
-        .where(F.col("origin") != "stored")
-        .select(
-            "token", "window_start", "window_end", "cnt", "first_ts", "state",
-            (F.col("origin") == "replaced").alias("replaced"),
-        )
-    )
+    return label_merged(upsert_counts(stored_current, new_counts), size, slide, tolerance)
 
 
 def resume_alerts(trends: DataFrame, sent: DataFrame, cooldown_hours: float | None = 24,
