@@ -234,3 +234,15 @@ def test_upsert_is_idempotent_and_latest_rows(spark):
     assert got == {"a": (3, "stored"), "b": (5, "replaced"), "c": (1, "new")}
     twice = C.upsert_counts(once, new)
     assert sorted((r.token, r.cnt) for r in twice.collect()) == sorted((r.token, r.cnt) for r in once.collect())
+
+
+def test_spread_scan_only_spreads_scans_with_fewer_splits_than_slots(spark):
+    from iocpulse.sources.tables import spread_scan
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, 1, 1)
+    spread = spread_scan(narrow)
+    assert spread.rdd.getNumPartitions() == slots
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, 1, slots * 2)
+    assert spread_scan(wide) is wide
