@@ -52,15 +52,29 @@ def _followed_ids(posts: DataFrame, follows: DataFrame | None, ids: list[int] |
     return follows.select("user_id").where(F.col("user_id").isNotNull()).distinct()
 
 
-def followed_flag(posts: DataFrame, followed: DataFrame) -> DataFrame:
+def followed_flag(posts: DataFrame, followed: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Adds ``followed``: the post's author, reply target or repost author is in `followed`.
 
-    Three left joins against the (distinct) id list; each keeps every post
-    exactly once because the ids are distinct.
+    Up to `limit` distinct ids are broadcast and probed by three left joins,
+    one per id column, with no shuffle; each keeps every post exactly once
+    because the ids are distinct.  Beyond the limit a batch of posts is
+    matched through narrow (line_id, account) rows, and posts are flagged by
+    one join on line_id, so the wide post rows shuffle once; a stream, which
+    cannot aggregate here, keeps the three joins.
     """
-    ids = broadcast_if_small(followed.select(F.col("user_id").alias("_fid")).distinct())
+    ids = followed.select(F.col("user_id").alias("_fid")).distinct()
+    small = ids.limit(limit + 1).count() <= limit
+    cols = ("user_id", "reply_to_user_id", "reposted_user_id")
+    if not small and not posts.isStreaming:
+        accounts = F.filter(F.array_distinct(F.array(*cols)), lambda x: x.isNotNull())
+        pairs = posts.select("line_id", F.explode(accounts).alias("_fid"))
+        hit = pairs.join(ids, "_fid", "left_semi").select("line_id").distinct().withColumn("_hit", F.lit(True))
+        out = posts.join(hit, "line_id", "left")
+        return out.withColumn("followed", F.coalesce("_hit", F.lit(False))).drop("_hit")
+    if small:
+        ids = F.broadcast(ids)
     out = posts
-    for i, c in enumerate(("user_id", "reply_to_user_id", "reposted_user_id")):
+    for i, c in enumerate(cols):
         flag = f"_f{i}"
         out = out.join(ids.withColumnRenamed("_fid", flag), F.col(c) == F.col(flag), "left")
     hit = F.col("_f0").isNotNull() | F.col("_f1").isNotNull() | F.col("_f2").isNotNull()

@@ -216,6 +216,10 @@ def test_feed_selection(spark):
     in_row = {r.line_id: r.term_match for r in FD.term_flag(posts, lists).collect()}
     joined = {r.line_id: r.term_match for r in FD.term_flag(posts, lists, limit=0).collect()}
     assert in_row == joined == {1: True, 2: False, 3: True, 4: True, 5: False, 6: True}
+    ids = follows.where(F.col("user_id").isNotNull())
+    probed = {r.line_id: r.followed for r in FD.followed_flag(posts, ids).collect()}
+    by_line = {r.line_id: r.followed for r in FD.followed_flag(posts, ids, limit=0).collect()}
+    assert probed == by_line == {1: True, 2: True, 3: True, 4: False, 5: False, 6: False}
 
 
 def test_upsert_is_idempotent_and_latest_rows(spark):
