@@ -107,10 +107,11 @@ def _scan(windows):
 
 def find_test_passages(documents: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
-                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                       block_bytes: int = BLOCK_BYTES, carry: bool = False) -> DataFrame:
     """One row per document: id, text, n_words, n_hit, items (sorted ids) and ranges of hit words.
 
-    `ranges` hold word indexes, last exclusive; they may overlap.
+    `ranges` hold word indexes, last exclusive; they may overlap.  With
+    `carry`, the struct `document` brings along all columns of the input.
     """
     spark = documents.sparkSession
     bench = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("text"))
@@ -118,7 +119,8 @@ def find_test_passages(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     blocks = int(total // block_bytes) + 1
     out = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.lit(0).cast("long").alias("n_words"),
                            F.array().cast("array<struct<first:int,last:int>>").alias("ranges"),
-                           F.array().cast("array<string>").alias("items"))
+                           F.array().cast("array<string>").alias("items"),
+                           *[F.struct("*").alias("document")] * carry)
     for block in range(blocks):
         rows = bench.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         windows = spark.sparkContext.broadcast(WindowSet([tuple(r) for r in rows], window))
@@ -130,7 +132,8 @@ def find_test_passages(documents: DataFrame, benchmark: DataFrame, doc_id: str =
                                 F.greatest(acc["upto"], r["last"]).alias("upto")),
         lambda acc: acc["n"])
     return out.select(F.col("id").alias(doc_id), F.col("text").alias(text), "n_words",
-                      covered.cast("long").alias("n_hit"), "items", "ranges")
+                      covered.cast("long").alias("n_hit"), "items", "ranges",
+                      *["document"] * carry)
 
 
 def cut_passages(found: DataFrame, text: str = "text") -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iocpulse.llm import decontaminate, mixture, similar
+from iocpulse.llm import (
+    decontaminate, embeddings, language, likelihood, mixture, personal, quality, similar, tokens, toxicity)
+from iocpulse.llm.training import in_fold
 from iocpulse.sources.tables import read_table
 
 
@@ -26,3 +30,56 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them; `held_out` marks the others."""
+    documents = read_table(spark, folder, "documents")
+    held = in_fold(F.col("doc_id"), 5, 0)
+    found = language.identify_languages(documents.select("doc_id", "text"), documents.where(~held))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model of the corpus."""
+    return likelihood.score_likelihood(read_table(spark, folder, "documents"))
+
+
+def _predicted(scored: DataFrame, held) -> DataFrame:
+    return scored.select("doc_id", held.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; `held_out` marks the others."""
+    held = in_fold(F.col("doc_id"), 3, 1)
+    labels = read_table(spark, folder, "labels").where(~held)
+    return _predicted(toxicity.score_toxicity(read_table(spark, folder, "documents"), labels), held)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels; `held_out` marks the others."""
+    held = in_fold(F.col("doc_id"), 4, 2)
+    labels = read_table(spark, folder, "labels").where(~held)
+    return _predicted(quality.score_quality(read_table(spark, folder, "documents"), labels), held)
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9; one vector of each group is kept."""
+    found = embeddings.near_embeddings(read_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by form, a digest of those spans, and all spans."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal.span_list("spans"), 256).alias("base_sha256"),
+                        personal.span_list(F.concat("spans", "learned")).alias("spans"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document by a byte-level BPE tokenizer; by default byte_bpe_50k.json in $TOKENIZER_DIR."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        counted = tokens.count_tokens(read_table(spark, folder, "documents"), f.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
