@@ -32,6 +32,7 @@ SAMPLE = 4_000
 LANDMARKS = 96
 DECAY = 0.6
 BITS = 16
+REMEMBERED_BITS = 20
 # Positions of the second and third letter after the first, and the weight of such a subsequence.
 _GAPS = [(b, c, DECAY ** (c - 2)) for c in range(2, 5) for b in range(1, c)]
 _LETTER = textbytes.byte_table(lambda c: "a" <= c <= "z")
@@ -119,14 +120,31 @@ class ToxicityModel:
     intercept: float
     cap: float = np.inf
 
+    def values(self, low: np.ndarray, found: textbytes.Words) -> np.ndarray:
+        """Weight of every word.  A fixed table remembers the last word of each hash slot, so most are weighed once."""
+        if not hasattr(self, "_seen"):
+            self._seen, self._value = np.zeros(1 << REMEMBERED_BITS, np.uint64), np.zeros(1 << REMEMBERED_BITS, np.float32)
+        slot = (found.hash & np.uint64((1 << REMEMBERED_BITS) - 1)).astype(np.int64)
+        value = self._value[slot]
+        new = np.flatnonzero(self._seen[slot] != found.hash)
+        if len(new):
+            hashes, first, which = np.unique(found.hash[new], return_index=True, return_inverse=True)
+            at = new[first]
+            weighed = (self.kernel.likeness(low, found.start[at], found.end[at]) @ self.weight).astype(np.float32)
+            value[new] = weighed[which]
+            # Of several new words in one slot the last one stays, in both tables.
+            _, last = np.unique(slot[at][::-1], return_index=True)
+            last = len(at) - 1 - last
+            self._seen[slot[at[last]]], self._value[slot[at[last]]] = hashes[last], weighed[last]
+        return value
+
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Highest sentence value of each text; 0 for a text without words."""
         data, bounds = textbytes.text_bytes(texts)
         found = textbytes.words(data, bounds, textbytes.VISIBLE)
         best = np.zeros(len(texts))
         if len(found.start):
-            start, end, which = _distinct(found)
-            value = (self.kernel.likeness(textbytes.VISIBLE[data], start, end) @ self.weight)[which]
+            value = self.values(textbytes.VISIBLE[data], found)
             first = np.flatnonzero(np.diff(sentences(data, found), prepend=-1))
             best[:] = -np.inf
             np.maximum.at(best, found.doc[first], np.add.reduceat(value, first))
