@@ -22,10 +22,10 @@ from iocpulse.operators import tokens as T
 from iocpulse.operators import trends as TR
 from iocpulse.operators import verdicts as V
 from iocpulse.plans.archive import ArchiveRun
-from iocpulse.plans.resume import label_merged, resume_alerts
+from iocpulse.plans.resume import label_merged, resume_alerts, stored_history
 from iocpulse.session import scratch_folder
 from iocpulse.sinks.index import write_index as write_index_docs
-from iocpulse.sinks.tables import append_outbox, write_table, write_text_lines
+from iocpulse.sinks.tables import append_outbox, replace_table, write_table, write_text_lines
 from iocpulse.sources import tables as S
 
 
@@ -230,17 +230,22 @@ def latest_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     return C.latest_stored_counts(S.stored_counts(spark, folder))
 
 
-def upsert_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored counts with this run's counts merged in, written as the new counts table."""
-    merged = C.upsert_counts(C.latest_stored_counts(S.stored_counts(spark, folder)), _counts(spark, folder))
-    return write_table(merged, scratch_folder(spark, "counts"))
+def upsert_counts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Stored counts with this run's counts merged in, written back as the counts table.
+
+    `table` holds the counts between runs; without it a new one is started
+    from the folder's stored counts.
+    """
+    table = table or scratch_folder(spark, "counts")
+    merged = C.upsert_counts(stored_history(spark, folder, table), _counts(spark, folder))
+    return replace_table(merged, table).drop("written_at")
 
 
-def resume_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    """This run's counts labelled against the stored history; the merged counts are written back."""
-    stored = C.latest_stored_counts(S.stored_counts(spark, folder))
+def resume_trend_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """This run's counts labelled against the stored history; the merged counts are written back to `table`."""
+    table = table or scratch_folder(spark, "counts")
     new = write_table(_counts(spark, folder), scratch_folder(spark, "new_counts"))
-    merged = write_table(C.upsert_counts(stored, new), scratch_folder(spark, "counts"))
+    merged = replace_table(C.upsert_counts(stored_history(spark, folder, table), new), table)
     return label_merged(merged, DEFAULTS.trend_size, DEFAULTS.trend_slide, DEFAULTS.trend_tolerance)
 
 

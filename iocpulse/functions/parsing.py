@@ -19,7 +19,7 @@ variant null when the key holds JSON null, which separates the two cases.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fixed message schema: output column -> (JSON path, type the value must have).
@@ -60,6 +60,12 @@ def starts_json(value: Column) -> Column:
     return value.isNotNull() & (F.substring(value, 1, 1) == F.lit("{"))
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """`df`, with its session set to read objects that repeat a key; the last value wins."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def message_variant(value: Column) -> Column:
     """The first JSON value of the line as a VARIANT, NULL when it does not parse."""
     return F.try_parse_json(value)

@@ -70,13 +70,18 @@ def upsert_counts(stored_current: DataFrame, new_counts: DataFrame) -> DataFrame
     """Merge new hourly counts into current stored ones; the new row wins a shared key.
 
     origin is 'stored' (old only), 'new' (new only) or 'replaced' (both).
-    Applying the same new counts to the result again changes no row.
+    written_at is when the row last changed, so the result can be stored and
+    merged again; applying the same new counts a second time changes no row.
     """
-    old = stored_current.select(*COUNT_COLUMNS).withColumn("_side", F.lit(0))
-    new = new_counts.select(*COUNT_COLUMNS).withColumn("_side", F.lit(1))
+    old = stored_current.select(*COUNT_COLUMNS, "written_at").withColumn("_side", F.lit(0))
+    new = new_counts.select(*COUNT_COLUMNS, F.current_timestamp().alias("written_at")).withColumn("_side", F.lit(1))
+    content = F.struct(*[F.col(c) for c in COUNT_COLUMNS[2:]])
     both = old.unionByName(new)
     merged = both.groupBy("token", "window_start").agg(
-        F.max_by(F.struct(*[F.col(c) for c in COUNT_COLUMNS[2:]]), F.col("_side")).alias("row"),
+        F.max_by(content, F.col("_side")).alias("row"),
+        F.min_by(content, F.col("_side")).alias("before"),
+        F.min_by("written_at", F.col("_side")).alias("written_before"),
+        F.max_by("written_at", F.col("_side")).alias("written"),
         F.min("_side").alias("lo"),
         F.max("_side").alias("hi"),
     )
@@ -88,6 +93,7 @@ def upsert_counts(stored_current: DataFrame, new_counts: DataFrame) -> DataFrame
         F.col("row.cnt").alias("cnt"),
         F.col("row.first_ts").alias("first_ts"),
         origin.alias("origin"),
+        F.when(F.col("row") == F.col("before"), F.col("written_before")).otherwise(F.col("written")).alias("written_at"),
     )
 
 

@@ -27,7 +27,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     msg = F.when(P.starts_json(value), P.message_variant(value))
-    staged = lines.withColumn("_msg", msg)
+    staged = P.accept_repeated_keys(lines).withColumn("_msg", msg)
     staged = staged.withColumn("_ts", P.created_at_instant(P.message_field(F.col("_msg"), "created_at")))
     staged = staged.withColumn("_reason", P.reject_reason(value, F.col("_msg"), F.col("_ts")))
     reason = F.col("_reason")
@@ -76,7 +76,7 @@ def drop_api_errors(lines: DataFrame) -> DataFrame:
 
     def kept(df: DataFrame) -> DataFrame:
         return (
-            df.where(P.starts_json(F.col("value")))
+            P.accept_repeated_keys(df).where(P.starts_json(F.col("value")))
             .select("line_id", "value", msg.alias("_msg"))
             .where(F.col("_msg").isNotNull() & ~P.has_key(F.col("_msg"), "errors"))
             .select("line_id", "value")
@@ -95,7 +95,7 @@ def post_times(lines: DataFrame) -> DataFrame:
 
     def times(df: DataFrame) -> DataFrame:
         staged = (
-            df.where(P.starts_json(F.col("value")))
+            P.accept_repeated_keys(df).where(P.starts_json(F.col("value")))
             .select("line_id", msg.alias("_msg"))
             .where(m.isNotNull() & P.has_key(m, "created_at"))
         )

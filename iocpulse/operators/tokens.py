@@ -62,15 +62,6 @@ def extract_indicators(posts: DataFrame) -> DataFrame:
     return mentions_of(posts).select("line_id", "pos", "token", "cnt", "ts")
 
 
-def distinct_mentions(mentions: DataFrame) -> DataFrame:
-    """One mention per (line_id, pos): removes the copies a replayed line gives.
-
-    Replays are removed here rather than on the raw lines because mentions
-    are far narrower than the lines that hold them.
-    """
-    return mentions.dropDuplicates(["line_id", "pos"])
-
-
 def indicator_kinds(mentions: DataFrame) -> DataFrame:
     """One row per distinct token: its four kind flags and its number of mentions."""
     per_token = mentions.groupBy("token").agg(F.count(F.lit(1)).alias("mentions"))

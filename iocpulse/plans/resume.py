@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iocpulse.operators.counts import upsert_counts
+from iocpulse.operators.counts import latest_stored_counts
 from iocpulse.operators.trends import (
     alert_messages, rising_trends, rolling_summaries, token_trends, trend_alerts,
 )
+from iocpulse.sinks.tables import read_version
+from iocpulse.sources.tables import stored_counts
+
+
+def stored_history(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Current stored counts: the newest version of `table`, or the counts in `folder` before there is one."""
+    stored = read_version(spark, table)
+    return latest_stored_counts(stored_counts(spark, folder) if stored is None else stored)
 
 
 def label_merged(merged: DataFrame, size: int = 5, slide: int = 1, tolerance: float = 0.01) -> DataFrame:
@@ -26,16 +34,6 @@ def label_merged(merged: DataFrame, size: int = 5, slide: int = 1, tolerance: fl
     )
 
 
-def resume_trends(stored_current: DataFrame, new_counts: DataFrame, size: int = 5, slide: int = 1,
-                  tolerance: float = 0.01) -> DataFrame:
-    """New counts upserted into the stored history, each labelled against the whole history.
-
-    Returns one row per new count with its state and ``replaced`` (the key was
-    stored before).  Stored rows only serve as history.
-    """
-    return label_merged(upsert_counts(stored_current, new_counts), size, slide, tolerance)
-
-
 def resume_alerts(trends: DataFrame, sent: DataFrame, cooldown_hours: float | None = 24,
                   lead_in: str = "Rising indicator: ") -> DataFrame:
     """New alerts that respect the cooldown of alerts already sent."""

@@ -16,6 +16,30 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions of a table, oldest first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getName().split("-")[1]) for f in found)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of a table written by ``replace_table``; None before the first."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(f"{path.rstrip('/')}/version-{versions[-1]}") if versions else None
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replaces a table that `df` itself may read from, and returns the new one.
+
+    The rows go to a version beside the current one, which readers follow only
+    once it is complete; a run that fails leaves the table as it was.
+    """
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version-{(_versions(spark, path) or [0])[-1] + 1}")
+    return read_version(spark, path)
+
+
 def write_text_lines(lines: DataFrame, path: str) -> None:
     """Writes a one-column DataFrame of strings as a text folder, one line per row."""
     lines.write.mode("overwrite").text(path)

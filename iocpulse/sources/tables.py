@@ -55,11 +55,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return distinct_by_line(spread_scan(spark.read.parquet(path).select(*LINE_COLUMNS)))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per line_id.  Copies of a line_id are identical, so any one is the line."""
-    return lines.dropDuplicates(["line_id"])
-
-
 # Largest number of replayed line_ids handled by a broadcast join instead of a full shuffle.
 REPLAY_BROADCAST_LIMIT = 1_000_000
 

@@ -27,10 +27,11 @@ from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
 from iocpulse.sinks.tables import append_outbox
 from iocpulse.streaming.processor import OUTPUT_SCHEMA, TrendAlertProcessor
-from iocpulse.streaming.source import distinct_line_stream, is_marker, landing_stream, stream_settings
+from iocpulse.streaming.source import (
+    MARKER_IDS, date_files, distinct_line_stream, is_marker, landing_stream, stream_settings)
 
 
-def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> list[dict]:
+def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> list[dict]:
     """Runs a writer over everything available now, then stops; raises on failure or timeout.
 
     Returns the progress reports of the run's micro-batches.
@@ -43,7 +44,7 @@ def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 3600) -> l
             q.stop()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    if not finished:
+    if finished is False:
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     return list(q.recentProgress)
 
@@ -79,16 +80,6 @@ def post_stream(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
 
-def mention_stream(posts: DataFrame, delay: str = "60 seconds") -> DataFrame:
-    """Watermarked mentions.  The watermark is set on posts before tokenizing, so every post
-    moves it, and tokens are exploded inline so no filter slips below it."""
-    wm = posts.withWatermark("ts", delay)
-    toks = wm.select("line_id", "ts", "landed_at", F.posexplode(I.lowered_tokens(F.col("text"))).alias("pos0", "token"))
-    return toks.where(I.is_mention(F.col("token"))).select(
-        "line_id", (F.col("pos0") + 1).cast("int").alias("pos"), "token", "ts", "landed_at"
-    )
-
-
 def count_stream(mentions: DataFrame, window: str = "1 hour") -> DataFrame:
     """Hourly counts, each emitted once when the watermark closes its window (append mode)."""
     agg = mentions.groupBy(F.window("ts", window).alias("w"), "token").agg(
@@ -226,19 +217,50 @@ def late_mentions(spark: SparkSession, progress: str, delay_seconds: int = 60, w
 COUNTS_SCHEMA = "token string, window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp"
 
 
-def stream_counts(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
-                  terms: DataFrame | None = None, langs=("en",), delay: str = "60 seconds",
-                  window: str = "1 hour") -> DataFrame:
-    """Landing stream to closed hourly counts, appended to the counts table at `out`.
+MENTIONS_SCHEMA = "line_id bigint, landed_at timestamp, ts timestamp, tokens array<string>"
 
-    With `follows` and `terms` the feed selection runs on posts before the
-    watermark, so only kept posts move it.  The file sink commits each
-    micro-batch once, so a window is written once also across restarts.
+
+def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
+                    terms: DataFrame | None = None, langs=("en",), files_per_batch: int | None = 24) -> None:
+    """Landing stream to posts with their indicators only, one file per landed hour.
+
+    Parsing needs no state and no watermark, so it takes many landed hours at
+    once and leaves narrow rows to the counting stream.  Posts without an
+    indicator stay, since they move the watermark.  Copies of a replayed line
+    share landed_at, so dropping them within their hour is enough.  With
+    `follows` and `terms` only selected posts are kept.
     """
-    posts = post_stream(classified_stream(spark, landing))
+    stream_settings(spark)
+    posts = post_stream(classify_lines(landing_stream(spark, landing, files_per_batch)))
     if follows is not None and terms is not None:
         posts = feed_posts(posts, follows, terms, langs)
-    counts = count_stream(mention_stream(posts, delay), window)
+    hour = F.unix_timestamp(F.window("landed_at", "1 hour").start) + F.when(F.col("line_id") == MARKER_IDS[1], 3600).otherwise(0)
+    rows = posts.select("line_id", "landed_at", "ts", F.filter(I.lowered_tokens(F.col("text")), I.is_mention).alias("tokens"),
+                        hour.alias("hour"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out.rstrip('/')}/batch_id={batch_id}"
+        (batch.dropDuplicates(["hour", "line_id"]).withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+         .repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(folder))
+        date_files(spark, folder)
+
+    run(rows.writeStream.foreachBatch(write), checkpoint)
+
+
+def stream_counts(spark: SparkSession, mentions: str, out: str, checkpoint: str, delay: str = "60 seconds",
+                  window: str = "1 hour") -> DataFrame:
+    """Table of ``stream_mentions`` to closed hourly counts, appended to the counts table at `out`.
+
+    One landed hour is one micro-batch.  The file sink commits each
+    micro-batch once, so a window is written once also across restarts.
+    """
+    stream_settings(spark)
+    posts = (spark.readStream.schema(MENTIONS_SCHEMA).option("maxFilesPerTrigger", "1").option("maxFileAge", "36500d")
+             .option("recursiveFileLookup", "true").parquet(mentions))
+    # An outer explode: the filter that Spark derives from a plain one would slip below the watermark,
+    # and posts without an indicator would no longer move it.
+    mentions_seen = posts.withWatermark("ts", delay).select("ts", F.explode_outer("tokens").alias("token"))
+    counts = count_stream(mentions_seen.where(F.col("token").isNotNull()), window)
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     progress = run(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     # Spark's own count of late rows (partial aggregates dropped by the watermark), per micro-batch.
@@ -284,12 +306,12 @@ def stream_index(spark: SparkSession, counts: str, out: str, checkpoint: str, in
     docs = index_documents(counts_table_stream(spark, counts))
 
     def to_index(batch: DataFrame, batch_id: int) -> None:
-        write_index(spark, batch, out, index)
+        write_index(spark, batch, out, index, batch=batch_id)
 
     run(docs.writeStream.foreachBatch(to_index), checkpoint)
 
 
-def stream_hour_summaries(spark: SparkSession, counts: str, out: str, checkpoint: str, lg_k: int = 12) -> None:
+def stream_hour_summaries(spark: SparkSession, counts: str, out: str, checkpoint: str, lg_k: int = 14) -> None:
     """Per closed hour: mentions and an HLL estimate of distinct tokens.
 
     A window is emitted whole in one micro-batch of the counts table, so each

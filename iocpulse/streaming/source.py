@@ -47,12 +47,25 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     With `files_per_batch` 1 every landed file is one micro-batch.  Columns:
     line_id, landed_at, account_id, value.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("maxFileAge", "36500d").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
 
 
+def date_files(spark: SparkSession, folder: str) -> None:
+    """Dates the files of an ``hour=<epoch seconds>`` partitioned folder by the end of their hour.
+
+    A file stream source takes files by modification time, so it then reads
+    the hours in order, whatever order they were written in.
+    """
+    files = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/hour=*/part-*")
+    store = files.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in store.globStatus(files) or []:
+        path = status.getPath()
+        store.setTimes(path, (int(path.getParent().getName().split("=")[1]) + 3600) * 1000, -1)
+
+
 def distinct_line_stream(lines: DataFrame) -> DataFrame:
     """Drops a line_id seen before, in this or any earlier micro-batch (keyed state on line_id)."""
     return lines.dropDuplicates(["line_id"])

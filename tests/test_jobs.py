@@ -126,7 +126,7 @@ def test_index_rewrite_and_bounded_retry(spark, scratch):
     assert sorted((r["doc_id"], r["count"]) for r in again.collect()) == [("d1", 5), ("d2", 1)]
     bulk = [r.value for r in spark.read.text(f"{scratch}/bulk").collect()]
     actions = [v for v in bulk if '"_id"' in v]
-    assert len(bulk) == 4 and len(actions) == 2
+    assert len(bulk) == 6 and len(actions) == 3  # one action and one source line per document written
 
     calls = []
 
