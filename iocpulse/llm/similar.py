@@ -68,44 +68,54 @@ def _multipliers() -> np.ndarray:
     return rng.integers(1 << 31, 1 << 32, VALUES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 
 
-def _signatures(n: int):
+def _minima(hashed: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """MinHash values of the shingle sets that start at `first`, one row a set."""
+    short = (hashed ^ (hashed >> np.uint64(32))).astype(np.uint32)
+    values = np.empty((len(first), VALUES), np.uint32)
+    for k, m in enumerate(_multipliers()):
+        x = short * m
+        x ^= x >> np.uint32(15)
+        values[:, k] = np.minimum.reduceat(x * np.uint32(0x2C1B3C6D), first)
+    return values
+
+
+def _band_keys(n: int):
+    """Texts to a digest of their shingle set (sum, xor) and its band keys."""
+
     def run(batches):
-        multipliers = _multipliers()
         for batch in batches:
             for part in textbytes.slices(batch):
                 doc, hashed = shingles(part, n)
                 filled, first = np.unique(doc, return_index=True)
                 if not len(filled):
                     continue
-                short = (hashed ^ (hashed >> np.uint64(32))).astype(np.uint32)
-                values = np.empty((len(filled), VALUES), np.uint32)
-                for k, m in enumerate(multipliers):
-                    x = short * m
-                    x ^= x >> np.uint32(15)
-                    values[:, k] = np.minimum.reduceat(x * np.uint32(0x2C1B3C6D), first)
+                values = _minima(hashed, first)
                 keys = textbytes.combine([values[:, j::ROWS].astype(np.uint64) for j in range(ROWS)])
                 keys += np.arange(BANDS, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     part.column("id").take(pa.array(filled)),
                     pa.array(np.add.reduceat(textbytes.mix(hashed), first).view(np.int64)),
                     pa.array(np.bitwise_xor.reduceat(hashed, first).view(np.int64)),
-                    pa.array([v.tobytes() for v in values], pa.binary()),
                     pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                ], ["id", "sum", "xor", "signature", "keys"])
+                ], ["id", "sum", "xor", "keys"])
 
     return run
 
 
 def _sets(n: int):
+    """Texts to their MinHash signature and shingle set."""
+
     def run(batches):
         for batch in batches:
             for part in textbytes.slices(batch):
                 doc, hashed = shingles(part, n)
                 filled, first = np.unique(doc, return_index=True)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(filled)),
-                     pa.array([x.tobytes() for x in np.split(hashed, first[1:])][: len(filled)], pa.binary())],
-                    ["id", "shingles"])
+                if len(filled):
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(pa.array(filled)),
+                         pa.array([x.tobytes() for x in _minima(hashed, first)], pa.binary()),
+                         pa.array([x.tobytes() for x in np.split(hashed, first[1:])], pa.binary())],
+                        ["id", "signature", "shingles"])
 
     return run
 
@@ -144,24 +154,17 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(-1, VALUES)
 
 
-def _prune(steps):
-    def run(frames):
-        for f in frames:
-            if len(f):
-                yield f.iloc[promising(_matrix(f.sig_a), _matrix(f.sig_b), steps)][["a", "b"]]
-
-    return run
+def _compare(steps, threshold):
+    """Marks the pairs that are alike: those that the stepwise comparison leaves and the exact one confirms."""
 
-
-def _verify(threshold):
     def run(frames):
         for f in frames:
-            like = []
-            for x, y in zip(f.set_a, f.set_b):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            alike = np.zeros(len(f), bool)
+            for i in promising(_matrix(f.sig_a), _matrix(f.sig_b), steps):
+                x, y = np.frombuffer(f.set_a.iat[i], np.uint64), np.frombuffer(f.set_b.iat[i], np.uint64)
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                like.append(both >= threshold * (len(x) + len(y) - both) - 1e-9)
-            yield f.loc[np.array(like, bool), ["a", "b"]]
+                alike[i] = both >= threshold * (len(x) + len(y) - both) - 1e-9
+            yield f[["a", "b"]].assign(alike=alike)
 
     return run
 
@@ -204,25 +207,20 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     source = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     signed = kept(source.where(F.col("id").isNotNull()).mapInArrow(
-        _signatures(shingle), f"id {kind}, sum long, xor long, signature binary, keys array<long>"), "signed")
+        _band_keys(shingle), f"id {kind}, sum long, xor long, keys array<long>"), "signed")
     groups = kept(signed.groupBy("sum", "xor").agg(F.min("id").alias("text_id"), F.count("*").alias("n")), "groups")
     texts = signed.join(groups.withColumnRenamed("text_id", "id"), ["sum", "xor", "id"]).dropDuplicates(["id", "sum", "xor"])
 
     banded = texts.select("id", F.explode("keys").alias("key"))
     buckets = banded.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
     members = kept(banded.join(buckets.select("key", "first"), "key"), "members")
-    signatures = kept(signed.select("id", "signature").join(members.select("id").distinct(), "id", "left_semi")
-                      .dropDuplicates(["id"]), "signatures")
     sets = kept(source.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _sets(shingle), f"id {kind}, shingles binary"), "sets")
+        _sets(shingle), f"id {kind}, signature binary, shingles binary"), "sets")
 
-    def linked(pairs: DataFrame, name: str, compare: bool = True) -> DataFrame:
-        """The pairs (a, b) that pass the stepwise comparison and the exact check."""
-        if compare:
-            pairs = (pairs.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
-                     .mapInPandas(_prune(steps), f"a {kind}, b {kind}"))
-        return kept(pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-                    .mapInPandas(_verify(threshold), f"a {kind}, b {kind}"), name)
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) with `alike`."""
+        return kept(pairs.join(sets.toDF("a", "sig_a", "set_a"), "a").join(sets.toDF("b", "sig_b", "set_b"), "b")
+                    .mapInPandas(_compare(steps, threshold), f"a {kind}, b {kind}, alike boolean"), name)
 
     def with_class(df: DataFrame, classes: DataFrame, column: str, name: str) -> DataFrame:
         """Adds the class of a column's id; an id without links is its own class."""
@@ -230,13 +228,15 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
         return (df.join(c, F.col(column) == F.col("_node"), "left")
                 .withColumn(name, F.coalesce("_class", column)).drop("_node", "_class"))
 
-    candidates = kept(members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
-                      "candidates")
-    nearest = candidates.groupBy("a").agg(F.min("b").alias("b"))
-    links = linked(nearest, "links-1")
-    classes = connected_components(links, "a", "b")
-    other = with_class(with_class(candidates.join(nearest, ["a", "b"], "left_anti"), classes, "a", "ca"), classes, "b", "cb")
-    links = links.union(linked(other.where("ca != cb").select("a", "b"), "links-2"))
+    # Every text against the smallest first member of its buckets; then against the other first members,
+    # unless both are known to be like the same text.
+    candidates = members.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    nearest = compared(candidates.groupBy("a").agg(F.min("b").alias("b")), "links-1")
+    heads = nearest.where("alike").select("a", "b")
+    other = (candidates.distinct().join(nearest.toDF("a", "tried", "alike"), "a").where("b != tried")
+             .withColumn("ca", F.when(F.col("alike"), F.col("tried")).otherwise(F.col("a"))))
+    other = with_class(other, heads, "b", "cb").where("ca != cb")
+    links = heads.union(compared(other.select("a", "b"), "links-2").where("alike").select("a", "b"))
     classes = connected_components(links, "a", "b")
 
     # Buckets that still hold several classes: all members against all, in blocks.
@@ -248,11 +248,11 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("id", "class", "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
                       F.when(F.col("part") == F.col("other"), 2).when(F.col("part") < F.col("other"), 0).otherwise(1).alias("side"))
-              .join(signatures, "id"))
+              .join(sets.select("id", "signature"), "id"))
     more = (blocks.groupBy("key", "i", "j").applyInPandas(_block_pairs(steps), f"a {kind}, b {kind}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    found = linked(more, "links-3", compare=False)
+            .join(candidates.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
+    found = compared(more, "links-3").where("alike").select("a", "b")
     if found.head(1):
         links = links.union(found)
         classes = connected_components(links, "a", "b")
