@@ -322,9 +322,10 @@ def select_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily validation report: rejected lines per reason and their share."""
-    lines = S.distinct_by_line(_landed(spark, folder).select("line_id", "landed_at"))
-    rejects = PO.rejected_lines(_landed(spark, folder))
-    return R.reject_reason_counts(lines, rejects)
+    def reasons(df: DataFrame) -> DataFrame:
+        return PO.classify_lines(df).select("line_id", "landed_at", "reason")
+
+    return R.reject_reason_counts(S.distinct_by_line(_landed(spark, folder), reasons))
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:

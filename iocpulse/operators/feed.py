@@ -10,8 +10,8 @@ the post's words; words split on anything but letters, digits and '_',
 case ignored.
 
 Terms are matched in the post's own row when their lists are few enough to
-travel to every task: one broadcast row maps each word to the lists that
-start with it, so a post looks up only its own words and nothing shuffles.
+travel to every task: one broadcast row holds the lists by the hash of their
+first word, so a post looks up only its own words and nothing shuffles.
 A larger term table is matched by an equi-join on words instead.
 """
 
@@ -85,23 +85,32 @@ def followed_flag(posts: DataFrame, followed: DataFrame, limit: int = BROADCAST_
 TERM_LOOKUP_LIMIT = 100_000
 
 
-def term_lookup(term_words: DataFrame) -> DataFrame:
-    """One row ``_terms``: a map from a word to the distinct word lists that start with it."""
-    keyed = term_words.select(F.array_distinct("words").alias("words")).select(
-        F.col("words")[0].alias("_w"), "words")
-    per_word = keyed.groupBy("_w").agg(F.collect_list("words").alias("_lists"))
-    return per_word.agg(F.map_from_entries(F.collect_list(F.struct("_w", "_lists"))).alias("_terms"))
+def _slot(word: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
 
 
-def has_term(post_words: Column, lookup: Column) -> Column:
-    """True when every word of some list in `lookup` (see ``term_lookup``) is among `post_words`."""
+def term_lookup(term_words: DataFrame, slots: int) -> DataFrame:
+    """One row ``_terms``: an array of `slots` entries, each with the word lists whose first word hashes there."""
+    keyed = term_words.select(F.array_distinct("words").alias("words")).select(
+        _slot(F.col("words")[0], slots).alias("_slot"), "words")
+    filled = keyed.groupBy("_slot").agg(F.collect_list("words").alias("_lists"))
+    every = term_words.sparkSession.range(slots).select(F.col("id").cast("int").alias("_slot")).join(filled, "_slot", "left")
     none = F.array().cast("array<array<string>>")
+    ordered = F.array_sort(F.collect_list(F.struct("_slot", F.coalesce("_lists", none).alias("_lists"))))
+    return every.agg(ordered.alias("_all")).select(F.col("_all._lists").alias("_terms"))
+
+
+def has_term(post_words: Column, lookup: Column, slots: int) -> Column:
+    """True when every word of some list in `lookup` (see ``term_lookup``) is among `post_words`.
+
+    A word meets only the lists in its own slot, so the cost of a post does not grow with the number of lists.
+    """
     return F.exists(post_words, lambda w: F.exists(
-        F.coalesce(F.try_element_at(lookup, w), none),
+        F.get(lookup, _slot(w, slots)),
         lambda t: F.forall(t, lambda x: F.array_contains(post_words, x))))
 
 
-def lookup_term_flag(posts: DataFrame, term_words: DataFrame) -> DataFrame:
+def lookup_term_flag(posts: DataFrame, term_words: DataFrame, slots: int) -> DataFrame:
     """Adds ``term_match`` row by row from one broadcast lookup row; no aggregation of posts.
 
     The lookup row is attached by an equi-join on a constant key, so this
@@ -110,10 +119,10 @@ def lookup_term_flag(posts: DataFrame, term_words: DataFrame) -> DataFrame:
     aggregate), so each post meets one row.  The caller bounds the number of
     term lists that row holds.
     """
-    lookup = term_lookup(term_words).withColumn("_k", F.lit(1))
+    lookup = term_lookup(term_words, slots).withColumn("_k", F.lit(1))
     p = posts.withColumn("_k", F.lit(1)).join(F.broadcast(lookup), "_k", "left").drop("_k")
     p = p.withColumn("_pw", words(F.col("text")))
-    match = F.coalesce(has_term(F.col("_pw"), F.col("_terms")), F.lit(False))
+    match = F.coalesce(has_term(F.col("_pw"), F.col("_terms"), slots), F.lit(False))
     return p.withColumn("term_match", match).drop("_pw", "_terms")
 
 
@@ -126,8 +135,9 @@ def term_flag(posts: DataFrame, term_words: DataFrame, limit: int = TERM_LOOKUP_
     words are found, and posts are flagged with a left join on line_id, so a
     post matching many terms still appears once.
     """
-    if term_words.limit(limit + 1).count() <= limit:
-        return lookup_term_flag(posts, term_words)
+    n = term_words.limit(limit + 1).count()
+    if n <= limit:
+        return lookup_term_flag(posts, term_words, max(n, 1))
     terms = term_words.select(F.to_json("words").alias("_tid"), "words")
     term_sizes = terms.select("_tid", F.size("words").alias("_n"))
     term_word = terms.select("_tid", F.explode(F.array_distinct("words")).alias("_w"))
@@ -173,13 +183,18 @@ def select_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("
 def stream_term_flag(posts: DataFrame, terms: DataFrame, limit: int = TERM_LOOKUP_LIMIT) -> DataFrame:
     """Adds ``term_match`` without aggregating the posts, so it works on a stream.
 
-    The distinct term word lists (checked to be at most `limit`) travel to
-    every task as one broadcast lookup row; see ``lookup_term_flag``.
+    The distinct term word lists travel to every task as broadcast lookup
+    rows of about `limit` lists each; see ``lookup_term_flag``.
     """
     lists = term_list(terms).select("words")
-    if lists.limit(limit + 1).count() > limit:
-        raise ValueError(f"more than {limit} tracked term lists; use the batch selection per micro-batch")
-    return lookup_term_flag(posts, lists)
+    n = lists.count()
+    blocks = n // limit + 1
+    out = posts.withColumn("_matched", F.lit(False))
+    for block in range(blocks):
+        part = lists.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
+        out = lookup_term_flag(out, part, n // blocks + 1)
+        out = out.withColumn("_matched", F.col("_matched") | F.col("term_match")).drop("term_match")
+    return out.withColumnRenamed("_matched", "term_match")
 
 
 def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",),

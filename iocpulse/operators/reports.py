@@ -17,19 +17,14 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def reject_reason_counts(lines: DataFrame, rejects: DataFrame) -> DataFrame:
+def reject_reason_counts(classified: DataFrame) -> DataFrame:
     """Per landed day and reason: rejected lines and their share of the day's distinct lines.
 
-    `lines` are distinct landed lines (line_id, landed_at); `rejects` has line_id, reason.
+    `classified` are distinct landed lines with landed_at and reason, null for posts.
     """
-    day_lines = lines.select("line_id", utc_day(F.col("landed_at")).alias("day"))
-    totals = day_lines.groupBy("day").agg(F.count(F.lit(1)).alias("_all"))
-    per = day_lines.join(rejects.select("line_id", "reason"), "line_id").groupBy("day", "reason").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    return per.join(totals, "day").select(
-        "day", "reason", "lines", (F.col("lines") / F.col("_all")).cast("double").alias("share")
-    )
+    per = classified.groupBy(utc_day(F.col("landed_at")).alias("day"), "reason").agg(F.count(F.lit(1)).alias("lines"))
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("day"))
+    return per.select("day", "reason", "lines", share.cast("double").alias("share")).where(F.col("reason").isNotNull())
 
 
 def indicator_catalog(mentions: DataFrame) -> DataFrame:

@@ -250,3 +250,18 @@ def test_spread_scan_only_spreads_scans_with_fewer_splits_than_slots(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     wide = spark.range(0, 1000, 1, slots * 2)
     assert spread_scan(wide) is wide
+
+
+def test_terms_match_alike_in_rows_in_blocks_and_by_join(spark):
+    from iocpulse.operators import feed
+
+    terms = [f"word{i} tail{i % 7}" for i in range(40)] + ["solo", "solo solo", " ", None]
+    texts = [f"Tail{i % 5}, word{i} and more" for i in range(50)] + ["so SOLO", "", None]
+    t = spark.createDataFrame(list(enumerate(terms)), "term_id long, term string")
+    p = spark.createDataFrame(list(enumerate(texts)), "line_id long, text string")
+    want = {i for i in range(40) if i % 5 == i % 7} | {50}
+    lists = feed.term_list(t)
+    for flagged in (feed.term_flag(p, lists), feed.term_flag(p, lists, limit=5),
+                    feed.stream_term_flag(p, t), feed.stream_term_flag(p, t, limit=15)):
+        rows = flagged.select("line_id", "term_match").collect()
+        assert len(rows) == len(texts) and {r.line_id for r in rows if r.term_match} == want
