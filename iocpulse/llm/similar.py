@@ -12,6 +12,10 @@
 5. Buckets that still hold texts of different classes after that are compared
    member by member, so a text that is unlike the smallest member but like
    another one is linked as well.
+6. Links are counted within the classes that result, where all similar texts
+   are together: blocks of sets are compared all with all, by exact matrix
+   products.  A large class whose texts mostly share no band is counted bucket
+   by bucket instead, each pair in the first band that it shares.
 
 Texts of fewer than five words have one shingle of all their words.  Null
 texts and texts without words are like no other.  Documents that share an id
@@ -40,6 +44,9 @@ VALUES = BANDS * ROWS
 # Values compared in one step, and the posterior below which a pair is dropped.
 STEP, TOLERANCE = 25, 1e-4
 BLOCK = 512
+# Texts, and bytes of their sets, in one side of a block whose links are counted.
+COUNTED, COUNTED_BYTES = 1024, 16 << 20
+COLUMNS = 4096
 
 
 def shingles(part: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +86,12 @@ def _minima(hashed: np.ndarray, first: np.ndarray) -> np.ndarray:
     return values
 
 
+def _bands(values: np.ndarray) -> np.ndarray:
+    """Band keys of MinHash signatures, one column a band."""
+    keys = textbytes.combine([values[:, j::ROWS].astype(np.uint64) for j in range(ROWS)])
+    return (keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _band_keys(n: int):
     """Texts to a digest of their shingle set (sum, xor) and its band keys."""
 
@@ -89,14 +102,11 @@ def _band_keys(n: int):
                 filled, first = np.unique(doc, return_index=True)
                 if not len(filled):
                     continue
-                values = _minima(hashed, first)
-                keys = textbytes.combine([values[:, j::ROWS].astype(np.uint64) for j in range(ROWS)])
-                keys += np.arange(BANDS, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     part.column("id").take(pa.array(filled)),
                     pa.array(np.add.reduceat(textbytes.mix(hashed), first).view(np.int64)),
                     pa.array(np.bitwise_xor.reduceat(hashed, first).view(np.int64)),
-                    pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
+                    pa.array(list(_bands(_minima(hashed, first))), pa.list_(pa.int64())),
                 ], ["id", "sum", "xor", "keys"])
 
     return run
@@ -187,14 +197,72 @@ def _block_pairs(steps):
     return run
 
 
+def common_shingles(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each set of `rows` shares with each set of `columns` (both masks over `sets`)."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, first, code, n = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    # Numbered by the first set that has them, shingles of like sets lie together, and few sets take part in a product.
+    shared = np.flatnonzero(n > 1)
+    number = np.full(len(n), -1)
+    number[shared[np.argsort(first[shared])]] = np.arange(len(shared))
+    at = number[code]
+    order = np.argsort(at, kind="stable")[(at < 0).sum():]
+    owner, at = owner[order], at[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for a in range(0, len(shared), COLUMNS):
+        part = slice(*np.searchsorted(at, [a, a + COLUMNS]))
+        who, which = np.unique(owner[part], return_inverse=True)
+        has = np.zeros((len(who), min(COLUMNS, len(shared) - a)), np.float32)
+        has[which, at[part] - a] = 1
+        r, c = rows[who], columns[who]
+        common[np.ix_(who[r], who[c])] += has[r] @ has[c].T
+    return common[np.ix_(rows, columns)]
+
+
+def _count_links(threshold: float):
+    """Links of each text within one block."""
+
+    def run(f: pd.DataFrame) -> pd.DataFrame:
+        f = f.drop_duplicates(["id", "shingles"])
+        ids, side = f.id.to_numpy(), f.side.to_numpy()
+        rows, columns = side != 1, side != 0
+        sets = [np.frombuffer(x, np.uint64) for x in f.shingles]
+        size = np.array([len(x) for x in sets])
+        both = common_shingles(sets, rows, columns).astype(np.float64)
+        alike = both >= threshold * (size[rows, None] + size[columns] - both) - 1e-9
+        alike &= ids[rows, None] != ids[columns]
+        if f.banded.iat[0]:
+            keys = _bands(_matrix(f.signature))
+            for band in range(np.flatnonzero((keys == f.key.iat[0]).all(0))[0]):
+                alike &= keys[rows, band, None] != keys[columns, band]
+        links = np.zeros(len(f), np.int64)
+        links[rows] = alike.sum(1)
+        if side[0] != 2:
+            links[columns] = alike.sum(0)
+        return pd.DataFrame({"id": ids, "n_links": links})
+
+    return run
+
+
+def _in_blocks(df: DataFrame) -> DataFrame:
+    """Deals the members of a group into `parts` and repeats each for every block (i, j) of two parts that it belongs to.
+
+    `side` is 0 or 1 for the members of part i or j, and 2 in a block of one part with itself.
+    """
+    return (df.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other"))
+            .withColumn("side", F.when(F.col("part") == F.col("other"), 2).when(F.col("part") < F.col("other"), 0).otherwise(1))
+            .drop("part", "other", "parts"))
+
+
 def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                       threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: id, class_id, n_copies and n_links.
 
     `class_id` is the smallest id that links lead to.  `n_copies` counts other
-    documents with the same shingles, `n_links` the verified links of the
-    document's text to other texts; in a group of near copies those are links
-    to the group's smallest members, not to every other copy.
+    documents with the same shingles, `n_links` the other distinct texts that
+    the document's text is like.
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "similar")
@@ -243,21 +311,33 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     placed = kept(with_class(members, classes, "id", "class"), "placed")
     mixed = placed.groupBy("key").agg(F.min("class").alias("c1"), F.max("class").alias("c2"), F.count("*").alias("n")).where("c1 != c2 and n > 2")
     rest = placed.join(mixed.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")), "key")
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    blocks = (rest.withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("id", "class", "key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                      F.when(F.col("part") == F.col("other"), 2).when(F.col("part") < F.col("other"), 0).otherwise(1).alias("side"))
-              .join(sets.select("id", "signature"), "id"))
+    blocks = _in_blocks(rest.select("id", "class", "key", "parts")).join(sets.select("id", "signature"), "id")
     more = (blocks.groupBy("key", "i", "j").applyInPandas(_block_pairs(steps), f"a {kind}, b {kind}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
             .join(candidates.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
     found = compared(more, "links-3").where("alike").select("a", "b")
     if found.head(1):
-        links = links.union(found)
-        classes = connected_components(links, "a", "b")
-
-    degree = (links.select("a").union(links.select("b"))).groupBy(F.col("a").alias("_id")).agg(F.count("*").alias("n_links"))
+        classes = connected_components(links.union(found), "a", "b")
+
+    # Two texts in a class are linked with each other; in larger classes links are counted.
+    placed = kept(classes.toDF("id", "class").join(sets.select("id", F.length("shingles").alias("bytes")), "id"), "classed")
+    banded = members.select("id", "key").join(placed, "id")
+    met = banded.groupBy("class", "key").agg(F.count("*").alias("n")).groupBy("class").agg(F.sum(F.col("n") * F.col("n")).alias("met"))
+    sizes = kept(placed.groupBy("class").agg(F.count_distinct("id").alias("n")).join(met, "class").select(
+        "class", "n", ((F.col("n") > COUNTED) & (F.col("met") < F.col("n") * F.col("n"))).alias("banded")), "sizes")
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        parts = F.greatest(F.ceil(F.count("*") / COUNTED), F.ceil(F.sum("bytes") / COUNTED_BYTES)).cast("int")
+        parts = kept(df.groupBy("class", "key").agg(parts.alias("parts")), f"{name}-parts")
+        blocks = _in_blocks(df.join(parts, ["class", "key"]).drop("bytes").join(sets, "id"))
+        return blocks.groupBy("class", "key", "i", "j").applyInPandas(_count_links(threshold), f"id {kind}, n_links long")
+
+    larger = sizes.where("n > 2").select("class", "banded")
+    counts = kept(
+        placed.join(sizes.where("n = 2"), "class").select("id", F.lit(1).cast("long").alias("n_links")).distinct()
+        .union(counted(placed.withColumn("key", F.lit(0).cast("long")).join(larger.where("not banded"), "class"), "whole"))
+        .union(counted(banded.join(larger.where("banded"), "class"), "banded")), "counts")
+    degree = counts.groupBy(F.col("id").alias("_id")).agg(F.sum("n_links").alias("n_links"))
     named = with_class(groups, classes, "text_id", "class_id")
     named = named.join(degree, named.text_id == degree._id, "left").select("sum", "xor", "class_id", "n", "n_links")
     classed = signed.select("id", "sum", "xor").join(named, ["sum", "xor"]).groupBy("id").agg(

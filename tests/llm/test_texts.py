@@ -67,7 +67,9 @@ def test_benchmark_passages(spark, docs, block_bytes):
     assert decontaminate.find_test_passages(table, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
-def test_similar_documents(docs):
+@pytest.mark.parametrize("counted", [similar.COUNTED, 4])
+def test_similar_documents(docs, monkeypatch, counted):
+    monkeypatch.setattr(similar, "COUNTED", counted)
     rng = random.Random(2)
     base = prose(rng, 120).split()
     texts = [" ".join(base)]
@@ -93,9 +95,27 @@ def test_similar_documents(docs):
     assert {r.doc_id: r.class_id for r in got} == label
     same = Counter(frozenset(s) for s in sets.values() if s)
     assert all(r.n_copies == max(same[frozenset(sets[r.doc_id])] - 1, 0) for r in got)
+    distinct = {frozenset(s) for s in sets.values() if s}
+    links = {s: sum(s != t and len(s & t) >= 0.8 * len(s | t) for t in distinct) for s in distinct}
+    assert {r.doc_id: r.n_links for r in got} == {d: links.get(frozenset(s), 0) for d, s in sets.items()}
     assert similar.similar_documents(table.limit(0)).count() == 0
 
 
+def test_links_counted_by_bucket_equal_those_of_whole_classes():
+    rng = random.Random(8)
+    chain = prose(rng, 400).split()
+    texts = [" ".join(chain[a: a + 100]) for a in range(0, 300, 5)]
+    part = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    whole = next(similar._sets(5)([part])).to_pandas().assign(side=2, key=0, banded=False)
+    keys = similar._bands(similar._matrix(whole.signature))
+    count = similar._count_links(0.8)
+    found = Counter()
+    for key in np.unique(keys):
+        for r in count(whole[(keys == key).any(1)].assign(key=key, banded=True)).itertuples():
+            found[r.id] += r.n_links
+    assert [found[i] for i in range(len(texts))] == count(whole).n_links.tolist() and found[30] == 4
+
+
 def test_stepwise_comparison_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(0)
     left = rng.integers(0, 1 << 32, (4000, similar.VALUES), dtype=np.uint32)
