@@ -1,7 +1,9 @@
 """Toxicity by a string-kernel support vector machine over sentences.
 
 Two words are alike as far as they share subsequences of three letters, gaps
-discounted, so `i.d.i.o.t` or `idjiot` stays close to the plain insult.  The
+discounted, so `idjiot` stays close to the plain insult.  Only letters count
+in a gap, and a run of single letters is one word, so `i--d--i--o--t` and
+`i d i o t` equal it.  The
 kernel of two sentences sums a power of that likeness over their words.
 A few landmark words stand for the kernel's feature space (Nyström): a
 sentence is described by its likeness to them, and a linear support vector
@@ -49,15 +51,38 @@ def _subsequences(low: np.ndarray, start: np.ndarray, end: np.ndarray):
     total = int(length.sum())
     word = np.repeat(np.arange(len(start)), length)
     offset = np.arange(total) - np.repeat(np.cumsum(length) - length, length)
-    code = np.zeros(total + 4, np.uint32)
-    code[:total] = np.where(offset == 0, 1, _LETTER[low[np.maximum(np.repeat(start, length) + offset - 1, 0)]])
-    left = np.repeat(length, length) - offset
+    code = np.where(offset == 0, 1, _LETTER[low[np.maximum(np.repeat(start, length) + offset - 1, 0)]])
+    letters = np.flatnonzero(code)
+    code, word = code[letters].astype(np.uint32), word[letters]
+    left = np.cumsum(np.bincount(word, minlength=len(start)))[word] - np.arange(len(word))
     for b, c, weight in _GAPS:
-        at = np.flatnonzero((left > c) & (code[:total] > 0) & (code[b: total + b] > 0) & (code[c: total + c] > 0))
+        at = np.flatnonzero(left > c)
         key = (code[at] << np.uint32(16)) | (code[at + b] << np.uint32(8)) | code[at + c]
         yield word[at], (key * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS), weight
 
 
+def visible_words(data: np.ndarray, bounds: np.ndarray) -> textbytes.Words:
+    """Words between white space; neighbours of at most one letter each are one word if they have three letters or more."""
+    found = textbytes.words(data, bounds, textbytes.VISIBLE)
+    if not len(found.start):
+        return found
+    # Of a character beyond ASCII only the first byte counts.
+    count = np.concatenate([[0], np.cumsum((_LETTER[data] > 0) & ((data & 0xC0) != 0x80), dtype=np.int64)])
+    letters = count[found.end] - count[found.start]
+    single = letters <= 1
+    new = np.ones(len(single), bool)
+    new[1:] = ~(single[1:] & single[:-1] & (found.doc[1:] == found.doc[:-1]))
+    run = np.cumsum(new) - 1
+    joined = single & (np.bincount(run, letters) >= 3)[run]
+    if not joined.any():
+        return found
+    first = np.flatnonzero(new | ~joined)
+    last = np.append(first[1:], len(single)) - 1
+    place = np.arange(len(single)) - np.repeat(first, last - first + 1)
+    spelled = np.add.reduceat(textbytes.mix(found.hash + textbytes.mix(place.astype(np.uint64) + np.uint64(1))), first)
+    return textbytes.Words(found.start[first], found.end[last], found.doc[first], np.where(first == last, found.hash[first], spelled))
+
+
 class WordKernel:
     """Likeness of words to landmark words."""
 
@@ -141,7 +166,7 @@ class ToxicityModel:
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Highest sentence value of each text; 0 for a text without words."""
         data, bounds = textbytes.text_bytes(texts)
-        found = textbytes.words(data, bounds, textbytes.VISIBLE)
+        found = visible_words(data, bounds)
         best = np.zeros(len(texts))
         if len(found.start):
             value = self.values(textbytes.VISIBLE[data], found)
@@ -186,7 +211,7 @@ def _telling_sentences(texts: pa.Array, kernel: WordKernel, most: int) -> tuple[
     rows, owners, before = [], [], 0
     for part in textbytes.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
         data, bounds = textbytes.text_bytes(part.column("text"))
-        found = textbytes.words(data, bounds, textbytes.VISIBLE)
+        found = visible_words(data, bounds)
         if len(found.start):
             start, end, which = _distinct(found)
             like = kernel.likeness(textbytes.VISIBLE[data], start, end)
@@ -207,7 +232,7 @@ def fit_toxicity(sample: pd.DataFrame, landmarks: int = LANDMARKS, rounds: int =
     label = sample.label.to_numpy(float)
     texts = pa.array(sample.text, pa.string())
     data, bounds = textbytes.text_bytes(texts)
-    found = textbytes.words(data, bounds, textbytes.VISIBLE)
+    found = visible_words(data, bounds)
     if not len(found.start) or label.min() == label.max():
         share = float(np.clip(label.mean() if len(label) else 0.0, 0.01, 0.99))
         return ToxicityModel(WordKernel([b"-"]), np.zeros(1), 0.0, float(np.log(share / (1 - share))))

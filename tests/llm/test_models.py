@@ -5,6 +5,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,17 @@ def test_gapped_insults_stay_close_to_the_plain_word():
     assert like[b"numpty"] > 0.99 and like[b"nu-mpty"] > 5 * like[b"number"] and like[b"n.u.m.p.t.y"] > like[b"table"]
 
 
+def test_spaced_out_insults_are_toxic():
+    # Made-up texts; a mild insult stands in for what a model would learn.
+    rng = random.Random(9)
+    clean = [" ".join("".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 7))) for _ in range(20)) for _ in range(400)]
+    toxic = [t + " you numpty. " + t[::-1] for t in clean[:200]]
+    model = toxicity.fit_toxicity(pd.DataFrame({"text": toxic + clean[200:], "label": [1] * 200 + [0] * 200}))
+    forms = ["numpty", "n u m p t y", "N U M P T Y", "n.u.m.p.t.y", "n--u--m--p--t--y", "n - u - m - p - t - y", "n\nu\nm\np\nt\ny", "n... u... m... p... t... y"]
+    assert (model.scores(pa.array([f"{clean[0]} such {f} {clean[1]}" for f in forms])) >= 0.7).all()
+    assert (model.scores(pa.array([clean[0], "plan a b c and 1 2 3", "x - y - z", ""])) < 0.7).all()
+
+
 def test_languages(labelled, docs):
     documents, _ = labelled
     held = in_fold(F.col("doc_id"), 5, 0)
