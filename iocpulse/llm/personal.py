@@ -5,9 +5,9 @@ their form.  These seeds teach contexts: the two words before an identifier,
 or the word before and the word after it.  Contexts and the identifier-like
 tokens (those with a digit) that fill them form a graph.  Spark scores it in
 turns: a context is as trustworthy as the share of its fillers known to be
-personal, shrunk towards 0 while there are few, and a filler is as
-suspicious as its best context.  Whatever fills a trusted context in the end
-is reported too, under the kind that the context mostly holds.
+personal, shrunk towards 0 while there are few.  What fills a trusted context counts as known
+in the next turn and can make further contexts trusted, until no new one is.
+It is reported too, under the kind that the context mostly holds.
 
 Only documents with a digit or an @ are looked at closely, and only their
 tokens with a digit enter the graph.  Null texts have no spans.
@@ -25,7 +25,7 @@ from iocpulse.llm import textbytes
 from iocpulse.session import scratch_folder
 
 KINDS = ("email", "ip", "card", "phone")
-TRUST, SUPPORT, TURNS = 0.8, 5, 3
+TRUST, SUPPORT = 0.8, 5
 _CLUE = re.compile("[0-9@]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -121,20 +121,28 @@ def _scan(batches):
                  *rest], ["id", "spans", "slots", *["document"] * len(rest)])
 
 
-def trusted_contexts(filled: DataFrame, trust: float = TRUST, support: int = SUPPORT, turns: int = TURNS) -> DataFrame:
-    """(context, kind) of the contexts that mostly hold personal data. `filled` has context, value and kind."""
+def trusted_contexts(filled: DataFrame, folder: str, trust: float = TRUST, support: int = SUPPORT) -> DataFrame:
+    """(context, kind) of the contexts that mostly hold personal data. `filled` has context, value and kind.
+
+    Each turn writes the contexts that it finds to `folder`; the last one finds no more.
+    """
+    spark = filled.sparkSession
     pairs = filled.groupBy("context", "value").agg(F.max("kind").alias("kind"))
-    known = F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)
-    scored = pairs.withColumn("score", known)
-    for _ in range(turns):
-        contexts = (scored.groupBy("context").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum("score").alias("weight"),
-            F.mode("kind").alias("mostly"), F.count("kind").alias("seeds")))
-        good = contexts.where((F.col("trust") >= trust) & (F.col("weight") >= support) & (F.col("seeds") >= support))
-        best = (pairs.join(good, "context").groupBy("value").agg(F.max("trust").alias("best")))
-        scored = (pairs.join(best, "value", "left")
-                  .withColumn("score", F.greatest(known, F.coalesce("best", F.lit(0.0)))).drop("best"))
-    return good.select("context", F.col("mostly").alias("kind"))
+    known, found, paths = pairs, None, []
+    while True:
+        good = (known.groupBy("context").agg(F.mode("kind").alias("mostly"), F.count("kind").alias("seeds"), F.count("*").alias("n"))
+                .where((F.col("seeds") >= trust * (F.col("n") + 1)) & (F.col("seeds") >= support))
+                .select("context", F.col("mostly").alias("kind")))
+        if found is not None:
+            good = good.join(found, "context", "left_anti")
+        paths.append(f"{folder}/trusted-{len(paths)}")
+        good.write.parquet(paths[-1])
+        found = spark.read.parquet(*paths)
+        if not spark.read.parquet(paths[-1]).head(1):
+            return found
+        # What fills a trusted context is known, by the context's kind, in its other contexts too.
+        learned = pairs.join(found.toDF("context", "learned"), "context").groupBy("value").agg(F.min("learned").alias("learned"))
+        known = pairs.join(learned, "value", "left").select("context", "value", F.coalesce("kind", "learned").alias("kind"))
 
 
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: bool = False) -> DataFrame:
@@ -154,8 +162,7 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     found = spark.read.parquet(f"{folder}/found")
     filled = (found.where(F.size("slots") > 0).select("row", F.explode("slots").alias("slot"))
               .select("row", "slot.*").withColumn("context", F.explode("contexts")))
-    trusted_contexts(filled).write.parquet(f"{folder}/trusted")
-    trusted = spark.read.parquet(f"{folder}/trusted")
+    trusted = trusted_contexts(filled, folder)
     learned = (filled.where("kind is null").drop("kind").join(trusted, "context")
                .groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
                .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("learned")))

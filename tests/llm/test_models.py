@@ -137,6 +137,16 @@ def test_contexts_reveal_identifiers_of_unknown_form(docs):
     assert personal.find_personal_data(table.limit(0)).count() == 0
 
 
+def test_learned_identifiers_reveal_further_contexts(docs):
+    # Contacts are made up for the test.
+    texts = [f"please write to +1 (555) 010-{i:04d} today" for i in range(100)]
+    texts += [f"please write to 55-0199-{i} today" for i in range(20)] + [f"you may ring 55-0199-{i} tonight" for i in range(20)]
+    texts += ["you may ring 77-0142-3 tonight", "rooms beyond 77-0142-9 remain"]
+    found = {r.doc_id: r for r in personal.find_personal_data(docs(texts)).collect()}
+    assert [texts[140][s.start: s.end] for s in found[140].learned] == ["77-0142-3"] and found[140].learned[0].kind == 3
+    assert len(found[125].learned) == 1 and not found[141].learned
+
+
 def test_near_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(60, 16))
