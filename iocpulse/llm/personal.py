@@ -3,14 +3,15 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form.  These seeds teach contexts: the two words before an identifier,
 or the word before and the word after it.  Contexts and the identifier-like
-tokens (those with a digit) that fill them form a graph.  Spark scores it in
+tokens that fill them form a graph.  Such a token has a digit or @, or a mark
+between letters as in `a.b[at]c`; digit groups side by side are one token.  Spark scores it in
 turns: a context is as trustworthy as the share of its fillers known to be
 personal, shrunk towards 0 while there are few.  What fills a trusted context counts as known
 in the next turn and can make further contexts trusted, until no new one is.
 It is reported too, under the kind that the context mostly holds.
 
-Only documents with a digit or an @ are looked at closely, and only their
-tokens with a digit enter the graph.  Null texts have no spans.
+Plain words never count as identifiers, and documents of nothing else are not
+looked at closely.  Null texts have no spans.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from iocpulse.session import scratch_folder
 
 KINDS = ("email", "ip", "card", "phone")
 TRUST, SUPPORT = 0.8, 5
-_CLUE = re.compile("[0-9@]")
+# A digit, an @, or marks between letters.
+_CLUE = re.compile(r"[0-9@._\[\](){}\\=~+#](?:(?<=[0-9@])|(?<=[^\W_].)[._\[\](){}\\=~+#]*[^\W_])")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Starting at the first digit of a run finds the same leftmost matches without trying every digit.
@@ -34,6 +36,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TOKEN = re.compile(r"\S+")
+_GROUP = re.compile(r"[0-9][0-9()./-]*")
+_BETWEEN_GROUPS = re.compile(r"\)?[\x20\t\xa0]+(?:[-–/.][\x20\t\xa0]+)?\(?")
+# No card or phone number has more digits; longer runs of groups are taken for rows of numbers.
+_MOST_DIGITS = 19
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|"
 _SPAN = "struct<start:int,end:int,kind:int>"
 _SLOT = "struct<start:int,end:int,kind:int,value:string,contexts:array<string>>"
@@ -80,18 +86,36 @@ def slots(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Identifier-like tokens and seeds with their contexts; kind is None for what no rule knows."""
     found, taken = [(a, b, k) for a, b, k in spans], 0
     words = [m.span() for m in _TOKEN.finditer(text)]
-    ordered = sorted(spans)
+    ordered, groups = sorted(spans), []
+
+    def offer():
+        pieces = list(groups)
+        if len(groups) > 1 and sum(c.isdigit() for a, b in groups for c in text[a:b]) <= _MOST_DIGITS:
+            a, b = groups[0][0], groups[-1][1]
+            pieces = [(a - (text[a - 1: a] == "(" and ")" in text[a:b]), b)]
+        found.extend((a, b, None) for a, b in pieces if b - a >= 5)
+        groups.clear()
+
     for a, b in words:
         while taken < len(ordered) and ordered[taken][1] <= a:
             taken += 1
         if taken < len(ordered) and ordered[taken][0] < b:
+            offer()
             continue
         value = text[a:b]
-        if any("0" <= c <= "9" for c in value):
-            a += len(value) - len(value.lstrip(_EDGES))
-            b -= len(value) - len(value.rstrip(_EDGES))
-            if b - a >= 5:
-                found.append((a, b, None))
+        a += len(value) - len(value.lstrip(_EDGES))
+        b -= len(value) - len(value.rstrip(_EDGES))
+        value = text[a:b]
+        if value in ("", "-", "–", "/"):
+            continue
+        grouped = _GROUP.fullmatch(value)
+        if groups and not (grouped and _BETWEEN_GROUPS.fullmatch(text, groups[-1][1], a)):
+            offer()
+        if grouped:
+            groups.append((a, b))
+        elif b - a >= 5 and _CLUE.search(value):
+            found.append((a, b, None))
+    offer()
     out, starts = [], [a for a, _ in words]
     from bisect import bisect_left, bisect_right
 

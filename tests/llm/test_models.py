@@ -137,6 +137,18 @@ def test_contexts_reveal_identifiers_of_unknown_form(docs):
     assert personal.find_personal_data(table.limit(0)).count() == 0
 
 
+def test_contexts_reveal_grouped_numbers_and_identifiers_without_digits(docs):
+    # Contacts are made up for the test.
+    hidden = ["555 123 4567", "(555) 123-4567", "555 - 123 - 4567", "jane.doe[at]site", "jane_doe", "@janedoe"]
+    texts = [f"please write to {h} today" for h in hidden] + ["please write to friends today", "rows 12 34 56 78 follow", "plain words"]
+    texts += [f"please write to +1 (555) 010-{i:04d} today" for i in range(50)]
+    masked = {r.doc_id: r.text for r in personal.mask_personal_data(docs(texts)).collect()}
+    assert [masked[i] for i in range(len(hidden))] == ["please write to <phone> today"] * len(hidden)
+    assert [masked[i] for i in range(6, 9)] == texts[6:9]
+    row = " ".join(str(n) for n in range(10_000, 10_010))
+    assert [s["value"] for s in personal.slots(row, [])] == row.split()
+
+
 def test_learned_identifiers_reveal_further_contexts(docs):
     # Contacts are made up for the test.
     texts = [f"please write to +1 (555) 010-{i:04d} today" for i in range(100)]
