@@ -28,12 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones.
+    """Keeps one row of each group of similar documents, that with the smallest id; a missing id comes last.
 
-    Documents without an id stay, and so do rows that share the id of a kept one.
+    Rows are told apart by a number of their own, since ids may be missing or shared.
     """
-    copies = similar_documents(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    folder = scratch_folder(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")
+    kept = (similar_documents(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("class_id").agg(first).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -185,6 +186,15 @@ def test_near_embeddings_equal_brute_force(spark):
     assert embeddings.near_embeddings(table.limit(0)).count() == 0
 
 
+def test_one_of_several_copies_stays_whatever_their_ids(spark, docs):
+    import corpus_pipeline
+
+    one, two, three = ("".join(random.Random(k).choices("abcdef ", k=400)) for k in range(3))
+    rows = [(7, one), (7, one), (None, one), (None, two), (None, two), (7, three), (9, three), (3, three), (None, None), (4, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, docs([(i, t, "en", "web") for i, t in rows]), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(7, one), (None, two), (3, three), (None, None), (4, "")])
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
