@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iocpulse.llm import (
-    decontaminate, embeddings, language, likelihood, mixture, personal, quality, similar, tokens, toxicity)
+    centroids, decontaminate, embeddings, filters, language, likelihood, mixture, neighbours, personal, quality, similar,
+    tokens, toxicity)
 from iocpulse.llm.training import in_fold
 from iocpulse.sources.tables import read_table
 
@@ -83,3 +84,19 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None)
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         counted = tokens.count_tokens(read_table(spark, folder, "documents"), f.read())
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove, alone and after each other, by language and order."""
+    return filters.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of 16 centroids and the exact squared distance for every embedding."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every embedding whose id is divisible by 20."""
+    rows = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 20 == 0))
