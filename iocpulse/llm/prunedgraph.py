@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 DEGREE, BUILD_BEAM, ALPHA = 32, 64, 1.2
-STEP, LARGEST_BATCH = 4, 2048
+STEP, BLOCK = 8, 512
 
 
 def _once(ids: np.ndarray) -> np.ndarray:
@@ -41,13 +41,15 @@ class PrunedGraph:
         self.start = int((self.vectors[:done] @ self.vectors.mean(0)).argmax())
         self._connect(np.arange(done), np.tile(np.arange(done), (done, 1)))
         while done < n:
-            new = np.arange(done, min(n, 2 * done, done + LARGEST_BATCH))
-            self._connect(new, self.search(self.vectors[new], BUILD_BEAM)[0])
+            # Batches double, so that all of them together prune each node's links a bounded number of times.
+            new = np.arange(done, min(n, 2 * done))
+            self._connect(new, self._proposed(new))
             done = new[-1] + 1
         # Once more for those inserted early or together, whose neighbours were not all there.
-        for a in range(0, n, LARGEST_BATCH):
-            part = np.arange(a, min(n, a + LARGEST_BATCH))
-            self._connect(part, np.hstack([self.search(self.vectors[part], BUILD_BEAM)[0], self.links[part]]))
+        self._connect(np.arange(n), np.hstack([self._proposed(np.arange(n)), self.links]))
+
+    def _proposed(self, nodes: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.search(self.vectors[nodes[a: a + BLOCK]], BUILD_BEAM)[0] for a in range(0, len(nodes), BLOCK)])
 
     def _connect(self, nodes: np.ndarray, candidates: np.ndarray) -> None:
         self.links[nodes] = self._pruned(nodes, candidates)
@@ -64,12 +66,12 @@ class PrunedGraph:
         offered[np.repeat(np.arange(len(chosen)), count)[use], place[use]] = source[use]
         self.links[chosen] = self._pruned(chosen, np.hstack([self.links[chosen], offered]))
 
-    def _pruned(self, nodes: np.ndarray, candidates: np.ndarray, block: int = 512) -> np.ndarray:
+    def _pruned(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Up to DEGREE neighbours of each node out of its candidates (-1: none)."""
         out = np.full((len(nodes), DEGREE), -1, np.int32)
-        for a in range(0, len(nodes), block):
-            own = nodes[a: a + block]
-            ids = _once(np.where(candidates[a: a + block] == own[:, None], -1, candidates[a: a + block]))
+        for a in range(0, len(nodes), BLOCK):
+            own = nodes[a: a + BLOCK]
+            ids = _once(np.where(candidates[a: a + BLOCK] == own[:, None], -1, candidates[a: a + BLOCK]))
             there = self.vectors[ids]
             away = np.where(ids >= 0, self.reach - np.einsum("ijk,ik->ij", there, self.vectors[own]), np.inf)
             order = np.argsort(away, axis=1)[:, : BUILD_BEAM + DEGREE]
