@@ -21,7 +21,9 @@ from iocpulse.operators import reports as R
 from iocpulse.operators import tokens as T
 from iocpulse.operators import trends as TR
 from iocpulse.operators import verdicts as V
+from iocpulse.operators.backtest import alert_backtest
 from iocpulse.plans.archive import ArchiveRun
+from iocpulse.plans.daily import catch_up
 from iocpulse.plans.resume import label_merged, resume_alerts, stored_history
 from iocpulse.session import scratch_folder
 from iocpulse.sinks.index import write_index as write_index_docs
@@ -225,6 +227,19 @@ def archive_alert_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(run.path("outbox"))
 
 
+def text_archive_job(spark: SparkSession, path: str) -> DataFrame:
+    """The archive run over a plain text file or folder, with index documents and alerts; returns trends with `alert`."""
+    return ArchiveRun(spark, scratch_folder(spark, "archive")).outputs(S.text_lines(spark, path), index=True, outbox=True)
+
+
+def daily_update_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Daily runs over every UTC day of the landing log that `state` does not hold yet; returns the counts table.
+
+    `state` is the folder that runs leave counts and trends in; without it a new one is started.
+    """
+    return catch_up(spark, state or scratch_folder(spark, "daily"), _landed(spark, folder))
+
+
 def latest_stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored hourly counts compacted to the current row per indicator and hour."""
     return C.latest_stored_counts(S.stored_counts(spark, folder))
@@ -446,6 +461,12 @@ def arrival_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return R.arrival_delay_percentiles(S.distinct_by_line(_landed(spark, folder), posts))
 
 
+def alert_backtest_job(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Alerts of the archive under many trend and cooldown settings, and how analysts judged them."""
+    counts = write_table(_counts(spark, folder), scratch_folder(spark, "counts"))
+    return alert_backtest(counts, V.latest_verdicts(S.indicator_verdicts(spark, folder)), **settings)
+
+
 def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from each alerted indicator's first mention to its first alert."""
     return R.alert_latency(_mentions(spark, folder), _alerts(spark, folder))

@@ -42,7 +42,7 @@ def trend_state(total: Column, entries: Column, last_cnt: Column, tolerance: flo
     )
 
 
-def cooldown_fold(events: Column, cooldown_seconds: int | None) -> Column:
+def cooldown_fold(events: Column, cooldown_seconds: int | Column | None) -> Column:
     """Greedy cooldown over one token's events, sorted by time.
 
     `events` is an array of structs ``(t bigint seconds, prior boolean)``

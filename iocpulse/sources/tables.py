@@ -55,6 +55,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return distinct_by_line(spread_scan(spark.read.parquet(path).select(*LINE_COLUMNS)))
 
 
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a plain UTF-8 text file or folder: one row (value) per line.
+
+    A line ends only at a line feed; a carriage return right before it is not
+    part of the line.  Lines carry no id, so each is a message of its own.
+    """
+    lines = spread_scan(spark.read.option("lineSep", "\n").text(path).select("value"))
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+
+
 # Largest number of replayed line_ids handled by a broadcast join instead of a full shuffle.
 REPLAY_BROADCAST_LIMIT = 1_000_000
 
