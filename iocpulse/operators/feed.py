@@ -197,19 +197,18 @@ def stream_term_flag(posts: DataFrame, terms: DataFrame, limit: int = TERM_LOOKU
     return out.withColumnRenamed("_matched", "term_match")
 
 
-def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",),
-                       ids: list[int] | None = None, keep=None) -> DataFrame:
-    """select_feed for a streaming DataFrame of posts (no aggregation on the stream).
+def stream_feed_flag(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",),
+                     ids: list[int] | None = None) -> DataFrame:
+    """Adds ``followed``, ``term_match`` and ``selected`` to a stream of posts, without an aggregation."""
+    p = stream_term_flag(followed_flag(posts, _followed_ids(posts, follows, ids)), terms)
+    chosen = F.col("lang").isin(list(langs)) & (F.col("followed") | F.col("term_match"))
+    return p.withColumn("selected", F.coalesce(chosen, F.lit(False)))
 
-    `keep` is an optional extra predicate of rows that always pass (used for
-    end-of-input markers).
-    """
-    p = followed_flag(posts, _followed_ids(posts, follows, ids))
-    p = stream_term_flag(p, terms)
-    cond = F.col("lang").isin(list(langs)) & (F.col("followed") | F.col("term_match"))
-    if keep is not None:
-        cond = cond | keep
-    return p.where(cond)
+
+def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",),
+                       ids: list[int] | None = None) -> DataFrame:
+    """select_feed for a streaming DataFrame of posts (no aggregation on the stream)."""
+    return stream_feed_flag(posts, follows, terms, langs, ids).where("selected").drop("selected")
 
 
 # Reference SQL (DuckDB) for follow_ids over followed_accounts.

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from iocpulse.functions import indicators as I
 from iocpulse.operators.counts import index_documents
-from iocpulse.operators.feed import broadcast_if_small, select_stream_feed
+from iocpulse.operators.feed import broadcast_if_small, select_stream_feed, stream_feed_flag
 from iocpulse.operators.posts import POST_COLUMNS, classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
@@ -68,10 +68,9 @@ def per_batch_folder(path: str) -> Callable[[DataFrame, int], None]:
 
 # ---------------------------------------------------------------- stream building blocks
 
-def classified_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
-                      rocksdb: bool = False) -> DataFrame:
+def classified_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """Distinct landed lines with their reject reason and post fields (see classify_lines)."""
-    stream_settings(spark, rocksdb)
+    stream_settings(spark, rocksdb=True)
     lines = distinct_line_stream(landing_stream(spark, landing, files_per_batch))
     return classify_lines(lines)
 
@@ -100,16 +99,11 @@ def trend_stream(counts: DataFrame, size: int = 5, slide: int = 1, tolerance: fl
     return counts.groupBy("token").transformWithStateInPandas(proc, OUTPUT_SCHEMA, "Append", mode)
 
 
-def feed_posts(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",)) -> DataFrame:
-    """The subscription filter on a post stream; end-of-input markers always pass."""
-    return select_stream_feed(posts, follows, terms, langs, keep=is_marker(F.col("line_id")))
-
-
 # ---------------------------------------------------------------- jobs
 
 def stream_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  files_per_batch: int | None = 1) -> DataFrame:
-    stream_settings(spark)
+    stream_settings(spark, rocksdb=True)
     lines = distinct_line_stream(landing_stream(spark, landing, files_per_batch)).select("line_id", "landed_at", "value")
     run(lines.writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
@@ -221,28 +215,45 @@ MENTIONS_SCHEMA = "line_id bigint, landed_at timestamp, ts timestamp, tokens arr
 
 
 def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
-                    terms: DataFrame | None = None, langs=("en",), files_per_batch: int | None = 24) -> None:
+                    terms: DataFrame | None = None, langs=("en",), files_per_batch: int | None = 24,
+                    quarantine: str | None = None) -> None:
     """Landing stream to posts with their indicators only, one file per landed hour.
 
-    Parsing needs no state and no watermark, so it takes many landed hours at
-    once and leaves narrow rows to the counting stream.  Posts without an
-    indicator stay, since they move the watermark.  Copies of a replayed line
-    share landed_at, so dropping them within their hour is enough.  With
-    `follows` and `terms` only selected posts are kept.
+    Parsing needs no watermark, so it takes many landed hours at once and
+    leaves narrow rows to the counting stream.  Posts without an indicator
+    stay, since they move the watermark, and every landed hour leaves a row,
+    also one without posts, so the counting stream sees it as a micro-batch.
+    A line that is delivered again, in the same file or a later one, counts
+    once: its id is remembered in the RocksDB state store, which is not bound
+    by memory, and only the narrow rows are shuffled for it.  With `follows`
+    and `terms` only selected posts are kept; rejected lines go to the table
+    `quarantine` with their reason.
     """
-    stream_settings(spark)
-    posts = post_stream(classify_lines(landing_stream(spark, landing, files_per_batch)))
+    stream_settings(spark, rocksdb=True)
+    lines = classify_lines(landing_stream(spark, landing, files_per_batch))
+    post = F.col("reason").isNull()
     if follows is not None and terms is not None:
-        posts = feed_posts(posts, follows, terms, langs)
+        lines = stream_feed_flag(lines, follows, terms, langs)
+        post = post & (F.col("selected") | is_marker(F.col("line_id")))
     hour = F.unix_timestamp(F.window("landed_at", "1 hour").start) + F.when(F.col("line_id") == MARKER_IDS[1], 3600).otherwise(0)
-    rows = posts.select("line_id", "landed_at", "ts", F.filter(I.lowered_tokens(F.col("text")), I.is_mention).alias("tokens"),
-                        hour.alias("hour"))
+    rows = distinct_line_stream(lines.select(
+        "line_id", "landed_at", F.when(post, F.col("ts")).alias("ts"),
+        F.when(post, F.filter(I.lowered_tokens(F.col("text")), I.is_mention)).alias("tokens"),
+        "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), hour.alias("hour")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{out.rstrip('/')}/batch_id={batch_id}"
-        (batch.dropDuplicates(["hour", "line_id"]).withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
-         .repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(folder))
+        batch = batch.persist()
+        none = F.array().cast("array<string>")
+        posts = batch.where("ts is not null").select("line_id", "landed_at", "ts", F.coalesce("tokens", none).alias("tokens"), "hour")
+        hours = batch.groupBy("hour").agg(F.min("landed_at").alias("landed_at")).select(
+            F.lit(None).cast("bigint"), "landed_at", F.lit(None).cast("timestamp"), none, "hour")
+        posts.union(hours).repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(folder)
         date_files(spark, folder)
+        if quarantine:
+            batch.where("reason is not null").select("line_id", "value", "reason").write.mode("overwrite").parquet(
+                f"{quarantine.rstrip('/')}/batch_id={batch_id}")
+        batch.unpersist()
 
     run(rows.writeStream.foreachBatch(write), checkpoint)
 
