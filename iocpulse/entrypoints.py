@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iocpulse.config import DEFAULTS
+from iocpulse.functions import indicators as I
 from iocpulse.operators import counts as C
 from iocpulse.operators import feed as FD
+from iocpulse.operators import origins as O
 from iocpulse.operators import posts as PO
 from iocpulse.operators import reports as R
 from iocpulse.operators import tokens as T
@@ -467,6 +469,61 @@ def alert_backtest_job(spark: SparkSession, folder: str, **settings) -> DataFram
     return alert_backtest(counts, V.latest_verdicts(S.indicator_verdicts(spark, folder)), **settings)
 
 
+def reviewed_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive run with alerts that leave out indicators judged benign by then; appended to an outbox."""
+    run = ArchiveRun(spark, scratch_folder(spark, "archive"))
+    rising = V.verdicts_at(TR.rising_trends(run.trends(_landed(spark, folder))), S.indicator_verdicts(spark, folder))
+    rising = write_table(rising.where("verdict is distinct from 'benign'"), run.path("reviewed"))
+    alerts = TR.alert_messages(TR.trend_alerts(rising, DEFAULTS.alert_cooldown_hours), DEFAULTS.alert_lead_in)
+    append_outbox(spark, alerts, run.path("outbox"))
+    return rising.join(alerts, ["token", "window_end"]).select("token", "window_end", "verdict", "message")
+
+
+# ---------------------------------------------------------------- who stands behind mentions
+
+def _post_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post parsed once to line_id, post_id, user_id, ts and its indicators, as a written table."""
+    def narrow(df: DataFrame) -> DataFrame:
+        found = F.filter(I.lowered_tokens(F.col("text")), I.is_mention)
+        return PO.posts_of(df).select("line_id", "post_id", "user_id", "ts", found.alias("tokens"))
+
+    return write_table(S.distinct_by_line(_landed(spark, folder), narrow), scratch_folder(spark, "post_mentions"))
+
+
+def indicator_bursts(spark: SparkSession, folder: str, gap_hours: int = 24) -> DataFrame:
+    """Bursts of each indicator's mentions, separated by a day of silence."""
+    accounts = write_table(O.hourly_accounts(_mentions(spark, folder)), scratch_folder(spark, "hourly_accounts"))
+    return O.indicator_bursts(accounts, gap_hours)
+
+
+def alert_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and redeliveries behind the rising hour of each alert."""
+    posts = _post_mentions(spark, folder)
+    mentions = posts.select("line_id", "post_id", "user_id", "ts", F.explode("tokens").alias("token"))
+    counts = C.token_counts(mentions.withColumns({"pos": F.lit(0), "cnt": F.lit(1)}), dedup=False)
+    alerts = TR.trend_alerts(TR.rising_trends(TR.counts_with_trends(counts)), DEFAULTS.alert_cooldown_hours)
+    return O.alert_sources(alerts, mentions, posts)
+
+
+def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that mentioned malicious indicators before any followed account."""
+    return O.follow_suggestions(_mentions(spark, folder), FD.follow_ids(_follows(spark, folder)),
+                                V.latest_verdicts(S.indicator_verdicts(spark, folder)))
+
+
+def term_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each tracked term brings to the feed."""
+    return FD.term_yield(_posts(spark, folder), _follows(spark, folder), _terms(spark, folder), DEFAULTS.languages)
+
+
+def recovered_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators that posts defang or wrap in punctuation, with the mentions each would gain."""
+    def cleaned(df: DataFrame) -> DataFrame:
+        return O.cleaned_mentions(T.tokenize_posts(PO.posts_of(df)))
+
+    return O.recovered_indicators(S.distinct_by_line(_landed(spark, folder), cleaned, keys=("line_id", "pos")))
+
+
 def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from each alerted indicator's first mention to its first alert."""
     return R.alert_latency(_mentions(spark, folder), _alerts(spark, folder))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from iocpulse.functions.indicators import is_mention, lowered_tokens
 from iocpulse.functions.words import words
 
 # Largest dimension table (rows) that is broadcast to every task.
@@ -211,6 +212,46 @@ def select_stream_feed(posts: DataFrame, follows: DataFrame, terms: DataFrame, l
     return stream_feed_flag(posts, follows, terms, langs, ids).where("selected").drop("selected")
 
 
+def matching_terms(posts: DataFrame, term_words: DataFrame, limit: int = TERM_LOOKUP_LIMIT) -> DataFrame:
+    """Adds ``terms``: every word list of `term_words` whose words are all among the post's.
+
+    The lists travel to every task as broadcast rows of about `limit` lists
+    each, filed by the hash of their first word.  A post looks up each of its
+    distinct words, so it finds a list once and meets few others.
+    """
+    n = term_words.count()
+    blocks, slots = n // limit + 1, n // (n // limit + 1) + 1
+    first = F.col("words")[0]
+    out = posts.withColumn("_pw", F.array_distinct(words(F.col("text")))).withColumn("terms", F.array().cast("array<array<string>>"))
+    for block in range(blocks):
+        filed = (term_words.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
+                 .groupBy(_slot(first, slots).alias("_slot")).agg(F.collect_list("words").alias("_lists")))
+        lookup = filed.agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_lists"))).alias("_filed")).withColumn("_k", F.lit(1))
+        out = out.withColumn("_k", F.lit(1)).join(F.broadcast(lookup), "_k", "left").drop("_k")
+        found = F.transform("_pw", lambda w: F.filter(
+            F.coalesce(F.try_element_at("_filed", _slot(w, slots)), F.array().cast("array<array<string>>")),
+            lambda t: (t[0] == w) & F.forall(t, lambda x: F.array_contains("_pw", x))))
+        out = out.withColumn("terms", F.concat("terms", F.flatten(found))).drop("_filed")
+    return out.drop("_pw")
+
+
+def term_yield(posts: DataFrame, follows: DataFrame, terms: DataFrame, langs=("en",)) -> DataFrame:
+    """Per distinct term: posts that match it, those with an indicator, and those the feed has only through it.
+
+    A sole post is not followed and matches no other term.  Terms that match
+    nothing are listed with zeros.
+    """
+    lists = term_list(terms).select("words")
+    p = followed_flag(filter_language(posts, langs), _followed_ids(posts, follows, None))
+    matched = matching_terms(p, lists).where(F.size("terms") > 0).select(
+        F.exists(lowered_tokens(F.col("text")), is_mention).alias("indicator"),
+        (~F.col("followed") & (F.size("terms") == 1)).alias("sole"), F.explode("terms").alias("words"))
+    found = matched.groupBy("words").agg(
+        F.count("*").alias("posts"), F.count(F.when(F.col("indicator"), 1)).alias("indicator_posts"),
+        F.count(F.when(F.col("sole"), 1)).alias("sole_posts"))
+    return lists.join(found, "words", "left").fillna(0, ["posts", "indicator_posts", "sole_posts"])
+
+
 # Reference SQL (DuckDB) for follow_ids over followed_accounts.
 FOLLOW_IDS_SQL = """
 SELECT user_id, count(*) AS listed, min(followed_at) AS first_followed
