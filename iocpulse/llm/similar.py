@@ -179,17 +179,29 @@ def _compare(steps, threshold):
     return run
 
 
-def _block_pairs(steps):
-    """Promising pairs of different classes within one block of a bucket."""
+def _block_links(steps, threshold):
+    """Links between different classes within one block of a bucket.
+
+    Classes that a link joins are one class from then on, so a block yields
+    fewer links than it has texts, however many of them are alike.
+    """
 
     def run(f: pd.DataFrame) -> pd.DataFrame:
         values, classes, side = _matrix(f.signature), pd.factorize(f["class"])[0], f.side.to_numpy()
-        rows, columns = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
-        found = []
-        for i in rows:
+        sets = [np.frombuffer(x, np.uint64) for x in f.shingles]
+        size = np.array([len(x) for x in sets])
+        columns, found = np.flatnonzero(side != 0), []
+        for i in np.flatnonzero(side != 1):
             others = columns[classes[columns] != classes[i]]
             others = others[promising(np.broadcast_to(values[i], (len(others), VALUES)), values[others], steps)]
-            found.append(np.stack([np.full(len(others), i), others]))
+            if not len(others):
+                continue
+            shared = np.isin(np.concatenate([sets[j] for j in others]), sets[i])
+            both = np.add.reduceat(shared.astype(np.int64), np.cumsum(size[others]) - size[others])
+            alike = others[both >= threshold * (size[i] + size[others] - both) - 1e-9]
+            joined, first = np.unique(classes[alike], return_index=True)
+            found.append(np.stack([np.full(len(first), i), alike[first]]))
+            classes[np.isin(classes, joined)] = classes[i]
         i, j = np.concatenate(found, 1) if found else np.zeros((2, 0), int)
         ids = f.id.to_numpy()
         return pd.DataFrame({"a": ids[i], "b": ids[j]})
@@ -308,14 +320,14 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     classes = connected_components(links, "a", "b")
 
     # Buckets that still hold several classes: all members against all, in blocks.
-    placed = kept(with_class(members, classes, "id", "class"), "placed")
-    mixed = placed.groupBy("key").agg(F.min("class").alias("c1"), F.max("class").alias("c2"), F.count("*").alias("n")).where("c1 != c2 and n > 2")
-    rest = placed.join(mixed.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts")), "key")
-    blocks = _in_blocks(rest.select("id", "class", "key", "parts")).join(sets.select("id", "signature"), "id")
-    more = (blocks.groupBy("key", "i", "j").applyInPandas(_block_pairs(steps), f"a {kind}, b {kind}")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(candidates.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-    found = compared(more, "links-3").where("alike").select("a", "b")
+    weight = sets.select("id", F.length("shingles").alias("bytes"))
+    placed = kept(with_class(members, classes, "id", "class").join(weight, "id"), "placed")
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("bytes") / COUNTED_BYTES)).cast("int")
+    mixed = placed.groupBy("key").agg(F.min("class").alias("c1"), F.max("class").alias("c2"), F.count("*").alias("n"),
+                                      parts.alias("parts")).where("c1 != c2 and n > 2")
+    rest = placed.select("id", "class", "key").join(mixed.select("key", "parts"), "key")
+    found = kept(_in_blocks(rest).join(sets, "id").groupBy("key", "i", "j").applyInPandas(
+        _block_links(steps, threshold), f"a {kind}, b {kind}"), "links-3")
     if found.head(1):
         classes = connected_components(links.union(found), "a", "b")
 
