@@ -35,6 +35,8 @@ LANDMARKS = 96
 DECAY = 0.6
 BITS = 16
 REMEMBERED_BITS = 20
+# Bytes of text that a fit looks at together, which bounds its memory.
+FIT_BYTES = 1 << 18
 # Positions of the second and third letter after the first, and the weight of such a subsequence.
 _GAPS = [(b, c, DECAY ** (c - 2)) for c in range(2, 5) for b in range(1, c)]
 _LETTER = textbytes.byte_table(lambda c: "a" <= c <= "z")
@@ -180,16 +182,37 @@ class ToxicityModel:
         return sigmoid(self.slope * np.minimum(self.margins(texts), self.cap) + self.intercept)
 
 
-def _landmarks(low, found, label, size: int) -> list[bytes]:
+def _in_slices(texts: pa.Array):
+    """Number of texts before each slice, its lower-cased bytes and its words."""
+    before = 0
+    for part in textbytes.slices(pa.RecordBatch.from_arrays([texts], ["text"]), max_bytes=FIT_BYTES):
+        data, bounds = textbytes.text_bytes(part.column("text"))
+        found = visible_words(data, bounds)
+        if len(found.start):
+            yield before, data, found
+        before += part.num_rows
+
+
+def _landmarks(texts: pa.Array, label: np.ndarray, size: int) -> list[bytes]:
     """Words that occur in far more toxic than clean documents, strongest first."""
-    pair = np.unique(np.stack([found.hash.view(np.int64), found.doc]), axis=1)
-    hashes, of = np.unique(pair[0], return_inverse=True)
-    toxic = np.bincount(of, weights=label[pair[1]])
-    clean = np.bincount(of) - toxic
-    rate = np.log((toxic + 0.5) / (label.sum() + 1)) - np.log((clean + 0.5) / ((1 - label).sum() + 1))
+    parts = []
+    for before, _, found in _in_slices(texts):
+        pair = np.unique(np.stack([found.hash.view(np.int64), found.doc]), axis=1)
+        hashes, of = np.unique(pair[0], return_inverse=True)
+        parts.append((hashes, np.bincount(of, weights=label[pair[1] + before]), np.bincount(of)))
+    if not parts:
+        return []
+    hashes, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    toxic, total = (np.bincount(of, weights=np.concatenate([p[k] for p in parts])) for k in (1, 2))
+    rate = np.log((toxic + 0.5) / (label.sum() + 1)) - np.log((total - toxic + 0.5) / ((1 - label).sum() + 1))
     order = np.argsort(-np.where(toxic >= max(3, 0.02 * label.sum()), rate * np.sqrt(toxic), rate - 99), kind="stable")[:size]
-    _, first = np.unique(found.hash.view(np.int64), return_index=True)
-    return [low[found.start[i]: found.end[i]].tobytes() for i in first[order]]
+    chosen, words = hashes[order], {}
+    for _, data, found in _in_slices(texts):
+        hashed = found.hash.view(np.int64)
+        for i in np.flatnonzero(np.isin(hashed, chosen)):
+            if hashed[i] not in words:
+                words[hashed[i]] = textbytes.VISIBLE[data[found.start[i]: found.end[i]]].tobytes()
+    return [words[h] for h in chosen]
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 3e-3, steps: int = 150) -> np.ndarray:
@@ -208,35 +231,29 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 3e-3, st
 
 def _telling_sentences(texts: pa.Array, kernel: WordKernel, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Landmark likeness and text index of the `most` sentences of each text that are most like any landmarks."""
-    rows, owners, before = [], [], 0
-    for part in textbytes.slices(pa.RecordBatch.from_arrays([texts], ["text"])):
-        data, bounds = textbytes.text_bytes(part.column("text"))
-        found = visible_words(data, bounds)
-        if len(found.start):
-            start, end, which = _distinct(found)
-            like = kernel.likeness(textbytes.VISIBLE[data], start, end)
-            first = np.flatnonzero(np.diff(sentences(data, found), prepend=-1))
-            total, doc = np.add.reduceat(like.sum(1)[which], first), found.doc[first]
-            order = np.lexsort((-total, doc))
-            place = np.arange(len(order)) - np.searchsorted(doc[order], doc[order])
-            chosen = order[place < most]
-            last = np.append(first[1:], len(which))
-            rows += [like[which[first[i]: last[i]]].sum(0) for i in chosen]
-            owners.append(doc[chosen] + before)
-        before += part.num_rows
+    rows, owners = [], []
+    for before, data, found in _in_slices(texts):
+        start, end, which = _distinct(found)
+        like = kernel.likeness(textbytes.VISIBLE[data], start, end)
+        first = np.flatnonzero(np.diff(sentences(data, found), prepend=-1))
+        total, doc = np.add.reduceat(like.sum(1)[which], first), found.doc[first]
+        order = np.lexsort((-total, doc))
+        place = np.arange(len(order)) - np.searchsorted(doc[order], doc[order])
+        chosen = order[place < most]
+        last = np.append(first[1:], len(which))
+        rows += [like[which[first[i]: last[i]]].sum(0) for i in chosen]
+        owners.append(doc[chosen] + before)
     return np.array(rows, float).reshape(-1, kernel.size), np.concatenate(owners or [np.zeros(0, np.int64)])
 
 
 def fit_toxicity(sample: pd.DataFrame, landmarks: int = LANDMARKS, rounds: int = 3, per_text: int = 4) -> ToxicityModel:
     """Trains on (text, label 0 or 1), with the `per_text` most telling sentences of each text."""
     label = sample.label.to_numpy(float)
-    texts = pa.array(sample.text, pa.string())
-    data, bounds = textbytes.text_bytes(texts)
-    found = visible_words(data, bounds)
-    if not len(found.start) or label.min() == label.max():
+    texts = pa.array(sample.text.to_numpy(object), pa.string())
+    words = _landmarks(texts, label, landmarks)
+    if not words or label.min() == label.max():
         share = float(np.clip(label.mean() if len(label) else 0.0, 0.01, 0.99))
         return ToxicityModel(WordKernel([b"-"]), np.zeros(1), 0.0, float(np.log(share / (1 - share))))
-    words = _landmarks(textbytes.VISIBLE[data], found, label, landmarks)
     kernel = WordKernel(words)
     x, doc = _telling_sentences(texts, kernel, per_text)
     # Nyström: whiten by the kernel among the landmarks, so that inner products approximate the kernel.

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST = 20_000
+LONGEST, RARE = 20_000, 200
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
@@ -19,15 +19,23 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: int, longest:
     """About `size` rows (text, label) of `documents` (id, text) with a label in `labels` (id, label).
 
     Rows are chosen by a hash of their id, so reruns learn from the same
-    ones.  Only texts of up to `longest` characters teach, which with `size`
-    bounds what the driver holds; scoring reads every text whole.
+    ones.  Labels are drawn in proportion, but a rare one gives up to `RARE`
+    rows as long as all labels' shares of `size` allow it; the sample stays
+    below 2 x `size` rows.  A text of more than `longest` characters teaches
+    by a piece of that length from anywhere in it, which bounds what the
+    driver holds; scoring reads every text whole.
     """
     labels = labels.where("id is not null and label is not null")
-    total = max(labels.count(), 1)
-    share = F.lit(int(min(1.0, size / total) * 1_000_000))
-    chosen = labels.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < share)
-    rows = (documents.where((F.length("text") <= longest) & (F.length("text") > 0))
-            .join(F.broadcast(chosen), "id").select("id", "text", "label").toPandas())
+    counts = labels.groupBy(F.col("label").alias("of")).agg(F.count("*").alias("n"))
+    kinds, total = counts.agg(F.count("*"), F.sum("n")).first()
+    if not total:
+        return pd.DataFrame({"text": [], "label": []})
+    rate = F.greatest(F.lit(size / total), F.lit(min(RARE, size / kinds)) / F.col("n"))
+    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 52)) / float(1 << 52)
+    chosen = labels.join(counts.select("of", rate.alias("rate")), F.col("label") == F.col("of")).where(draw < F.col("rate")).select("id", "label")
+    room = F.greatest(F.length("text") - longest, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(F.xxhash64("id", F.lit("piece")), room) + 1).cast("int"), F.lit(longest))
+    rows = documents.where(F.length("text") > 0).join(F.broadcast(chosen), "id").select("id", piece.alias("text"), "label").toPandas()
     return rows.sort_values(["id", "text", "label"]).reset_index(drop=True)[["text", "label"]]
 
 
