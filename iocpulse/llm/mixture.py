@@ -56,15 +56,17 @@ def source_targets(sizes: list[tuple], weights=WEIGHTS, budget: float = BUDGET,
 
 
 def mix_sources(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                weights=WEIGHTS, budget: float = BUDGET, most: float = MOST, seed: int = 0) -> DataFrame:
+                weights=WEIGHTS, budget: float = BUDGET, most: float = MOST, seed: int = 0,
+                order: str | None = None) -> DataFrame:
     """One row per document: id, source, size, source_size, target (its source's) and copies to take.
 
+    Documents of one size are walked through by a hash of the column `order`, the id by default.
     Sources are ordered by code point, null last, and take `weights` in turn.
     The list of sources is collected; it is one row per source.
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "mixture")
-    ident = F.xxhash64(F.col(doc_id), F.lit(seed))
+    ident = F.xxhash64(F.col(order or doc_id), F.lit(seed))
     (documents.select(F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"),
                       word_count(F.col(text)).alias("size"), ident.alias("tie"))
      .write.parquet(f"{folder}/sizes"))

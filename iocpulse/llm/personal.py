@@ -202,18 +202,33 @@ def span_list(spans):
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def masked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """`text` with its spans (start, end, kind) replaced by their kinds; one that overlaps the last only extends it."""
+    pieces, upto = [], 0
+    for start, end, kind in sorted(spans):
+        if start >= upto:
+            pieces += text[upto:start], f"<{KINDS[kind]}>"
+        upto = max(upto, end)
+    return "".join(pieces) + text[upto:]
+
+
 def mask_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """`documents` with every span of personal data replaced by its kind in angle brackets."""
-    found = find_personal_data(documents, doc_id, text, carry=True).select(
-        "document.*", F.array_sort(F.concat("spans", "learned")).alias("_spans"))
-    names, body = F.array(*(F.lit(f"<{k}>") for k in KINDS)), F.col(text)
-
-    def step(acc, s):
-        """Copies the text before a span and names its kind; a span that overlaps the last one only extends it."""
-        named = F.concat(F.substring(body, acc["upto"] + 1, s["start"] - acc["upto"]), F.get(names, s["kind"]))
-        return F.struct(F.concat(acc["done"], F.when(s["start"] >= acc["upto"], named).otherwise("")).alias("done"),
-                        F.greatest(acc["upto"], s["end"]).alias("upto"))
-
-    masked = F.aggregate("_spans", F.struct(F.lit("").alias("done"), F.lit(0).alias("upto")), step,
-                         lambda acc: F.concat(acc["done"], F.substring(body, acc["upto"] + 1, F.length(body))))
-    return found.withColumn(text, F.when(F.size("_spans") > 0, masked).otherwise(body)).select(*documents.columns)
+    """`documents` with every span of personal data replaced by its kind in angle brackets.
+
+    Other columns stay as they are, whatever their names.
+    """
+    found = find_personal_data(documents, doc_id, text, carry=True).select("document", F.concat("spans", "learned").alias("spans"))
+    at = documents.columns.index(text)
+
+    def run(batches):
+        for batch in batches:
+            for part in textbytes.slices(batch.append_column("text", batch.column("document").field(at))):
+                document, spans = part.column("document"), part.column("spans").to_pylist()
+                texts = [masked(t.as_py(), [(s["start"], s["end"], s["kind"]) for s in found]) if found else t.as_py()
+                         for t, found in zip(part.column("text"), spans)]
+                fields = list(document.type)
+                columns = document.flatten()
+                columns[at] = pa.array(texts, fields[at].type)
+                yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays(columns, fields=fields)], ["document"])
+
+    return found.mapInArrow(run, found.select("document").schema).select("document.*")

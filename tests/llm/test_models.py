@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from iocpulse.llm import embeddings, language, likelihood, personal, quality, tokens, toxicity
+from iocpulse.llm import embeddings, language, likelihood, mixture, personal, quality, tokens, toxicity
 from iocpulse.llm.training import in_fold
 
 ODD = [None, "", " \n\n ", "42!", "a" * 30_000, "wörter " * 9_000]
@@ -195,6 +196,31 @@ def test_one_of_several_copies_stays_whatever_their_ids(spark, docs):
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(7, one), (None, two), (3, three), (None, None), (4, "")])
 
 
+def test_stages_take_any_column_names_shared_ids_and_empty_tables(spark, docs):
+    import corpus_pipeline
+
+    # Made-up address; the extra columns bear names that a careless stage would use itself.
+    words = " ".join("".join(random.Random(k).choices("abcdefgh", k=6)) for k in range(60))
+    rows = [(5, f"{words} {k} mail a.b@c.example", "en", "web") for k in range(3)] + [(None, words[::-1], None, None), (5, None, "en", "web")]
+    names = ["row", "_row", "_spans", "spans", "copy", "copies", "id", "_id", "document", "class_id", "size", "kind", "label"]
+    table = docs(rows).select("*", *[F.lit(f"kept {n}").alias(n) for n in names])
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mask_personal, corpus_pipeline.mix):
+        kept = stage(spark, table, "").collect()
+        assert kept and all(r[n] == f"kept {n}" for r in kept for n in names if n != "copy" or stage != corpus_pipeline.mix)
+        assert stage(spark, table.limit(0), "").count() == 0
+    taken = Counter(r.text for r in corpus_pipeline.mix(spark, table, "").collect())
+    planned = mixture.mix_sources(table.withColumn("n", F.monotonically_increasing_id()), "n").agg(F.sum("copies")).first()[0]
+    assert sum(taken.values()) == planned and max(taken.values()) <= 2
+
+
+def test_texts_of_very_many_spans_are_masked_in_linear_time(docs):
+    # Made-up addresses.
+    text = "é " + " ".join(f"a{i}@b.example" for i in range(100_000))
+    started = time.monotonic()
+    assert {r.text for r in personal.mask_personal_data(docs([text, None])).collect()} == {None, "é " + " ".join(["<email>"] * 100_000)}
+    assert time.monotonic() - started < 60
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
