@@ -27,18 +27,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("score") < TOXIC).select("document.*")
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one row of each group of similar documents, that with the smallest id; a missing id comes last.
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of `docs` as structs `document`, in a written table that gives each a number `row` of its own.
 
-    Rows are told apart by a number of their own, since ids may be missing or shared.
+    Ids may be missing or shared, and columns of `docs` may have any name.
     """
-    folder = scratch_folder(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first")
-    kept = (similar_documents(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("class_id").agg(first).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    path = scratch_folder(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one row of each group of similar documents, that with the smallest id; a missing id comes last."""
+    rows = _numbered(spark, docs)
+    doc_id = F.col("document.doc_id")
+    first = F.min(F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), "row")).alias("first")
+    kept = (similar_documents(rows.select("row", "document.text"), "row").join(rows, "row")
+            .groupBy("class_id").agg(first).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +59,15 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emits each document as often as the mix of sources takes it, numbered in `copy`."""
-    copies = (mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")))
-    return (docs.join(copies, docs.doc_id.eqNullSafe(F.col("_id")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy")))
+    """Emits each document as often as the mix of sources takes it, numbered in `copy`.
+
+    A column `copy` that the documents already have gives way to that number.
+    """
+    rows = _numbered(spark, docs)
+    sized = rows.select("row", "document.text", "document.source", "document.doc_id")
+    copies = mix_sources(sized, "row", order="doc_id").where("copies > 0").select("row", F.col("copies").cast("int"))
+    others = [F.col("document")[c].alias(c) for c in docs.columns if c.lower() != "copy"]
+    return rows.join(copies, "row").select(*others, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES = [
