@@ -84,11 +84,29 @@ def test_likelihood_prefers_texts_in_order(labelled, spark, docs):
     assert likelihood.score_likelihood(docs(ODD).limit(0)).count() == 0
 
 
-def test_window_model_shares_add_up_to_one(labelled):
-    model = likelihood.WindowModel(np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0), np.zeros(likelihood.ENDINGS))
-    model = likelihood.fit_window(model, ["a b c d e f g"] * 20)
-    total, n = model.log_probabilities(__import__("pyarrow").array(["a b c", None, ""]))
-    assert n.tolist() == [3, 0, 0] and total[0] < 0 and total[1] == total[2] == 0
+@pytest.mark.parametrize("known", [100_000, 300])
+def test_probabilities_of_all_tokens_add_up_to_one(labelled, docs, known):
+    texts = [r.text for r in labelled[0].where("doc_id % 100 = 3 and length(text) < 5000").select("text").collect()]
+    words = sorted({w for t in texts for w in re.findall("[!-~\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))})
+    # Every word stands alone in a text of its own, so all are predicted from the same, empty surroundings.
+    scored = likelihood.score_likelihood(docs(words + texts), known=known, sample=50).where(F.col("doc_id") < len(words))
+    alone = scored.collect()
+    assert all(r.n_tokens == 1 for r in alone) and abs(sum(np.exp(r.log_prob) for r in alone) - 1) < 1e-3
+
+
+def test_neighbours_choose_the_token_within_its_group(docs):
+    # Both words end alike and are equally frequent; only what stands around them tells which one comes.
+    texts = ["warm sunny bating day ahead", "cold rainy mating night behind"] * 400
+    odd = ["warm sunny mating day ahead", "cold rainy bating night behind"]
+    found = {r.doc_id: r.log_prob for r in likelihood.score_likelihood(docs(texts + odd), sample=100).collect()}
+    assert min(found[0], found[1]) > max(found[800], found[801]) + 2
+
+
+def test_most_frequent_tokens_are_found_without_sorting_all(spark):
+    counts = spark.range(1, 5001).select((F.col("id") * F.col("id")).alias("n"))
+    for known in (0, 1, 10, 777, 5000, 9000):
+        reached = counts.where(F.col("n") >= likelihood.least_count(counts, known)).count()
+        assert 0.97 * min(known, 5000) - 2 <= reached <= known
 
 
 def test_token_counts_equal_the_library(docs):
