@@ -37,8 +37,9 @@ CONTEXT_BITS, HIDDEN = 13, 24
 SIDES = (-2, -1, 1, 2)
 EDGE = (1 << CONTEXT_BITS) - 1  # neighbour bucket that stands for the end of the text
 TEACHING = 8  # one window in so many is learned from
-SAMPLE, PIECE = 1_000, 4_000  # texts, and characters of each, behind the starting point
+SAMPLE, PIECE = 300, 4_000  # texts, and characters of each, behind the starting point
 PART_ROWS = 1_024
+TASK_TOKENS = 10_000_000  # a task learns from about so many, since each one returns a whole set of weights
 ABSENT = np.float32(-1e9)
 
 
@@ -222,7 +223,7 @@ def _slopes(h: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> tuple[np.nda
     return p.T @ h, p @ rows
 
 
-def _averaged(texts: DataFrame, shared, teaching: int) -> DataFrame:
+def _averaged(texts: DataFrame, shared, teaching: int, batch_size: int = 8_192) -> DataFrame:
     """(part, moved, weights): rows of weights after every task has learned from its texts, averaged."""
     schema = "part int, task int, moved binary, weights binary"
 
@@ -235,7 +236,7 @@ def _averaged(texts: DataFrame, shared, teaching: int) -> DataFrame:
         moved = np.zeros(len(model.weights))
         for batch in batches:
             for piece in textbytes.slices(batch):
-                model.learn(piece.column("text"), rng, moved, 1 / teaching)
+                model.learn(piece.column("text"), rng, moved, 1 / teaching, batch_size)
         for part in range(0, len(moved) if moved.any() else 0, PART_ROWS):
             n, weights = moved[part: part + PART_ROWS], model.weights[part: part + PART_ROWS]
             yield pa.RecordBatch.from_pylist([{"part": part, "task": task, "moved": n.tobytes(), "weights": weights.tobytes()}],
@@ -264,11 +265,10 @@ def fit_model(rows: DataFrame, counts: DataFrame, least: int, sample: int = SAMP
     room = F.greatest(F.length("text") - PIECE, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(PIECE))
     learned = rows.where(draw < sample / max(rows.count(), 1)).select(piece.alias("text")).toPandas().text.sort_values()
-    rng = np.random.default_rng(0)
-    for _ in range(2):
-        model.learn(pa.array(learned.tolist(), pa.string()), rng, np.zeros(len(model.weights)))
+    model.learn(pa.array(learned.tolist(), pa.string()), np.random.default_rng(0), np.zeros(len(model.weights)))
     shared = spark.sparkContext.broadcast(model)
-    for r in _averaged(rows.select("text"), shared, teaching).collect():
+    tasks = max(spark.sparkContext.defaultParallelism, (counts.agg(F.sum("n")).first()[0] or 0) // TASK_TOKENS)
+    for r in _averaged(rows.select("text").coalesce(tasks), shared, teaching).collect():
         moved = np.frombuffer(r.moved) > 0
         model.weights[r.part: r.part + len(moved)][moved] = np.frombuffer(r.weights, np.float32).reshape(len(moved), -1)[moved]
     shared.destroy()
