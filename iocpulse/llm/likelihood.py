@@ -265,7 +265,9 @@ def fit_model(rows: DataFrame, counts: DataFrame, least: int, sample: int = SAMP
     room = F.greatest(F.length("text") - PIECE, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(PIECE))
     learned = rows.where(draw < sample / max(rows.count(), 1)).select(piece.alias("text")).toPandas().text.sort_values()
-    model.learn(pa.array(learned.tolist(), pa.string()), np.random.default_rng(0), np.zeros(len(model.weights)))
+    rng = np.random.default_rng(0)
+    for _ in range(2):
+        model.learn(pa.array(learned.tolist(), pa.string()), rng, np.zeros(len(model.weights)))
     shared = spark.sparkContext.broadcast(model)
     tasks = max(spark.sparkContext.defaultParallelism, (counts.agg(F.sum("n")).first()[0] or 0) // TASK_TOKENS)
     for r in _averaged(rows.select("text").coalesce(tasks), shared, teaching).collect():
