@@ -505,6 +505,12 @@ def alert_sources(spark: SparkSession, folder: str) -> DataFrame:
     return O.alert_sources(alerts, mentions, posts)
 
 
+def coordinated_accounts(spark: SparkSession, folder: str, gap_minutes: int = 5, least: int = 3) -> DataFrame:
+    """Pairs of accounts that keep mentioning the same indicators within minutes of each other."""
+    times = write_table(O.account_times(_mentions(spark, folder), gap_minutes), scratch_folder(spark, "account_times"))
+    return O.coordinated_accounts(times, gap_minutes, least)
+
+
 def follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that mentioned malicious indicators before any followed account."""
     return O.follow_suggestions(_mentions(spark, folder), FD.follow_ids(_follows(spark, folder)),

@@ -87,6 +87,53 @@ def follow_suggestions(mentions: DataFrame, followed: DataFrame, verdicts: DataF
         F.count("*").alias("tokens")).where("ahead > 0")
 
 
+def account_times(mentions: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """First and last mention of a token by an account in each slot of time that is `gap_minutes` long.
+
+    Mentions in between meet no account that these two do not meet.
+    """
+    slot = F.expr(f"unix_micros(ts) - pmod(unix_micros(ts), {_gap(gap_minutes)})") / _gap(gap_minutes)
+    return mentions.where("user_id is not null").groupBy("token", "user_id", F.round(slot).cast("bigint").alias("slot")).agg(
+        F.min(F.unix_micros("ts")).alias("first"), F.max(F.unix_micros("ts")).alias("last"))
+
+
+def _gap(minutes: int) -> int:
+    if minutes < 1:
+        raise ValueError("the gap must be a minute or more")
+    return minutes * 60_000_000
+
+
+def coordinated_accounts(times: DataFrame, gap_minutes: int = 5, least: int = 3) -> DataFrame:
+    """Pairs of accounts that mention at least `least` of the same tokens within `gap_minutes` of each other.
+
+    `times` is the table of ``account_times`` for the same gap.  Two accounts
+    that meet on `least` tokens also meet on one that is not among the
+    `least` - 1 most widespread tokens of either.  So pairs are looked for
+    without those, which spares the tokens that everyone mentions, and only
+    the pairs found are then compared on all their tokens.
+    """
+    gap = _gap(gap_minutes)
+    own = times.select("token", "user_id").distinct()
+    spread = own.groupBy("token").agg(F.count("*").alias("accounts"))
+    widest = Window.partitionBy("user_id").orderBy(F.desc("accounts"), F.desc("token"))
+    common = own.join(spread, "token").withColumn("place", F.row_number().over(widest)).where(F.col("place") < least)
+    rare = times.join(common.select("token", "user_id"), ["token", "user_id"], "left_anti")
+
+    def side(rows: DataFrame, name: str, *slots: int) -> DataFrame:
+        return rows.select("token", F.col("user_id").alias(f"user_{name}"), F.explode(F.array(*[F.col("slot") + s for s in slots])).alias("slot"),
+                           F.col("first").alias(f"first_{name}"), F.col("last").alias(f"last_{name}"))
+
+    near = (F.col("first_b") - F.col("last_a") <= gap) & (F.col("first_a") - F.col("last_b") <= gap)
+    pairs = (side(rare, "a", 0).join(side(rare, "b", -1, 0, 1), ["token", "slot"]).where(near & (F.col("user_a") < F.col("user_b")))
+             .select("user_a", "user_b").distinct())
+    met = (pairs.join(side(times, "a", 0), "user_a").join(side(times, "b", -1, 0, 1), ["user_b", "token", "slot"]).where(near)
+           .groupBy("user_a", "user_b").agg(F.count_distinct("token").alias("tokens")).where(F.col("tokens") >= least))
+    totals = own.groupBy("user_id").agg(F.count("*").alias("n"))
+    for name in "ab":
+        met = met.join(totals.select(F.col("user_id").alias(f"user_{name}"), F.col("n").alias(f"tokens_{name}")), f"user_{name}")
+    return met.select("user_a", "user_b", "tokens", "tokens_a", "tokens_b")
+
+
 # Characters that posts put around an indicator.
 LEADING, TRAILING = r"""\A[(\[{<"']+""", r"""[)\]}>"',;:!?.]+\z"""
 

@@ -26,8 +26,11 @@ COUNTS_SCHEMA = ("token string, window_start timestamp, window_end timestamp, cn
 
 
 def counts_table(spark: SparkSession, path: str) -> RunTable:
-    """Labelled hourly counts; `runs` is the number of runs that added a mention to the row."""
-    return RunTable(spark, path, ("token", "window_start"), COUNTS_SCHEMA)
+    """Labelled hourly counts; `runs` is the number of runs that added a mention to the row.
+
+    A row with a count of 0 removes its hour.
+    """
+    return RunTable(spark, path, ("token", "window_start"), COUNTS_SCHEMA, present="cnt > 0")
 
 
 def added_counts(stored: DataFrame, added: DataFrame, size: int = DEFAULTS.trend_size,

@@ -5,7 +5,8 @@ is that of the latest run holding it.  Run names sort in the order of the
 runs.  A run counts once its folder is complete, so an interrupted one leaves
 the table as it was, and repeating the latest run replaces its own rows.
 After every `merge_after` runs all current rows are written together, so
-readers never combine more than that many folders.
+readers never combine more than that many folders.  A run removes a key by a
+row that fails the table's condition `present`.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 
 class RunTable:
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: str, merge_after: int = 30):
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: str, merge_after: int = 30,
+                 present: str = "true"):
         self.spark, self.path, self.keys, self.schema, self.merge_after = spark, path.rstrip("/"), keys, schema, merge_after
+        self.present = present
 
     def _folder(self, kind: str, run: str) -> str:
         return f"{self.path}/kind={kind}/run={run}"
@@ -42,11 +45,11 @@ class RunTable:
         rows = (self.spark.read.schema(f"{self.schema}, kind string, run string").option("basePath", self.path)
                 .parquet(*folders).drop("kind"))
         if len(folders) == 1:
-            return rows.drop("run")
+            return rows.drop("run").where(self.present)
         columns = [c for c in rows.columns if c != "run"]
         rest = [c for c in columns if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), "run").alias("_row"))
-        return newest.select(*self.keys, "_row.*").select(*columns)
+        return newest.select(*self.keys, "_row.*").select(*columns).where(self.present)
 
     def write(self, rows: DataFrame, run: str) -> DataFrame:
         """Stores the rows that a run adds or changes; returns the current table.

@@ -10,6 +10,7 @@ from conftest import scale_folder
 
 import model
 from iocpulse import entrypoints as E
+from iocpulse.operators import origins as O
 
 HOUR = dt.timedelta(hours=1)
 
@@ -110,6 +111,33 @@ def test_follow_suggestions(spark, case):
     assert found(E.follow_suggestions(spark, case.folder)) == sorted(want, key=str) and want
 
 
+@pytest.mark.parametrize("gap,least", [(5, 3), (600, 3), (600, 1)])
+def test_coordinated_accounts(spark, case, gap, least):
+    times = defaultdict(lambda: defaultdict(list))
+    for line, _, t, ts in case.mentions:
+        if case.posts[line]["user_id"] is not None:
+            times[case.posts[line]["user_id"]][t].append(ts)
+    pairs = Counter()
+    by_token = defaultdict(list)
+    for user, tokens in times.items():
+        for t in tokens:
+            by_token[t].append(user)
+    for t, users in by_token.items():
+        for a in users:
+            pairs.update((a, b) for b in users if a < b and any(
+                abs(x - y) <= gap * dt.timedelta(minutes=1) for x in times[a][t] for y in times[b][t]))
+    want = [(a, b, n, len(times[a]), len(times[b])) for (a, b), n in pairs.items() if n >= least]
+    assert found(E.coordinated_accounts(spark, case.folder, gap, least)) == sorted(want, key=str)
+
+
+def test_accounts_meet_at_exactly_the_gap(spark):
+    at = lambda s: dt.datetime(2024, 3, 4, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)
+    rows = [(t, u, at(s)) for t in "xyz" for u, s in ((1, 0), (1, 7), (2, 307), (3, 608), (3, -9999))] + [("x", None, at(0))]
+    times = O.account_times(spark.createDataFrame(rows, "token string, user_id bigint, ts timestamp"))
+    assert found(O.coordinated_accounts(times)) == [(1, 2, 3, 3, 3)]
+    assert found(O.coordinated_accounts(times, least=4)) == []
+
+
 def test_term_yield(spark, case):
     split = lambda text: [w.lower() for w in re.split(r"[\W]+", text or "") if w]
     want = {tuple(w): [0, 0, 0] for w in (split(r["term"]) for r in case.table("tracked_terms")) if w}

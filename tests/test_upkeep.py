@@ -14,6 +14,7 @@ from iocpulse.operators.backtest import alert_backtest
 from iocpulse.operators.counts import index_documents
 from iocpulse.plans.archive import ArchiveRun
 from iocpulse.plans.daily import catch_up, counts_table, daily_update, repair_counts
+from iocpulse.plans.erase import erase_posts, store_archive
 from iocpulse.sinks.index import read_index, write_index
 from iocpulse.sinks.runs import RunTable
 from iocpulse.sources.tables import text_lines
@@ -114,6 +115,33 @@ def test_repair_replaces_only_what_differs(spark, scratch):
     assert rows(table.read().drop("runs")) == rows(complete)
 
 
+# ---------------------------------------------------------------- deleted posts
+
+def test_deleted_posts_leave_archive_counts_trends_and_index(spark, scratch):
+    def numbered(day, hour, text, post_id):
+        return post(day, hour, text).replace("{", '{"id":%s,' % post_id, 1)
+
+    notice = '{"delete":{"status":{"id":%s}}}'
+    lines = [
+        (1, 4, numbered(4, 1, f"{HASH} {HASH}", 10)), (2, 4, numbered(4, 1, HASH, 11)), (3, 4, numbered(4, 2, HASH, 12)),
+        (4, 5, numbered(4, 1, f"{HASH} {HASH}", 10)), (5, 5, numbered(5, 3, LINK, 13)), (5, 5, numbered(5, 3, LINK, 13)),
+        (6, 6, numbered(6, 3, LINK, 13)), (7, 7, post(6, 4, LINK)), (8, 7, "no json"),
+        (9, 8, notice % 10), (10, 8, notice % 13), (11, 8, notice % 13), (12, 8, notice % 99), (13, 8, notice % '"12"')]
+    log = landed(spark, lines)
+    store_archive(log, scratch)
+    before = ArchiveRun(spark, f"{scratch}/before").trends(log).selectExpr("*", "1L as runs")
+    counts_table(spark, f"{scratch}/counts").write(before, "0")
+    write_index(spark, index_documents(before), f"{scratch}/index")
+    want = rows(ArchiveRun(spark, f"{scratch}/after").trends(log.where("line_id not in (1, 4, 5, 6)")))
+    for run, erased in (("1", [0, 0, 4]), ("2", [0, 0, 0])):
+        found = erase_posts(spark, scratch, run)
+        assert rows(found.drop("erased")) == want and sorted(r.erased for r in found.collect()) == erased
+        assert rows(read_index(spark, f"{scratch}/index"), "token", "window_start", "count") == [(t, ws, n) for t, ws, _, n, *_ in want]
+        assert {r.line_id for r in spark.read.parquet(f"{scratch}/archive").collect()} == {2, 3, *range(7, 14)}
+    bulk = [r.value for r in spark.read.text(f"{scratch}/index/bulk").collect()]
+    assert sum(v.startswith('{"delete"') for v in bulk) == 2
+
+
 # ---------------------------------------------------------------- text archive
 
 def test_text_archive_and_its_rerun(spark, scratch):
