@@ -13,6 +13,7 @@ id or append only keys they do not hold yet.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from iocpulse.functions import indicators as I
-from iocpulse.operators.counts import index_documents
+from iocpulse.operators.counts import index_documents, latest_stored_counts
 from iocpulse.operators.feed import broadcast_if_small, select_stream_feed, stream_feed_flag
 from iocpulse.operators.posts import POST_COLUMNS, classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
 from iocpulse.sinks.tables import append_outbox
-from iocpulse.streaming.processor import OUTPUT_SCHEMA, TrendAlertProcessor
+from iocpulse.streaming.processor import OUTPUT_SCHEMA, TrendAlertProcessor, earlier_state
 from iocpulse.streaming.source import (
     MARKER_IDS, date_files, distinct_line_stream, is_marker, landing_stream, stream_settings)
 
@@ -91,12 +92,16 @@ def count_stream(mentions: DataFrame, window: str = "1 hour") -> DataFrame:
 
 
 def trend_stream(counts: DataFrame, size: int = 5, slide: int = 1, tolerance: float = 0.01,
-                 cooldown_hours: float | None = 24, alert_ttl_ms: int | None = None) -> DataFrame:
-    """Counts labelled by trend, with an is_alert flag, by the keyed state processor."""
+                 cooldown_hours: float | None = 24, alert_ttl_ms: int | None = None, earlier: DataFrame | None = None) -> DataFrame:
+    """Counts labelled by trend, with an is_alert flag, by the keyed state processor.
+
+    `earlier` is the state to start with (see ``earlier_state``); only the first micro-batch reads it.
+    """
     cooldown = None if cooldown_hours is None else int(round(cooldown_hours * 3600))
     proc = TrendAlertProcessor(size, slide, tolerance, cooldown, alert_ttl_ms)
     mode = "none" if alert_ttl_ms is None else "ProcessingTime"
-    return counts.groupBy("token").transformWithStateInPandas(proc, OUTPUT_SCHEMA, "Append", mode)
+    start = None if earlier is None else earlier.groupBy("token")
+    return counts.groupBy("token").transformWithStateInPandas(proc, OUTPUT_SCHEMA, "Append", mode, start)
 
 
 # ---------------------------------------------------------------- jobs
@@ -289,15 +294,19 @@ def counts_table_stream(spark: SparkSession, counts: str) -> DataFrame:
 
 def stream_trends(spark: SparkSession, counts: str, out: str, checkpoint: str, size: int = 5, slide: int = 1,
                   tolerance: float = 0.01, cooldown_hours: float | None = 24, alert_ttl_ms: int | None = None,
-                  lead_in: str = "Rising indicator: ") -> None:
+                  lead_in: str = "Rising indicator: ", earlier: DataFrame | None = None, since: dt.datetime | None = None) -> None:
     """Counts table to trends, trend lines and alerts, through the keyed state processor.
 
     Writes under `out`, per micro-batch: ``trends/`` (counts with state and
     is_alert) and ``trend_lines/`` (text '<token>: <STATE>'); alerts are
-    appended to ``outbox/``, idempotent on (token, window_end).
+    appended to ``outbox/``, idempotent on (token, window_end).  `earlier` is
+    the state to start with, `since` the start of the first window to take.
     """
     stream_settings(spark, rocksdb=True)
-    trends = trend_stream(counts_table_stream(spark, counts), size, slide, tolerance, cooldown_hours, alert_ttl_ms)
+    taken = counts_table_stream(spark, counts)
+    if since is not None:
+        taken = taken.where(F.col("window_start") >= F.lit(since))
+    trends = trend_stream(taken, size, slide, tolerance, cooldown_hours, alert_ttl_ms, earlier)
     base = out.rstrip("/")
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
@@ -311,6 +320,23 @@ def stream_trends(spark: SparkSession, counts: str, out: str, checkpoint: str, s
     run(trends.writeStream.foreachBatch(fan_out), checkpoint)
 
 
+def take_over(spark: SparkSession, counts: str, out: str, checkpoint: str, stored: DataFrame, sent: DataFrame,
+              takeover: dt.datetime) -> None:
+    """``stream_trends`` for windows from `takeover` on, continuing the counts and alerts of an earlier run.
+
+    `stored` are its stored counts, of which windows before `takeover` count,
+    and `sent` its alerts up to then; they stay in the outbox as they are.
+    Both are read when the job first starts; a restart goes on from the
+    checkpoint alone.
+    """
+    told = sent.where(F.col("window_end") <= F.lit(takeover))
+    begun = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets/0")
+    if not begun.getFileSystem(spark._jsc.hadoopConfiguration()).exists(begun):
+        append_outbox(spark, told, f"{out.rstrip('/')}/outbox")
+    before = latest_stored_counts(stored).where(F.col("window_start") < F.lit(takeover))
+    stream_trends(spark, counts, out, checkpoint, earlier=earlier_state(before, told), since=takeover)
+
+
 def stream_index(spark: SparkSession, counts: str, out: str, checkpoint: str, index: str = "indicators") -> None:
     """Counts table to search-index documents with stable ids, written per micro-batch."""
     stream_settings(spark)

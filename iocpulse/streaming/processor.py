@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 OUTPUT_SCHEMA = (
@@ -36,6 +38,22 @@ def label(total: int, entries: int, last: int, tolerance: float) -> str:
     return "INCREASING" if change > 0 else "DECREASING"
 
 
+def earlier_state(counts: DataFrame, alerts: DataFrame, size: int = 5) -> DataFrame:
+    """State that an earlier run left, one row per token, for the processor to start with.
+
+    `counts` has one row per token and hour, `alerts` the (token, window_end)
+    of sent alerts.
+    """
+    newest = Window.partitionBy("token").orderBy(F.desc("window_end"))
+    last = counts.select("token", "window_end", "cnt", F.row_number().over(newest).alias("place")).where(F.col("place") <= size)
+    entry = F.struct(F.unix_seconds("window_end").alias("end"), F.col("cnt").cast("bigint").alias("cnt"))
+    last = last.groupBy("token").agg(F.array_sort(F.collect_list(entry)).alias("last"))
+    seen = counts.groupBy("token").agg(F.count("*").alias("seen"))
+    told = alerts.groupBy("token").agg(F.max(F.unix_seconds("window_end")).alias("alert"))
+    return last.join(seen, "token").join(told, "token", "full").select(
+        "token", F.col("last.end").alias("ends"), F.col("last.cnt").alias("cnts"), "seen", "alert")
+
+
 class TrendAlertProcessor(StatefulProcessor):
     """Labels each count by trend and flags alerts.
 
@@ -60,8 +78,18 @@ class TrendAlertProcessor(StatefulProcessor):
         else:
             self.alert = handle.getValueState("alert", ALERT_SCHEMA, self.alert_ttl_ms)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        for r in initialState.itertuples(index=False):
+            if r.ends is not None:
+                self.history.update(([int(e) for e in r.ends], [int(c) for c in r.cnts], int(r.seen)))
+            if not pd.isna(r.alert):
+                self.alert.update((int(r.alert),))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
+        frames = [f for f in rows if len(f)]
+        if not frames:  # A token that only the earlier state holds.
+            return
+        pdf = pd.concat(frames, ignore_index=True).sort_values("window_end", kind="stable")
         if self.history.exists():
             h = self.history.get()
             ends, cnts, seen = list(h[0]), list(h[1]), int(h[2])

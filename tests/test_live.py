@@ -101,3 +101,28 @@ def test_a_service_keeps_running_until_it_is_stopped(spark, scratch):
     assert all(query.isActive for query in queries)
     for query in queries:
         query.stop()
+
+
+def test_a_run_takes_over_from_an_earlier_one(spark, scratch):
+    own = spark.newSession()
+    at = lambda hour: dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour)
+    row = lambda token, hour, n: (token, at(hour), at(hour + 1), n, at(hour))
+    # From hour 10 on.  "a" has seven earlier counts, "b" an alert only, "c" nothing; "d" does not return.
+    earlier = [row("a", h, n) for h, n in enumerate((90, 90, 4, 4, 4, 4, 4))] + [row("d", 1, 1), row("c", 12, 50)]
+    stored = spark.createDataFrame([(*r, at(0)) for r in earlier] + [(*row("a", 6, 99), at(-1))], f"{J.COUNTS_SCHEMA}, written_at timestamp")
+    sent = spark.createDataFrame([("b", at(9), "sent"), ("a", at(-20), "sent"), ("c", at(11), "after")], "token string, window_end timestamp, message string")
+    new = [[row("a", 9, 500), row("a", 10, 4), row("b", 10, 1), row("c", 10, 1)],
+           [row("a", 11, 9), row("a", 12, 10), row("b", 33, 9), row("c", 12, 9), row("a", 40, 99)]]
+    for n, counts in enumerate(new):
+        deliver(spark, f"{scratch}/counts", counts, J.COUNTS_SCHEMA, n)
+        # The restart is given no earlier state, since it must not need any.
+        J.take_over(own, f"{scratch}/counts", f"{scratch}/out", f"{scratch}/ck", *(x.limit(0) if n else x for x in (stored, sent)), at(10))
+    found = spark.read.parquet(f"{scratch}/out/trends").drop("batch_id")
+    before = [r for r in earlier if r[1] < at(10)]
+    taken = spark.createDataFrame(before + [r for part in new for r in part if r[1] >= at(10)], J.COUNTS_SCHEMA)
+    want = counts_with_trends(taken).where(f"window_start >= timestamp_seconds({at(10).timestamp()})").checkpoint()
+    assert set(map(tuple, found.drop("is_alert").collect())) == set(map(tuple, want.collect()))
+    alerts = {tuple(r) for r in trend_alerts(rising_trends(want), 24, prior=sent.where("message = 'sent'")).collect()}
+    assert {(r.token, r.window_end) for r in found.where("is_alert").collect()} == alerts and len(alerts) == 4
+    outbox = spark.read.parquet(f"{scratch}/out/outbox").collect()
+    assert len(outbox) == 6 and {(r.token, r.window_end.hour) for r in outbox if r.message == "sent"} == {("b", 9), ("a", 4)}
