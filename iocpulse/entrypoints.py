@@ -450,7 +450,7 @@ def hourly_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next-hour forecast per token over the stored history with this run's counts upserted."""
     from iocpulse.operators.forecast import hourly_count_forecast as run
     merged = C.upsert_counts(C.latest_stored_counts(S.stored_counts(spark, folder)), _counts(spark, folder))
-    return run(merged)
+    return run(write_table(merged, scratch_folder(spark, "merged_counts")))
 
 
 # ---------------------------------------------------------------- operations reports

@@ -182,19 +182,20 @@ def test_forecast_matches_hour_by_hour_recursion(spark):
     from iocpulse.operators.forecast import hourly_count_forecast
 
     base = dt.datetime(2024, 3, 4)
-    series = {"a": {0: 4, 1: 6, 5: 2}, "b": {3: 1}, "c": {0: 1, 1: 1, 2: 1, 3: 40}}
+    series = {"a": {0: 4, 1: 6, 5: 2}, "b": {3: 1}, "c": {2: 1, 3: 1, 4: 1, 5: 40}, "silent": {0: 1, 1: 1, 2: 40}}
     rows = [(t, base + dt.timedelta(hours=h), c) for t, hs in series.items() for h, c in hs.items()]
     counts = spark.createDataFrame(rows, "token string, window_start timestamp, cnt bigint")
     got = {r.token: r for r in hourly_count_forecast(counts, alpha=0.5).collect()}
     for t, hs in series.items():
         level = 0.0
-        for h in range(min(hs), max(hs) + 1):
+        for h in range(6):
             level = 0.5 * hs.get(h, 0) + 0.5 * level
         r = got[t]
         assert abs(r.forecast - level) < 1e-9
-        assert _utc(r.forecast_start) == base + dt.timedelta(hours=max(hs) + 1)
+        assert _utc(r.forecast_start) == base + dt.timedelta(hours=6)
         assert r.last_cnt == hs[max(hs)] and r.history_hours == len(hs)
-    assert got["c"].burst and not got["b"].burst
+    assert got["c"].burst and not got["b"].burst and not got["silent"].burst
+    assert hourly_count_forecast(counts.limit(0)).count() == 0
 
 
 def test_kind_daily_trends(spark, mentions):
