@@ -73,7 +73,9 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by form, a digest of those spans, and all spans."""
     found = personal.find_personal_data(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    # array_remove leaves the spans of other kinds.
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(personal.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal.span_list("spans"), 256).alias("base_sha256"),
                         personal.span_list(F.concat("spans", "learned")).alias("spans"))

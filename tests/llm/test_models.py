@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from iocpulse.llm import embeddings, language, likelihood, mixture, personal, quality, tokens, toxicity
+from iocpulse.llm import embeddings, language, likelihood, mixture, personal, quality, queries, tokens, toxicity
 from iocpulse.llm.training import in_fold
 
 ODD = [None, "", " \n\n ", "42!", "a" * 30_000, "wörter " * 9_000]
@@ -157,6 +157,14 @@ def test_contexts_reveal_identifiers_of_unknown_form(docs):
     assert personal.find_personal_data(table.limit(0)).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(docs, scratch, spark):
+    # Addresses and numbers made up for the test.
+    texts = ["a@b.example c@d.example e@f.example 10.0.0.1", "card 4111 1111 1111 1111 at 10.0.0.1, 10.0.0.2", "call +1 (555) 010-9999", "nothing", None]
+    docs(texts).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.personal_data(spark, scratch).collect()}
+    assert found == {0: (3, 1, 0, 0), 1: (0, 2, 1, 0), 2: (0, 0, 0, 1), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
+
+
 def test_contexts_reveal_grouped_numbers_and_identifiers_without_digits(docs):
     # Contacts are made up for the test.
     hidden = ["555 123 4567", "(555) 123-4567", "555 - 123 - 4567", "jane.doe[at]site", "jane_doe", "@janedoe"]
