@@ -14,7 +14,7 @@ Sub-packages:
 ``sources``    archive and stream readers for the landing log and state tables
 ``operators``  table-level steps: posts, tokens, counts, trends, feed, reports
 ``plans``      whole jobs built from the operators (archive, resume)
-``streaming``  Structured Streaming jobs and the keyed trend/alert processor
+``streaming``  Structured Streaming jobs and the keyed trend and alert state
 ``sinks``      outbox, quarantine, counts table and search-index writers
 """
 

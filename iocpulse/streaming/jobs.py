@@ -27,7 +27,7 @@ from iocpulse.operators.posts import POST_COLUMNS, classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
 from iocpulse.sinks.tables import append_outbox
-from iocpulse.streaming.processor import OUTPUT_SCHEMA, TrendAlertProcessor, earlier_state
+from iocpulse.streaming.processor import TrendState, earlier_state
 from iocpulse.streaming.source import (
     MARKER_IDS, date_files, distinct_line_stream, is_marker, landing_stream, stream_settings)
 
@@ -50,6 +50,12 @@ def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = Non
     return list(q.recentProgress)
 
 
+def _begun(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a job with this checkpoint has started a micro-batch."""
+    first = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets/0")
+    return first.getFileSystem(spark._jsc.hadoopConfiguration()).exists(first)
+
+
 def dropped_rows(progress: list[dict]) -> list[tuple[int, int]]:
     """(batch id, rows dropped by the watermark) of every batch that dropped rows."""
     out = []
@@ -91,19 +97,6 @@ def count_stream(mentions: DataFrame, window: str = "1 hour") -> DataFrame:
     )
 
 
-def trend_stream(counts: DataFrame, size: int = 5, slide: int = 1, tolerance: float = 0.01,
-                 cooldown_hours: float | None = 24, alert_ttl_ms: int | None = None, earlier: DataFrame | None = None) -> DataFrame:
-    """Counts labelled by trend, with an is_alert flag, by the keyed state processor.
-
-    `earlier` is the state to start with (see ``earlier_state``); only the first micro-batch reads it.
-    """
-    cooldown = None if cooldown_hours is None else int(round(cooldown_hours * 3600))
-    proc = TrendAlertProcessor(size, slide, tolerance, cooldown, alert_ttl_ms)
-    mode = "none" if alert_ttl_ms is None else "ProcessingTime"
-    start = None if earlier is None else earlier.groupBy("token")
-    return counts.groupBy("token").transformWithStateInPandas(proc, OUTPUT_SCHEMA, "Append", mode, start)
-
-
 # ---------------------------------------------------------------- jobs
 
 def stream_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -295,29 +288,34 @@ def counts_table_stream(spark: SparkSession, counts: str) -> DataFrame:
 def stream_trends(spark: SparkSession, counts: str, out: str, checkpoint: str, size: int = 5, slide: int = 1,
                   tolerance: float = 0.01, cooldown_hours: float | None = 24, alert_ttl_ms: int | None = None,
                   lead_in: str = "Rising indicator: ", earlier: DataFrame | None = None, since: dt.datetime | None = None) -> None:
-    """Counts table to trends, trend lines and alerts, through the keyed state processor.
+    """Counts table to trends, trend lines and alerts, with keyed state.
 
     Writes under `out`, per micro-batch: ``trends/`` (counts with state and
     is_alert) and ``trend_lines/`` (text '<token>: <STATE>'); alerts are
-    appended to ``outbox/``, idempotent on (token, window_end).  `earlier` is
-    the state to start with, `since` the start of the first window to take.
+    appended to ``outbox/``, idempotent on (token, window_end); ``state/``
+    holds each token's last counts and latest alert.  `earlier` is the state
+    to start with, read when the job first starts, `since` the start of the
+    first window to take.
     """
-    stream_settings(spark, rocksdb=True)
+    stream_settings(spark)
     taken = counts_table_stream(spark, counts)
     if since is not None:
         taken = taken.where(F.col("window_start") >= F.lit(since))
-    trends = trend_stream(taken, size, slide, tolerance, cooldown_hours, alert_ttl_ms, earlier)
     base = out.rstrip("/")
+    state = TrendState(spark, f"{base}/state", size, slide, tolerance, cooldown_hours, alert_ttl_ms)
+    if earlier is not None and not _begun(spark, checkpoint):
+        state.start_with(earlier)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/trends/batch_id={batch_id}")
+        state.label(batch, batch_id).write.mode("overwrite").parquet(f"{base}/trends/batch_id={batch_id}")
         saved = spark.read.parquet(f"{base}/trends/batch_id={batch_id}")
         saved.select(F.concat_ws(": ", "token", "state").alias("line")).write.mode("overwrite").text(
             f"{base}/trend_lines/batch_id={batch_id}")
         alerts = alert_messages(saved.where(F.col("is_alert")).select("token", "window_end"), lead_in)
         append_outbox(spark, alerts, f"{base}/outbox")
+        state.keep(batch, alerts, batch_id)
 
-    run(trends.writeStream.foreachBatch(fan_out), checkpoint)
+    run(taken.writeStream.foreachBatch(fan_out), checkpoint)
 
 
 def take_over(spark: SparkSession, counts: str, out: str, checkpoint: str, stored: DataFrame, sent: DataFrame,
@@ -330,8 +328,7 @@ def take_over(spark: SparkSession, counts: str, out: str, checkpoint: str, store
     checkpoint alone.
     """
     told = sent.where(F.col("window_end") <= F.lit(takeover))
-    begun = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets/0")
-    if not begun.getFileSystem(spark._jsc.hadoopConfiguration()).exists(begun):
+    if not _begun(spark, checkpoint):
         append_outbox(spark, told, f"{out.rstrip('/')}/outbox")
     before = latest_stored_counts(stored).where(F.col("window_start") < F.lit(takeover))
     stream_trends(spark, counts, out, checkpoint, earlier=earlier_state(before, told), since=takeover)

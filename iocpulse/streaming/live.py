@@ -8,8 +8,8 @@ there are no line ids.  Three checkpointed queries do the work:
 * posts pass the feed selection, then the watermark, and are counted per
   token and hour; each count is appended to ``counts/`` once, when its window
   closes;
-* the counts table is read as a stream by one keyed processor, which labels
-  them and finds the alerts: ``trends/``, ``trend_lines/`` and, on request,
+* the counts table is read as a stream and, with each token's state, labelled
+  and searched for alerts: ``trends/``, ``trend_lines/`` and, on request,
   ``index/`` and ``outbox/``.
 
 Each query continues from its own checkpoint under ``checkpoints/``.  The
@@ -34,7 +34,8 @@ from iocpulse.operators.posts import classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
 from iocpulse.sinks.tables import append_outbox
-from iocpulse.streaming.jobs import count_stream, counts_table_stream, trend_stream
+from iocpulse.streaming.jobs import count_stream, counts_table_stream
+from iocpulse.streaming.processor import TrendState
 from iocpulse.streaming.source import stream_settings
 
 
@@ -79,20 +80,21 @@ class LiveRun:
 
     def read_counts(self, trigger: dict) -> StreamingQuery:
         """Starts the query that labels the counts and writes what follows from them."""
-        stream_settings(self.spark, rocksdb=True)
+        stream_settings(self.spark)
+        state = TrendState(self.spark, self.path("state"), cooldown_hours=DEFAULTS.alert_cooldown_hours)
 
         def fan_out(batch: DataFrame, batch_id: int) -> None:
             part = f"batch_id={batch_id}"
-            batch.withColumnRenamed("is_alert", "alert").write.mode("overwrite").parquet(self.path(f"trends/{part}"))
+            state.label(batch, batch_id).withColumnRenamed("is_alert", "alert").write.mode("overwrite").parquet(self.path(f"trends/{part}"))
             trends = self.spark.read.parquet(self.path(f"trends/{part}"))
             trends.select(F.concat_ws(": ", "token", "state")).write.mode("overwrite").text(self.path(f"trend_lines/{part}"))
             if self.index:
                 write_index(self.spark, index_documents(trends), self.path("index"), self.index, batch=batch_id)
             if self.outbox:
                 append_outbox(self.spark, alert_messages(trends.where("alert"), self.lead_in), self.path("outbox"))
+            state.keep(batch, trends.where("alert"), batch_id)
 
-        labelled = trend_stream(counts_table_stream(self.spark, self.path("counts")), cooldown_hours=DEFAULTS.alert_cooldown_hours)
-        return self._start(labelled, "trends", trigger, fan_out)
+        return self._start(counts_table_stream(self.spark, self.path("counts")), "trends", trigger, fan_out)
 
     def start(self, messages: DataFrame, **trigger) -> list[StreamingQuery]:
         """Starts or continues the run and returns its queries.

@@ -1,33 +1,30 @@
-"""Keyed state processor: trend labels and alert cooldown per token on a stream.
-
-Input rows are closed hourly counts of one token (token, window_start,
-window_end, cnt, first_ts).  State per token: the window ends and counts of
-its last `size` counts, the number of counts seen (for the slide) and the
-window end of its latest alert.  Rows of one micro-batch may arrive in any
-order, so they are sorted by window_end first; counts of later batches always
-close later windows.  The trend rule runs in numpy float32, rounding after
-each step exactly like the column form.
+"""Keyed state of the trend stream: labels and alert cooldown per token.
+
+State per token: its last counts, the number of counts seen (for the slide),
+and its latest alert with the time that was written.  It is kept in a
+``RunTable``, one run per micro-batch: a micro-batch reads what the ones before
+it left and writes the tokens it changes, so a repeated one gives the same
+rows.  Labels and alerts follow the rules of the archive run, as joins and
+windows over all tokens of a micro-batch at once.  Its counts may arrive in
+any order; counts of later micro-batches always close later windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-OUTPUT_SCHEMA = (
-    "token string, window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp, "
-    "state string, is_alert boolean"
+from iocpulse.operators.trends import rising_trends, rolling_summaries, token_trends, trend_alerts
+from iocpulse.sinks.runs import RunTable
+
+STATE_SCHEMA = (
+    "token string, last array<struct<window_end:timestamp,cnt:bigint>>, seen bigint, alert timestamp, alert_written timestamp"
 )
-HISTORY_SCHEMA = "ends array<bigint>, cnts array<bigint>, seen bigint"
-ALERT_SCHEMA = "last bigint"
 
 
 def label(total: int, entries: int, last: int, tolerance: float) -> str:
+    """The trend rule for a single summary, in numpy float32 like the column form."""
     f = np.float32
     if entries == 1:
         return "INCREASING"
@@ -38,89 +35,75 @@ def label(total: int, entries: int, last: int, tolerance: float) -> str:
     return "INCREASING" if change > 0 else "DECREASING"
 
 
+def _newest(counts: Column, size: int) -> Column:
+    return F.slice(F.array_sort(counts), F.greatest(F.size(counts) - size + 1, F.lit(1)), size)
+
+
 def earlier_state(counts: DataFrame, alerts: DataFrame, size: int = 5) -> DataFrame:
-    """State that an earlier run left, one row per token, for the processor to start with.
+    """State that an earlier run left, one row per token, for ``TrendState`` to start with.
 
     `counts` has one row per token and hour, `alerts` the (token, window_end)
     of sent alerts.
     """
-    newest = Window.partitionBy("token").orderBy(F.desc("window_end"))
-    last = counts.select("token", "window_end", "cnt", F.row_number().over(newest).alias("place")).where(F.col("place") <= size)
-    entry = F.struct(F.unix_seconds("window_end").alias("end"), F.col("cnt").cast("bigint").alias("cnt"))
-    last = last.groupBy("token").agg(F.array_sort(F.collect_list(entry)).alias("last"))
-    seen = counts.groupBy("token").agg(F.count("*").alias("seen"))
-    told = alerts.groupBy("token").agg(F.max(F.unix_seconds("window_end")).alias("alert"))
-    return last.join(seen, "token").join(told, "token", "full").select(
-        "token", F.col("last.end").alias("ends"), F.col("last.cnt").alias("cnts"), "seen", "alert")
-
-
-class TrendAlertProcessor(StatefulProcessor):
-    """Labels each count by trend and flags alerts.
-
-    `cooldown_seconds` None: only a token's first rising count alerts.
-    `alert_ttl_ms`: processing-time cooldown; the alert state expires that
-    long after it is written and a rising count alerts whenever no alert
-    state exists (requires timeMode 'ProcessingTime').
+    last = counts.groupBy("token").agg(
+        F.collect_list(F.struct("window_end", F.col("cnt").cast("bigint").alias("cnt"))).alias("all"), F.count("*").alias("seen"))
+    told = alerts.groupBy("token").agg(F.max("window_end").alias("alert"))
+    return last.select("token", _newest(F.col("all"), size).alias("last"), "seen").join(told, "token", "full").select(
+        "token", "last", "seen", "alert", F.when(F.col("alert").isNotNull(), F.current_timestamp()).alias("alert_written"))
+
+
+class TrendState:
+    """Labels counts by trend and flags alerts, with the state of each token kept at `path`.
+
+    `cooldown_hours` None: only a token's first rising count alerts.
+    `alert_ttl_ms`: processing-time cooldown; an alert is forgotten that long
+    after it is written, and a rising count alerts whenever none is known.
     """
 
-    def __init__(self, size: int = 5, slide: int = 1, tolerance: float = 0.01,
-                 cooldown_seconds: int | None = 24 * 3600, alert_ttl_ms: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, size: int = 5, slide: int = 1, tolerance: float = 0.01,
+                 cooldown_hours: float | None = 24, alert_ttl_ms: int | None = None):
+        self.table = RunTable(spark, path, ("token",), STATE_SCHEMA)
         self.size = size
         self.slide = slide
         self.tolerance = tolerance
-        self.cooldown = cooldown_seconds
+        self.cooldown = cooldown_hours if alert_ttl_ms is None else None
         self.alert_ttl_ms = alert_ttl_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.history = handle.getValueState("history", HISTORY_SCHEMA)
-        if self.alert_ttl_ms is None:
-            self.alert = handle.getValueState("alert", ALERT_SCHEMA)
-        else:
-            self.alert = handle.getValueState("alert", ALERT_SCHEMA, self.alert_ttl_ms)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        for r in initialState.itertuples(index=False):
-            if r.ends is not None:
-                self.history.update(([int(e) for e in r.ends], [int(c) for c in r.cnts], int(r.seen)))
-            if not pd.isna(r.alert):
-                self.alert.update((int(r.alert),))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if len(f)]
-        if not frames:  # A token that only the earlier state holds.
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("window_end", kind="stable")
-        if self.history.exists():
-            h = self.history.get()
-            ends, cnts, seen = list(h[0]), list(h[1]), int(h[2])
-        else:
-            ends, cnts, seen = [], [], 0
-        last_alert = None
-        if self.alert.exists():
-            last_alert = self.alert.get()[0]
-        out = []
-        for r in pdf.itertuples(index=False):
-            end_s = int(pd.Timestamp(r.window_end).timestamp())
-            ends = (ends + [end_s])[-self.size:]
-            cnts = (cnts + [int(r.cnt)])[-self.size:]
-            seen += 1
-            if seen % self.slide:
-                continue
-            state = label(sum(cnts), len(cnts), int(r.cnt), self.tolerance)
-            alert = False
-            if state == "INCREASING":
-                if self.alert_ttl_ms is not None or self.cooldown is None:
-                    alert = last_alert is None
-                else:
-                    alert = last_alert is None or end_s >= last_alert + self.cooldown
-                if alert:
-                    last_alert = end_s
-            out.append((r.token, r.window_start, r.window_end, int(r.cnt), r.first_ts, state, alert))
-        self.history.update((ends, cnts, seen))
-        if last_alert is not None and (not self.alert.exists() or self.alert.get()[0] != last_alert):
-            self.alert.update((last_alert,))
-        if out:
-            yield pd.DataFrame(out, columns=["token", "window_start", "window_end", "cnt", "first_ts", "state", "is_alert"])
-
-    def close(self) -> None:
-        pass
+    @staticmethod
+    def _run(batch_id: int) -> str:
+        return f"{batch_id + 1:012d}"
+
+    def start_with(self, earlier: DataFrame) -> None:
+        """Keeps the rows of ``earlier_state`` for the first micro-batch."""
+        self.table.write(earlier, self._run(-1))
+
+    def label(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """The counts of a micro-batch with their `state` and `is_alert`."""
+        before = self.table.read(before=self._run(batch_id)).join(counts.select("token").distinct(), "token", "left_semi")
+        past = before.select("token", F.explode("last").alias("count")).select("token", "count.*")
+        keep = ("window_start", "first_ts")
+        rolled = rolling_summaries(counts.unionByName(past, allowMissingColumns=True), self.size, keep=keep)
+        trends = token_trends(rolled, self.tolerance, keep=keep).where(F.col("window_start").isNotNull())
+        if self.slide != 1:
+            number = F.coalesce("seen", F.lit(0)) + F.row_number().over(Window.partitionBy("token").orderBy("window_end"))
+            trends = trends.join(before.select("token", "seen"), "token", "left").withColumn("number", number)
+            trends = trends.where(F.col("number") % self.slide == 0)
+        told = before.where(F.col("alert").isNotNull())
+        if self.alert_ttl_ms is not None:
+            told = told.where(F.unix_millis("alert_written") + self.alert_ttl_ms > F.unix_millis(F.current_timestamp()))
+        alerts = trend_alerts(rising_trends(trends), self.cooldown, told.select("token", F.col("alert").alias("window_end")))
+        return trends.join(alerts.withColumn("is_alert", F.lit(True)), ["token", "window_end"], "left").select(
+            "token", "window_start", "window_end", "cnt", "first_ts", "state", F.coalesce("is_alert", F.lit(False)).alias("is_alert"))
+
+    def keep(self, counts: DataFrame, alerts: DataFrame, batch_id: int) -> None:
+        """Keeps the state after a micro-batch, given its counts and alerts."""
+        fresh = counts.groupBy("token").agg(F.collect_list(F.struct("window_end", "cnt")).alias("fresh"), F.count("*").alias("n"))
+        told = alerts.groupBy("token").agg(F.max("window_end").alias("told"))
+        before = self.table.read(before=self._run(batch_id))
+        none = F.array().cast("array<struct<window_end:timestamp,cnt:bigint>>")
+        every = F.concat(F.coalesce("last", none), "fresh")
+        self.table.write(fresh.join(before, "token", "left").join(told, "token", "left").select(
+            "token", _newest(every, self.size).alias("last"), (F.coalesce("seen", F.lit(0)) + F.col("n")).alias("seen"),
+            F.coalesce("told", "alert").alias("alert"),
+            F.when(F.col("told").isNotNull(), F.current_timestamp()).otherwise(F.col("alert_written")).alias("alert_written")),
+            self._run(batch_id))

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from iocpulse.operators.trends import counts_with_trends, rising_trends, trend_alerts
 from iocpulse.sinks.index import read_index
@@ -126,3 +128,20 @@ def test_a_run_takes_over_from_an_earlier_one(spark, scratch):
     assert {(r.token, r.window_end) for r in found.where("is_alert").collect()} == alerts and len(alerts) == 4
     outbox = spark.read.parquet(f"{scratch}/out/outbox").collect()
     assert len(outbox) == 6 and {(r.token, r.window_end.hour) for r in outbox if r.message == "sent"} == {("b", 9), ("a", 4)}
+
+
+def test_trend_state_of_many_tokens(spark, scratch):
+    own = spark.newSession()
+    hours = [(0, 1), (2, 3)]  # Two deliveries of two hours each.
+    for n, part in enumerate(hours):
+        counts = own.range(20_000).select(F.concat(F.lit("/tmp/"), "id").alias("token"), F.explode(F.array(*map(F.lit, part))).alias("hour"))
+        at = lambda hour: F.timestamp_seconds(F.lit(1_709_510_400) + hour * 3600)
+        counts.select("token", at(F.col("hour")).alias("window_start"), at(F.col("hour") + 1).alias("window_end"),
+                      (F.col("hour") + 1).cast("bigint").alias("cnt"), at(F.col("hour")).alias("first_ts")).write.mode("append").parquet(f"{scratch}/counts")
+        began = time.monotonic()
+        J.stream_trends(own, f"{scratch}/counts", f"{scratch}/out", f"{scratch}/ck", slide=2, alert_ttl_ms=3_600_000)
+        assert time.monotonic() - began < 60
+    found = spark.read.parquet(f"{scratch}/out/trends")
+    # Every second count is labelled; the second alert is held back, as the first was written within the hour.
+    assert {tuple(r) for r in found.groupBy("cnt", "state", "is_alert").count().collect()} == {
+        (2, "INCREASING", True, 20_000), (4, "INCREASING", False, 20_000)}
