@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -213,6 +214,20 @@ def test_near_embeddings_equal_brute_force(spark):
     assert embeddings.near_embeddings(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_embeddings_takes_bounded_memory():
+    rng = np.random.default_rng(3)
+    vectors = (1 + rng.normal(size=(8_000, 16)) * 0.05).astype(np.float32)
+    table = pd.DataFrame({"id": np.arange(8_000), "vector": list(vectors), "copies": 1, "size": 16, "shard": 0, "order": rng.permutation(8_000)})
+    shard = embeddings._build(table)
+    tracemalloc.start()
+    found = embeddings._links(0.9, 0.995)(table[:3_000], shard)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    assert (found[found.n_links > 0].n_links == 7_999).all() and (found.n_links > 0).sum() == 3_000
+    assert set(found[found.n_links == 0].b) == {0} and len(set(found.a)) == 8_000
+
+
 def test_one_of_several_copies_stays_whatever_their_ids(spark, docs):
     import corpus_pipeline
 
