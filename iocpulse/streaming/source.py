@@ -30,8 +30,8 @@ def stream_settings(spark: SparkSession, rocksdb: bool = False) -> None:
     * no empty micro-batches: a window closes in the first batch *with data*
       after the watermark passed its end, so a late row landing in that batch
       still counts;
-    * with `rocksdb`, the RocksDB state store, which the keyed state processor
-      requires and which suits state larger than memory.  The provider is
+    * with `rocksdb`, the RocksDB state store, which suits state larger than
+      memory.  The provider is
       fixed in a query's checkpoint when it first starts.
     """
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
