@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from iocpulse.functions import indicators as I
 from iocpulse.operators.feed import broadcast_if_small
+from iocpulse.session import scratch_folder
+from iocpulse.sinks.tables import write_table
 from iocpulse.sources.tables import hour_start
 
 
@@ -106,29 +108,28 @@ def _gap(minutes: int) -> int:
 def coordinated_accounts(times: DataFrame, gap_minutes: int = 5, least: int = 3) -> DataFrame:
     """Pairs of accounts that mention at least `least` of the same tokens within `gap_minutes` of each other.
 
-    `times` is the table of ``account_times`` for the same gap.  Two accounts
-    that meet on `least` tokens also meet on one that is not among the
-    `least` - 1 most widespread tokens of either.  So pairs are looked for
-    without those, which spares the tokens that everyone mentions, and only
-    the pairs found are then compared on all their tokens.
+    `times` is the table of ``account_times`` for the same gap.  Accounts are
+    compared only where they mention the same token in the same or the next
+    slot, never on all their mentions.  Accounts with too few tokens are left
+    out first, and tokens are numbered, so that a meeting is three numbers.
     """
     gap = _gap(gap_minutes)
+    spark = times.sparkSession
     own = times.select("token", "user_id").distinct()
-    spread = own.groupBy("token").agg(F.count("*").alias("accounts"))
-    widest = Window.partitionBy("user_id").orderBy(F.desc("accounts"), F.desc("token"))
-    common = own.join(spread, "token").withColumn("place", F.row_number().over(widest)).where(F.col("place") < least)
-    rare = times.join(common.select("token", "user_id"), ["token", "user_id"], "left_anti")
+    totals = own.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    # Written, so that every use sees the same numbers.
+    numbers = write_table(times.select("token").distinct().withColumn("number", F.monotonically_increasing_id()),
+                          scratch_folder(spark, "token_numbers"))
+    active = times.join(totals.select("user_id"), "user_id", "left_semi").join(numbers, "token")
 
-    def side(rows: DataFrame, name: str, *slots: int) -> DataFrame:
-        return rows.select("token", F.col("user_id").alias(f"user_{name}"), F.explode(F.array(*[F.col("slot") + s for s in slots])).alias("slot"),
-                           F.col("first").alias(f"first_{name}"), F.col("last").alias(f"last_{name}"))
+    def side(name: str, *slots: int) -> DataFrame:
+        return active.select("number", F.col("user_id").alias(f"user_{name}"), F.explode(F.array(*[F.col("slot") + s for s in slots])).alias("slot"),
+                             F.col("first").alias(f"first_{name}"), F.col("last").alias(f"last_{name}"))
 
     near = (F.col("first_b") - F.col("last_a") <= gap) & (F.col("first_a") - F.col("last_b") <= gap)
-    pairs = (side(rare, "a", 0).join(side(rare, "b", -1, 0, 1), ["token", "slot"]).where(near & (F.col("user_a") < F.col("user_b")))
-             .select("user_a", "user_b").distinct())
-    met = (pairs.join(side(times, "a", 0), "user_a").join(side(times, "b", -1, 0, 1), ["user_b", "token", "slot"]).where(near)
-           .groupBy("user_a", "user_b").agg(F.count_distinct("token").alias("tokens")).where(F.col("tokens") >= least))
-    totals = own.groupBy("user_id").agg(F.count("*").alias("n"))
+    meetings = side("a", 0).join(side("b", -1, 0, 1), ["number", "slot"]).where(near & (F.col("user_a") < F.col("user_b")))
+    met = (meetings.select("user_a", "user_b", "number").distinct().groupBy("user_a", "user_b").agg(F.count("*").alias("tokens"))
+           .where(F.col("tokens") >= least))
     for name in "ab":
         met = met.join(totals.select(F.col("user_id").alias(f"user_{name}"), F.col("n").alias(f"tokens_{name}")), f"user_{name}")
     return met.select("user_a", "user_b", "tokens", "tokens_a", "tokens_b")

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import re
+import time
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from conftest import scale_folder
+from pyspark.sql import functions as F
 
 import model
 from iocpulse import entrypoints as E
@@ -138,6 +140,18 @@ def test_accounts_meet_at_exactly_the_gap(spark):
     assert found(O.coordinated_accounts(times, least=4)) == []
 
 
+def test_an_account_that_meets_thousands_of_others(spark):
+    n = 20_000
+    # Account 0 mentions every token, one an hour; each other account mentions three in a row at the same times.
+    rows = spark.range(n).select("id", F.explode(F.array(*map(F.lit, (None, 1, 2, 3)))).alias("k")).select(
+        F.concat(F.lit("/tmp/"), "id").alias("token"), F.coalesce((F.col("id") + F.col("k")) % n + 1, F.lit(0)).alias("user_id"),
+        F.timestamp_seconds(F.col("id") * 3600).alias("ts"))
+    began = time.monotonic()
+    pairs = O.coordinated_accounts(O.account_times(rows)).groupBy("user_a", "tokens", "tokens_a", "tokens_b").count()
+    assert found(pairs) == [(0, 3, n, 3, n)]
+    assert time.monotonic() - began < 30
+
+
 def test_term_yield(spark, case):
     split = lambda text: [w.lower() for w in re.split(r"[\W]+", text or "") if w]
     want = {tuple(w): [0, 0, 0] for w in (split(r["term"]) for r in case.table("tracked_terms")) if w}
