@@ -57,10 +57,11 @@ def _begun(spark: SparkSession, checkpoint: str) -> bool:
 
 
 def dropped_rows(progress: list[dict]) -> list[tuple[int, int]]:
-    """(batch id, rows dropped by the watermark) of every batch that dropped rows."""
+    """(batch id, rows dropped as too late) of every batch that dropped rows."""
     out = []
     for p in progress:
         n = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+        n += ((p.get("observedMetrics") or {}).get("late") or {"mentions": 0})["mentions"]
         if n:
             out.append((int(p["batchId"]), int(n)))
     return out
@@ -209,7 +210,25 @@ def late_mentions(spark: SparkSession, progress: str, delay_seconds: int = 60, w
 COUNTS_SCHEMA = "token string, window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp"
 
 
-MENTIONS_SCHEMA = "line_id bigint, landed_at timestamp, ts timestamp, tokens array<string>"
+MENTIONS_SCHEMA = "line_id bigint, landed_at timestamp, ts timestamp, tokens array<string>, reached timestamp"
+
+
+def _reached(spark: SparkSession, hours: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Per landed hour the latest post time up to the hour two before it, in order of arrival.
+
+    `hours` has hour and latest (its latest post time), one row per landed
+    hour of a micro-batch.  The times that the next micro-batch needs are kept at `path`.
+    """
+    before = [None, None]
+    if batch_id:
+        before = list(spark.read.parquet(f"{path}/batch_id={batch_id - 1}").first())
+    rows = []
+    for hour, latest in hours.select("hour", F.unix_micros("latest")).orderBy("hour").collect():
+        rows.append((hour, before[0]))
+        before = [before[1], max((t for t in (before[1], latest) if t is not None), default=None)]
+    spark.createDataFrame([tuple(before)], "earlier bigint, last bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{path}/batch_id={batch_id}")
+    return spark.createDataFrame(rows, "hour bigint, reached bigint").select("hour", F.timestamp_micros("reached").alias("reached"))
 
 
 def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
@@ -223,7 +242,9 @@ def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str
     also one without posts, so the counting stream sees it as a micro-batch.
     A line that is delivered again, in the same file or a later one, counts
     once: its id is remembered in the RocksDB state store, which is not bound
-    by memory, and only the narrow rows are shuffled for it.  With `follows`
+    by memory, and only the narrow rows are shuffled for it.  Each row tells
+    how far post times had `reached` two landed hours before, which decides
+    whether its mentions are too late.  With `follows`
     and `terms` only selected posts are kept; rejected lines go to the table
     `quarantine` with their reason.
     """
@@ -244,9 +265,11 @@ def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str
         batch = batch.persist()
         none = F.array().cast("array<string>")
         posts = batch.where("ts is not null").select("line_id", "landed_at", "ts", F.coalesce("tokens", none).alias("tokens"), "hour")
-        hours = batch.groupBy("hour").agg(F.min("landed_at").alias("landed_at")).select(
-            F.lit(None).cast("bigint"), "landed_at", F.lit(None).cast("timestamp"), none, "hour")
-        posts.union(hours).repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(folder)
+        hours = batch.groupBy("hour").agg(F.min("landed_at").alias("landed_at"), F.max("ts").alias("latest"))
+        reached = _reached(spark, hours, f"{checkpoint.rstrip('/')}_reached", batch_id)
+        empty = hours.select(F.lit(None).cast("bigint"), "landed_at", F.lit(None).cast("timestamp"), none, "hour")
+        (posts.union(empty).join(F.broadcast(reached), "hour").repartition("hour").write.mode("overwrite")
+         .partitionBy("hour").parquet(folder))
         date_files(spark, folder)
         if quarantine:
             batch.where("reason is not null").select("line_id", "value", "reason").write.mode("overwrite").parquet(
@@ -257,22 +280,29 @@ def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str
 
 
 def stream_counts(spark: SparkSession, mentions: str, out: str, checkpoint: str, delay: str = "60 seconds",
-                  window: str = "1 hour") -> DataFrame:
+                  window: str = "1 hour", files_per_batch: int = 1) -> DataFrame:
     """Table of ``stream_mentions`` to closed hourly counts, appended to the counts table at `out`.
 
-    One landed hour is one micro-batch.  The file sink commits each
-    micro-batch once, so a window is written once also across restarts.
+    A window closes one landed hour after the one whose posts moved the
+    watermark past its end.  Later mentions are left out by what their rows
+    tell of the watermark then, so the counts are the same however many
+    landed hours (`files_per_batch`) a micro-batch takes; windows only leave
+    later with more.  The file sink commits each micro-batch once, so a
+    window is written once also across restarts.
     """
     stream_settings(spark)
-    posts = (spark.readStream.schema(MENTIONS_SCHEMA).option("maxFilesPerTrigger", "1").option("maxFileAge", "36500d")
+    posts = (spark.readStream.schema(MENTIONS_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "36500d")
              .option("recursiveFileLookup", "true").parquet(mentions))
     # An outer explode: the filter that Spark derives from a plain one would slip below the watermark,
     # and posts without an indicator would no longer move it.
-    mentions_seen = posts.withWatermark("ts", delay).select("ts", F.explode_outer("tokens").alias("token"))
-    counts = count_stream(mentions_seen.where(F.col("token").isNotNull()), window)
+    mentions_seen = posts.withWatermark("ts", delay).select("ts", "reached", F.explode_outer("tokens").alias("token"))
+    late = F.coalesce(F.window("ts", window).end <= F.col("reached") - F.expr(f"INTERVAL {delay}"), F.lit(False))
+    mentions_seen = mentions_seen.where(F.col("token").isNotNull()).withColumn("late", late)
+    mentions_seen = mentions_seen.observe("late", F.count_if("late").alias("mentions"))
+    counts = count_stream(mentions_seen.where(~F.col("late")), window)
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     progress = run(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    # Spark's own count of late rows (partial aggregates dropped by the watermark), per micro-batch.
+    # Late mentions per micro-batch, from the progress reports.
     drops = dropped_rows(progress)
     if drops:
         spark.createDataFrame(drops, "batch_id bigint, rows_dropped bigint").write.mode("append").parquet(

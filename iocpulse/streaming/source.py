@@ -82,9 +82,13 @@ def end_of_input_lines(spark: SparkSession, which: int) -> DataFrame:
     return spark.createDataFrame([row], LANDING_SCHEMA)
 
 
-def write_end_of_input(spark: SparkSession, folder: str) -> None:
-    """Appends the two end-of-input marker files to a landing folder, one file each."""
-    for i in range(2):
+def write_end_of_input(spark: SparkSession, folder: str, which: tuple[int, ...] = (0, 1)) -> None:
+    """Appends the two end-of-input marker files to a landing folder, one file each.
+
+    Each needs a micro-batch of its own.  A job that takes several files at
+    once runs after the first (`which` (0,)) and again after the second (1,).
+    """
+    for i in which:
         end_of_input_lines(spark, i).coalesce(1).write.mode("append").parquet(folder)
 
 

@@ -97,3 +97,21 @@ def test_stream_counts_close_one_batch_after_the_watermark(spark, scratch):
         J.stream_counts(own, f"{scratch}/mentions", f"{scratch}/counts", f"{scratch}/ck2")
     counts = own.read.parquet(f"{scratch}/counts").orderBy("window_start").collect()
     assert [r.cnt for r in counts] == [2, 1]
+
+
+def test_stream_counts_do_not_depend_on_the_hours_in_a_micro_batch(spark, scratch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", "UTC")
+    # The third hour comes in time for the window of hour 0, the fourth does not; hour 1 stays open until the end.
+    lines = [(1, 0, message(10, HASH)), (2, 1, message(1, "no indicator", hour=1)), (3, 2, message(20, HASH)),
+             (4, 3, message(30, HASH)), (5, 3, message(50, HASH, hour=1)), (6, 4, message(40, HASH))]
+    landed(own, lines).selectExpr("*", "unix_timestamp(date_trunc('HOUR', landed_at)) AS hour").repartition("hour").write.partitionBy("hour").parquet(
+        f"{scratch}/landing/lines")
+    date_files(own, f"{scratch}/landing/lines")
+    for marker in (None, 0, 1):
+        if marker is not None:
+            write_end_of_input(own, f"{scratch}/landing/end", (marker,))
+        J.stream_mentions(own, f"{scratch}/landing", f"{scratch}/mentions", f"{scratch}/ck1", files_per_batch=3)
+        counts = J.stream_counts(own, f"{scratch}/mentions", f"{scratch}/counts", f"{scratch}/ck2", files_per_batch=50)
+    assert [r.cnt for r in counts.orderBy("window_start").collect()] == [2, 1]
+    assert [r.rows_dropped for r in own.read.parquet(f"{scratch}/counts_dropped_rows").collect()] == [2]
