@@ -77,10 +77,13 @@ def per_batch_folder(path: str) -> Callable[[DataFrame, int], None]:
 # ---------------------------------------------------------------- stream building blocks
 
 def classified_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Distinct landed lines with their reject reason and post fields (see classify_lines)."""
+    """Landed lines with their reject reason and post fields (see classify_lines).
+
+    A line delivered again is still there: jobs drop it from the rows they
+    keep, so that whole messages are parsed where they are read and never shuffled.
+    """
     stream_settings(spark, rocksdb=True)
-    lines = distinct_line_stream(landing_stream(spark, landing, files_per_batch))
-    return classify_lines(lines)
+    return classify_lines(landing_stream(spark, landing, files_per_batch))
 
 
 def post_stream(classified: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def stream_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
 def stream_parse_posts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        files_per_batch: int | None = 1) -> DataFrame:
     posts = post_stream(classified_stream(spark, landing, files_per_batch)).select(*POST_COLUMNS)
-    run(posts.writeStream.format("parquet").option("path", out), checkpoint)
+    run(distinct_line_stream(posts).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -119,7 +122,7 @@ def stream_rejected_lines(spark: SparkSession, landing: str, out: str, checkpoin
                           files_per_batch: int | None = 1) -> DataFrame:
     c = classified_stream(spark, landing, files_per_batch)
     rejects = c.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-    run(rejects.writeStream.format("parquet").option("path", out), checkpoint)
+    run(distinct_line_stream(rejects).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -128,7 +131,7 @@ def stream_select_feed(spark: SparkSession, landing: str, out: str, checkpoint:
     posts = post_stream(classified_stream(spark, landing, files_per_batch))
     sel = select_stream_feed(posts, follows, terms, langs).select(
         "line_id", "ts", "text", "user_id", "followed", "term_match")
-    run(sel.writeStream.format("parquet").option("path", out), checkpoint)
+    run(distinct_line_stream(sel).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 
 
@@ -398,5 +401,5 @@ def stream_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: s
     """Rejected lines of the landing stream appended to a quarantine table."""
     c = classified_stream(spark, landing, files_per_batch)
     rejects = c.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
-    run(rejects.writeStream.format("parquet").option("path", out), checkpoint)
+    run(distinct_line_stream(rejects).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)

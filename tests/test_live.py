@@ -44,6 +44,17 @@ def test_a_line_delivered_again_in_a_later_file_counts_once(spark, scratch):
     assert [(r.line_id, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(2, "not_json")]
 
 
+def test_streams_remember_only_the_lines_they_keep(spark, scratch):
+    own = spark.newSession()
+    at = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    for n in range(2):  # The same three lines are delivered twice.
+        deliver(spark, f"{scratch}/landing", [(1, at, None, post(0, 10, HASH)), (2, at, None, "<html>"), (3, at, None, post(0, 20, LINK))],
+                LANDING_SCHEMA, n)
+        rejected = J.stream_rejected_lines(own, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    assert [(r.line_id, r.reason) for r in rejected.collect()] == [(2, "not_json")]
+    assert own.read.format("statestore").load(f"{scratch}/ck").count() == 1
+
+
 @pytest.fixture(scope="module")
 def feed(spark):
     follows = spark.createDataFrame([(1, "one", dt.datetime(2024, 1, 1))], "user_id bigint, screen_name string, followed_at timestamp")
