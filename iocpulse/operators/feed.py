@@ -122,7 +122,9 @@ def lookup_term_flag(posts: DataFrame, term_words: DataFrame, slots: int) -> Dat
     """
     lookup = term_lookup(term_words, slots).withColumn("_k", F.lit(1))
     p = posts.withColumn("_k", F.lit(1)).join(F.broadcast(lookup), "_k", "left").drop("_k")
-    p = p.withColumn("_pw", words(F.col("text")))
+    # The words leave through a one-row generator: a later filter on the match cannot be pushed below it,
+    # which would split the text again for every word that it looks up.
+    p = p.select("*", F.explode(F.array(F.array_distinct(words(F.col("text"))))).alias("_pw"))
     match = F.coalesce(has_term(F.col("_pw"), F.col("_terms"), slots), F.lit(False))
     return p.withColumn("term_match", match).drop("_pw", "_terms")
 
@@ -222,7 +224,7 @@ def matching_terms(posts: DataFrame, term_words: DataFrame, limit: int = TERM_LO
     n = term_words.count()
     blocks, slots = n // limit + 1, n // (n // limit + 1) + 1
     first = F.col("words")[0]
-    out = posts.withColumn("_pw", F.array_distinct(words(F.col("text")))).withColumn("terms", F.array().cast("array<array<string>>"))
+    out = posts.select("*", F.explode(F.array(F.array_distinct(words(F.col("text"))))).alias("_pw")).withColumn("terms", F.array().cast("array<array<string>>"))
     for block in range(blocks):
         filed = (term_words.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
                  .groupBy(_slot(first, slots).alias("_slot")).agg(F.collect_list("words").alias("_lists")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import model
 from iocpulse import entrypoints as E
 from iocpulse.operators import origins as O
+from iocpulse.operators.feed import filter_terms
 
 HOUR = dt.timedelta(hours=1)
 
@@ -188,3 +189,15 @@ def test_reviewed_alerts(spark, case):
         for end in model.cooldown([x for x in times if known[x] != "benign"]):
             want.append((t, end, known[end], f"Rising indicator: {t}"))
     assert found(E.reviewed_alert_job(spark, case.folder)) == sorted(want, key=str)
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_are_split_once_to_find_terms(spark):
+    posts = spark.createDataFrame([(1, "A zero-day"), (2, "day one"), (3, None)], "line_id bigint, text string")
+    terms = spark.createDataFrame([(1, "Zero Day"), (2, "two")], "term_id bigint, term string")
+    found = filter_terms(posts, terms)
+    assert [r.line_id for r in found.collect()] == [1]
+    assert _optimized(found).count("split(coalesce(text") == 1
