@@ -148,7 +148,11 @@ def cleaned_token(token: Column) -> Column:
 
 def cleaned_mentions(tokens: DataFrame) -> DataFrame:
     """Tokens that are indicators once cleaned: line_id, pos, token (cleaned) and written (as in the post)."""
-    cleaned = tokens.select("line_id", "pos", cleaned_token(F.col("token")).alias("token"), F.col("token").alias("written"))
+    token = F.col("token")
+    # Cleaning adds no '/' or ':' and makes no token longer, so most words need none.  The cleaned token leaves through
+    # a one-row generator, so that the rules below do not clean it again each time they look at it.
+    likely = tokens.where((F.length(token) >= 64) | token.contains("/") | token.contains(":"))
+    cleaned = likely.select("line_id", "pos", F.explode(F.array(cleaned_token(token))).alias("token"), token.alias("written"))
     return cleaned.where(I.is_mention(F.col("token")))
 
 

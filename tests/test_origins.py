@@ -201,3 +201,11 @@ def test_texts_are_split_once_to_find_terms(spark):
     found = filter_terms(posts, terms)
     assert [r.line_id for r in found.collect()] == [1]
     assert _optimized(found).count("split(coalesce(text") == 1
+
+
+def test_tokens_are_cleaned_once(spark):
+    written = ["(github[.]com/a/b)", '"' + "a" * 64 + '"', "<c:\\xy>", "hxxps://github.com/a.", "word.", "/r/name,"]
+    tokens = spark.createDataFrame([(n, 1, t) for n, t in enumerate(written)], "line_id bigint, pos int, token string")
+    cleaned = O.cleaned_mentions(tokens)
+    assert {r.token for r in cleaned.collect()} == {"github.com/a/b", "a" * 64, "c:\\xy", "https://github.com/a"}
+    assert _optimized(cleaned).count("hxxp") == 1
