@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,7 +50,7 @@ def run(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = Non
     return list(q.recentProgress)
 
 
-def _begun(spark: SparkSession, checkpoint: str) -> bool:
+def begun(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a job with this checkpoint has started a micro-batch."""
     first = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets/0")
     return first.getFileSystem(spark._jsc.hadoopConfiguration()).exists(first)
@@ -213,7 +213,7 @@ def late_mentions(spark: SparkSession, progress: str, delay_seconds: int = 60, w
 COUNTS_SCHEMA = "token string, window_start timestamp, window_end timestamp, cnt bigint, first_ts timestamp"
 
 
-MENTIONS_SCHEMA = "line_id bigint, landed_at timestamp, ts timestamp, tokens array<string>, reached timestamp"
+MENTIONS_SCHEMA = "landed_at timestamp, ts timestamp, tokens array<string>, reached timestamp"
 
 
 def _reached(spark: SparkSession, hours: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -234,6 +234,38 @@ def _reached(spark: SparkSession, hours: DataFrame, path: str, batch_id: int) ->
     return spark.createDataFrame(rows, "hour bigint, reached bigint").select("hour", F.timestamp_micros("reached").alias("reached"))
 
 
+def mention_columns(post: Column) -> list[Column]:
+    """What ``mention_files`` takes of classified lines, apart from their hour; `post` is true for lines that count."""
+    return [F.col("landed_at"), F.when(post, F.col("ts")).alias("ts"),
+            F.when(post, F.filter(I.lowered_tokens(F.col("text")), I.is_mention)).alias("tokens"),
+            F.col("reason"), F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")]
+
+
+def mention_files(spark: SparkSession, out: str, checkpoint: str, quarantine: str | None = None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink of ``stream_mentions``: one file per landed hour, and rejected lines to `quarantine`.
+
+    Its rows have landed_at, hour (epoch seconds), ts, tokens, reason and
+    value; ts is NULL for a line that does not count.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out.rstrip('/')}/batch_id={batch_id}"
+        batch = batch.persist()
+        none = F.array().cast("array<string>")
+        posts = batch.where("ts is not null").select("landed_at", "ts", F.coalesce("tokens", none).alias("tokens"), "hour")
+        hours = batch.groupBy("hour").agg(F.min("landed_at").alias("landed_at"), F.max("ts").alias("latest"))
+        reached = _reached(spark, hours, f"{checkpoint.rstrip('/')}_reached", batch_id)
+        empty = hours.select("landed_at", F.lit(None).cast("timestamp"), none, "hour")
+        (posts.union(empty).join(F.broadcast(reached), "hour").repartition("hour").write.mode("overwrite")
+         .partitionBy("hour").parquet(folder))
+        date_files(spark, folder)
+        if quarantine:
+            rejected = batch.where("reason is not null").select(*[c for c in ("line_id", "value", "reason") if c in batch.columns])
+            rejected.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return write
+
+
 def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
                     terms: DataFrame | None = None, langs=("en",), files_per_batch: int | None = 24,
                     quarantine: str | None = None) -> None:
@@ -258,28 +290,22 @@ def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str
         lines = stream_feed_flag(lines, follows, terms, langs)
         post = post & (F.col("selected") | is_marker(F.col("line_id")))
     hour = F.unix_timestamp(F.window("landed_at", "1 hour").start) + F.when(F.col("line_id") == MARKER_IDS[1], 3600).otherwise(0)
-    rows = distinct_line_stream(lines.select(
-        "line_id", "landed_at", F.when(post, F.col("ts")).alias("ts"),
-        F.when(post, F.filter(I.lowered_tokens(F.col("text")), I.is_mention)).alias("tokens"),
-        "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), hour.alias("hour")))
+    rows = distinct_line_stream(lines.select("line_id", *mention_columns(post), hour.alias("hour")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{out.rstrip('/')}/batch_id={batch_id}"
-        batch = batch.persist()
-        none = F.array().cast("array<string>")
-        posts = batch.where("ts is not null").select("line_id", "landed_at", "ts", F.coalesce("tokens", none).alias("tokens"), "hour")
-        hours = batch.groupBy("hour").agg(F.min("landed_at").alias("landed_at"), F.max("ts").alias("latest"))
-        reached = _reached(spark, hours, f"{checkpoint.rstrip('/')}_reached", batch_id)
-        empty = hours.select(F.lit(None).cast("bigint"), "landed_at", F.lit(None).cast("timestamp"), none, "hour")
-        (posts.union(empty).join(F.broadcast(reached), "hour").repartition("hour").write.mode("overwrite")
-         .partitionBy("hour").parquet(folder))
-        date_files(spark, folder)
-        if quarantine:
-            batch.where("reason is not null").select("line_id", "value", "reason").write.mode("overwrite").parquet(
-                f"{quarantine.rstrip('/')}/batch_id={batch_id}")
-        batch.unpersist()
+    run(rows.writeStream.foreachBatch(mention_files(spark, out, checkpoint, quarantine)), checkpoint)
 
-    run(rows.writeStream.foreachBatch(write), checkpoint)
+
+def closed_counts(spark: SparkSession, mentions: str, delay: str = "60 seconds", window: str = "1 hour", files_per_batch: int = 1) -> DataFrame:
+    """The stream of closed hourly counts over a table of ``mention_files``."""
+    posts = (spark.readStream.schema(MENTIONS_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "36500d")
+             .option("recursiveFileLookup", "true").parquet(mentions))
+    # An outer explode: the filter that Spark derives from a plain one would slip below the watermark,
+    # and posts without an indicator would no longer move it.
+    mentions_seen = posts.withWatermark("ts", delay).select("ts", "reached", F.explode_outer("tokens").alias("token"))
+    late = F.coalesce(F.window("ts", window).end <= F.col("reached") - F.expr(f"INTERVAL {delay}"), F.lit(False))
+    mentions_seen = mentions_seen.where(F.col("token").isNotNull()).withColumn("late", late)
+    mentions_seen = mentions_seen.observe("late", F.count_if("late").alias("mentions"))
+    return count_stream(mentions_seen.where(~F.col("late")), window)
 
 
 def stream_counts(spark: SparkSession, mentions: str, out: str, checkpoint: str, delay: str = "60 seconds",
@@ -294,15 +320,7 @@ def stream_counts(spark: SparkSession, mentions: str, out: str, checkpoint: str,
     window is written once also across restarts.
     """
     stream_settings(spark)
-    posts = (spark.readStream.schema(MENTIONS_SCHEMA).option("maxFilesPerTrigger", str(files_per_batch)).option("maxFileAge", "36500d")
-             .option("recursiveFileLookup", "true").parquet(mentions))
-    # An outer explode: the filter that Spark derives from a plain one would slip below the watermark,
-    # and posts without an indicator would no longer move it.
-    mentions_seen = posts.withWatermark("ts", delay).select("ts", "reached", F.explode_outer("tokens").alias("token"))
-    late = F.coalesce(F.window("ts", window).end <= F.col("reached") - F.expr(f"INTERVAL {delay}"), F.lit(False))
-    mentions_seen = mentions_seen.where(F.col("token").isNotNull()).withColumn("late", late)
-    mentions_seen = mentions_seen.observe("late", F.count_if("late").alias("mentions"))
-    counts = count_stream(mentions_seen.where(~F.col("late")), window)
+    counts = closed_counts(spark, mentions, delay, window, files_per_batch)
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     progress = run(counts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
     # Late mentions per micro-batch, from the progress reports.
@@ -336,7 +354,7 @@ def stream_trends(spark: SparkSession, counts: str, out: str, checkpoint: str, s
         taken = taken.where(F.col("window_start") >= F.lit(since))
     base = out.rstrip("/")
     state = TrendState(spark, f"{base}/state", size, slide, tolerance, cooldown_hours, alert_ttl_ms)
-    if earlier is not None and not _begun(spark, checkpoint):
+    if earlier is not None and not begun(spark, checkpoint):
         state.start_with(earlier)
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
@@ -361,7 +379,7 @@ def take_over(spark: SparkSession, counts: str, out: str, checkpoint: str, store
     checkpoint alone.
     """
     told = sent.where(F.col("window_end") <= F.lit(takeover))
-    if not _begun(spark, checkpoint):
+    if not begun(spark, checkpoint):
         append_outbox(spark, told, f"{out.rstrip('/')}/outbox")
     before = latest_stored_counts(stored).where(F.col("window_start") < F.lit(takeover))
     stream_trends(spark, counts, out, checkpoint, earlier=earlier_state(before, told), since=takeover)

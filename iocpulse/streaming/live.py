@@ -12,6 +12,10 @@ there are no line ids.  Three checkpointed queries do the work:
   and searched for alerts: ``trends/``, ``trend_lines/`` and, on request,
   ``index/`` and ``outbox/``.
 
+A backlog can be worked off faster when its messages also tell when they landed
+(`landed_at`): with an available-now trigger many landed hours then share a
+micro-batch, and the counts are those of one landed hour a micro-batch.
+
 Each query continues from its own checkpoint under ``checkpoints/``.  The
 first two append through file sinks that commit a micro-batch once; the last
 replaces the folders of a repeated micro-batch and appends only new alerts.
@@ -29,12 +33,12 @@ from pyspark.sql.streaming import StreamingQuery
 from iocpulse.config import DEFAULTS
 from iocpulse.functions import indicators as I
 from iocpulse.operators.counts import index_documents
-from iocpulse.operators.feed import select_stream_feed
+from iocpulse.operators.feed import select_stream_feed, stream_feed_flag
 from iocpulse.operators.posts import classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
 from iocpulse.sinks.tables import append_outbox
-from iocpulse.streaming.jobs import count_stream, counts_table_stream
+from iocpulse.streaming.jobs import begun, closed_counts, count_stream, counts_table_stream, mention_columns, mention_files
 from iocpulse.streaming.processor import TrendState
 from iocpulse.streaming.source import stream_settings
 
@@ -78,6 +82,22 @@ class LiveRun:
         counts = count_stream(seen.where(F.col("token").isNotNull()), DEFAULTS.count_window)
         return [self._start(rejected, "quarantine", trigger), self._start(counts, "counts", trigger)]
 
+    def read_backlog(self, messages: DataFrame, trigger: dict) -> list[StreamingQuery]:
+        """Works off messages with `landed_at`, in order of landing: first to narrow rows, then to hourly counts."""
+        stream_settings(self.spark)
+        lines = classify_lines(messages.select(F.col("value").cast("string").alias("value"), "landed_at"))
+        post = F.col("reason").isNull()
+        if self.follows is not None and self.terms is not None:
+            lines = stream_feed_flag(lines, self.follows, self.terms, self.languages)
+            post = post & F.col("selected")
+        hour = F.floor(F.unix_timestamp("landed_at") / 3600) * 3600
+        hour = F.coalesce(hour, F.raise_error(F.lit("a message without landed_at")).cast("bigint"))
+        sink = mention_files(self.spark, self.path("mentions"), self.path("checkpoints/mentions"), self.path("quarantine"))
+        read = self._start(lines.select(*mention_columns(post), hour.alias("hour")), "mentions", trigger, sink)
+        read.awaitTermination()
+        counts = closed_counts(self.spark, self.path("mentions"), self.delay, DEFAULTS.count_window, files_per_batch=100)
+        return [read, self._start(counts, "counts", trigger)]
+
     def read_counts(self, trigger: dict) -> StreamingQuery:
         """Starts the query that labels the counts and writes what follows from them."""
         stream_settings(self.spark)
@@ -101,9 +121,13 @@ class LiveRun:
 
         `trigger` is that of a stream writer, for instance
         ``processingTime="1 minute"``.  With ``availableNow=True`` the call
-        works off what is there and returns when all is written.
+        works off what is there and returns when all is written.  A run that
+        began with `landed_at` and that trigger has to go on so.
         """
-        queries = self.read_messages(messages, trigger)
+        backlog = bool(trigger.get("availableNow")) and "landed_at" in messages.columns
+        if begun(self.spark, self.path(f"checkpoints/{'quarantine' if backlog else 'mentions'}")):
+            raise ValueError("the run began in the other way; its checkpoints do not fit this stream and trigger")
+        queries = (self.read_backlog if backlog else self.read_messages)(messages, trigger)
         if not trigger.get("availableNow"):
             # The file sink makes its folder with its first micro-batch; a stream can only read one that exists.
             counts = self.spark._jvm.org.apache.hadoop.fs.Path(self.path("counts"))

@@ -103,6 +103,24 @@ def test_message_run_with_all_outputs(spark, scratch, feed, kind, stops):
     assert spark.read.text(run.path("trend_lines")).count() == len(found)
 
 
+def test_a_backlog_gives_the_rows_of_one_landed_hour_a_micro_batch(spark, scratch, feed):
+    own = spark.newSession()
+    run = LiveRun(own, f"{scratch}/run", *feed, outbox=True)
+    schema = "value string, landed_at timestamp"
+    source = own.readStream.schema(schema).option("maxFileAge", "36500d").option("recursiveFileLookup", "true")
+    for n, values in enumerate(BATCHES):
+        at = dt.datetime(2024, 3, 5, n, 30, tzinfo=dt.timezone.utc)
+        deliver(spark, f"{scratch}/in", [(v, at) for v in values], schema, n)
+        if n >= 3:  # The first four hours are one micro-batch.
+            for query in run.start(source.parquet(f"{scratch}/in"), availableNow=True):
+                assert query.exception() is None
+    found = {(r.token, r.window_start.hour, r.cnt, r.first_ts.minute) for r in run.trends().collect()}
+    assert found == {(HASH, 0, 4, 10), (LINK, 0, 1, 20), (HASH, 2, 1, 1), (HASH, 3, 2, 30)}
+    assert sorted(r.reason for r in spark.read.parquet(run.path("quarantine")).collect()) == ["api_error", "not_json", "not_json"]
+    with pytest.raises(ValueError):
+        run.start(source.parquet(f"{scratch}/in").select("value"), availableNow=True)
+
+
 def test_a_service_keeps_running_until_it_is_stopped(spark, scratch):
     own = spark.newSession()
     run = LiveRun(own, f"{scratch}/run")
