@@ -149,12 +149,15 @@ def stream_progress(spark: SparkSession, landing: str, out: str, checkpoint: str
     """
     stream_settings(spark)
     c = classify_lines(landing_stream(spark, landing, files_per_batch))
+    placed = F.transform(I.lowered_tokens(F.col("text")), lambda token, i: F.struct((i + 1).alias("pos"), token.alias("token")))
+    mentions = F.filter(placed, lambda m: I.is_mention(m.token))
     rows = c.select(
         F.window("landed_at", "1 hour").start.alias("batch_hour"), "line_id", "landed_at", "reason", "ts",
-        F.when(F.col("reason").isNull(), I.lowered_tokens(F.col("text"))).alias("tokens"),
+        F.when(F.col("reason").isNull(), mentions).alias("mentions"),
     )
 
     def record(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # Narrow rows; without this every use below would parse the lines again.
         posts = batch.where(F.col("reason").isNull())
         summary = posts.groupBy("batch_hour").agg(
             F.count_distinct("line_id").alias("posts"), F.max("ts").alias("max_ts"))
@@ -164,11 +167,11 @@ def stream_progress(spark: SparkSession, landing: str, out: str, checkpoint: str
             F.lit(None).cast("bigint").alias("line_id"), F.lit(None).cast("int").alias("pos"),
             F.lit(None).cast("string").alias("token"), F.lit(None).cast("timestamp").alias("ts"),
             F.lit(None).cast("timestamp").alias("landed_at"))
-        m = posts.select("batch_hour", "line_id", "ts", "landed_at", F.posexplode("tokens").alias("pos0", "token"))
-        m = m.where(I.is_mention(F.col("token"))).select(
+        m = posts.select("batch_hour", "line_id", "ts", "landed_at", F.inline("mentions")).select(
             "batch_hour", F.lit(None).cast("bigint").alias("posts"), F.lit(None).cast("timestamp").alias("max_ts"),
-            "line_id", (F.col("pos0") + 1).cast("int").alias("pos"), "token", "ts", "landed_at")
+            "line_id", "pos", "token", "ts", "landed_at")
         summary.unionByName(m).write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        batch.unpersist()
 
     run(rows.writeStream.foreachBatch(record), checkpoint)
 
