@@ -45,7 +45,9 @@ def _narrow(lines: DataFrame) -> DataFrame:
     deletes = F.when(maybe & P.starts_json(F.col("value")), P.json_bigint(P.message_variant(F.col("value")), "$.delete.status.id"))
     tokens = F.filter(I.lowered_tokens(F.col("text")), I.is_mention)
     rows = classify_lines(lines.withColumn("deletes", deletes))
-    return rows.select("line_id", "day", "deletes", "post_id", "ts", tokens.alias("tokens")).where("deletes is not null or post_id is not null or size(tokens) > 0")
+    # The one-row generator keeps the filter from looking for the indicators a second time.
+    rows = rows.select("line_id", "day", "deletes", "post_id", "ts", F.explode(F.array(tokens)).alias("tokens"))
+    return rows.where("deletes is not null or post_id is not null or size(tokens) > 0")
 
 
 def corrected_hours(posts: DataFrame) -> DataFrame:
