@@ -218,12 +218,16 @@ COUNTS_SCHEMA = "token string, window_start timestamp, window_end timestamp, cnt
 
 MENTIONS_SCHEMA = "landed_at timestamp, ts timestamp, tokens array<string>, reached timestamp"
 
+# Landed hours that may share a file of mentions, so that a backlog leaves few files to list and open.
+HOURS_PER_FILE = 12
+
 
 def _reached(spark: SparkSession, hours: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Per landed hour the latest post time up to the hour two before it, in order of arrival.
 
     `hours` has hour and latest (its latest post time), one row per landed
     hour of a micro-batch.  The times that the next micro-batch needs are kept at `path`.
+    Adds `until`, the last hour that shares a file with the row's hour.
     """
     before = [None, None]
     if batch_id:
@@ -234,7 +238,10 @@ def _reached(spark: SparkSession, hours: DataFrame, path: str, batch_id: int) ->
         before = [before[1], max((t for t in (before[1], latest) if t is not None), default=None)]
     spark.createDataFrame([tuple(before)], "earlier bigint, last bigint").coalesce(1).write.mode("overwrite").parquet(
         f"{path}/batch_id={batch_id}")
-    return spark.createDataFrame(rows, "hour bigint, reached bigint").select("hour", F.timestamp_micros("reached").alias("reached"))
+    until = {hour // (HOURS_PER_FILE * 3600): hour for hour, _ in rows}
+    rows = [(hour, reached, until[hour // (HOURS_PER_FILE * 3600)]) for hour, reached in rows]
+    return spark.createDataFrame(rows, "hour bigint, reached bigint, until bigint").select(
+        "hour", F.timestamp_micros("reached").alias("reached"), "until")
 
 
 def mention_columns(post: Column) -> list[Column]:
@@ -245,7 +252,7 @@ def mention_columns(post: Column) -> list[Column]:
 
 
 def mention_files(spark: SparkSession, out: str, checkpoint: str, quarantine: str | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink of ``stream_mentions``: one file per landed hour, and rejected lines to `quarantine`.
+    """foreachBatch sink of ``stream_mentions``: a file for a few landed hours in a row, and rejected lines to `quarantine`.
 
     Its rows have landed_at, hour (epoch seconds), ts, tokens, reason and
     value; ts is NULL for a line that does not count.
@@ -258,8 +265,8 @@ def mention_files(spark: SparkSession, out: str, checkpoint: str, quarantine: st
         hours = batch.groupBy("hour").agg(F.min("landed_at").alias("landed_at"), F.max("ts").alias("latest"))
         reached = _reached(spark, hours, f"{checkpoint.rstrip('/')}_reached", batch_id)
         empty = hours.select("landed_at", F.lit(None).cast("timestamp"), none, "hour")
-        (posts.union(empty).join(F.broadcast(reached), "hour").repartition("hour").write.mode("overwrite")
-         .partitionBy("hour").parquet(folder))
+        rows = posts.union(empty).join(F.broadcast(reached), "hour").drop("hour").withColumnRenamed("until", "hour")
+        rows.repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(folder)
         date_files(spark, folder)
         if quarantine:
             rejected = batch.where("reason is not null").select(*[c for c in ("line_id", "value", "reason") if c in batch.columns])
@@ -272,12 +279,12 @@ def mention_files(spark: SparkSession, out: str, checkpoint: str, quarantine: st
 def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame | None = None,
                     terms: DataFrame | None = None, langs=("en",), files_per_batch: int | None = 24,
                     quarantine: str | None = None) -> None:
-    """Landing stream to posts with their indicators only, one file per landed hour.
+    """Landing stream to posts with their indicators only, in files of whole landed hours.
 
     Parsing needs no watermark, so it takes many landed hours at once and
     leaves narrow rows to the counting stream.  Posts without an indicator
     stay, since they move the watermark, and every landed hour leaves a row,
-    also one without posts, so the counting stream sees it as a micro-batch.
+    also one without posts, so the watermark rule can count it.
     A line that is delivered again, in the same file or a later one, counts
     once: its id is remembered in the RocksDB state store, which is not bound
     by memory, and only the narrow rows are shuffled for it.  Each row tells
@@ -318,8 +325,8 @@ def stream_counts(spark: SparkSession, mentions: str, out: str, checkpoint: str,
     A window closes one landed hour after the one whose posts moved the
     watermark past its end.  Later mentions are left out by what their rows
     tell of the watermark then, so the counts are the same however many
-    landed hours (`files_per_batch`) a micro-batch takes; windows only leave
-    later with more.  The file sink commits each micro-batch once, so a
+    landed hours a file holds and however many files (`files_per_batch`) a
+    micro-batch takes; windows only leave later with more.  The file sink commits each micro-batch once, so a
     window is written once also across restarts.
     """
     stream_settings(spark)

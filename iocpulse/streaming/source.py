@@ -54,7 +54,7 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def date_files(spark: SparkSession, folder: str) -> None:
-    """Dates the files of an ``hour=<epoch seconds>`` partitioned folder by the end of their hour.
+    """Dates the files of an ``hour=<epoch seconds>`` partitioned folder by the end of that hour, the last they hold.
 
     A file stream source takes files by modification time, so it then reads
     the hours in order, whatever order they were written in.

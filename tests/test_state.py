@@ -115,3 +115,14 @@ def test_stream_counts_do_not_depend_on_the_hours_in_a_micro_batch(spark, scratc
         counts = J.stream_counts(own, f"{scratch}/mentions", f"{scratch}/counts", f"{scratch}/ck2", files_per_batch=50)
     assert [r.cnt for r in counts.orderBy("window_start").collect()] == [2, 1]
     assert [r.rows_dropped for r in own.read.parquet(f"{scratch}/counts_dropped_rows").collect()] == [2]
+
+
+def test_a_backlog_of_many_hours_leaves_few_files_of_mentions(spark, scratch):
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", "UTC")
+    lines = landed(own, [(i, i % 24, message(10, HASH, hour=i % 24)) for i in range(48)])
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    J.stream_mentions(own, f"{scratch}/landing", f"{scratch}/mentions", f"{scratch}/ck")
+    mentions = own.read.parquet(f"{scratch}/mentions")
+    assert mentions.where("ts is not null").count() == 48
+    assert len(mentions.inputFiles()) == 2
