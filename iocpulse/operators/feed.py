@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from iocpulse.functions.indicators import is_mention, lowered_tokens
 from iocpulse.functions.words import words
 
+# Post fields that the selection reads.
+FEED_FIELDS = ("text", "user_id", "reply_to_user_id", "reposted_user_id", "lang")
+
 # Largest dimension table (rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 

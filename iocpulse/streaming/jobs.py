@@ -22,7 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from iocpulse.functions import indicators as I
 from iocpulse.operators.counts import index_documents, latest_stored_counts
-from iocpulse.operators.feed import broadcast_if_small, select_stream_feed, stream_feed_flag
+from iocpulse.operators.feed import FEED_FIELDS, broadcast_if_small, select_stream_feed, stream_feed_flag
 from iocpulse.operators.posts import POST_COLUMNS, classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
@@ -76,14 +76,15 @@ def per_batch_folder(path: str) -> Callable[[DataFrame, int], None]:
 
 # ---------------------------------------------------------------- stream building blocks
 
-def classified_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+def classified_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1,
+                      columns: tuple[str, ...] = POST_COLUMNS[2:]) -> DataFrame:
     """Landed lines with their reject reason and post fields (see classify_lines).
 
     A line delivered again is still there: jobs drop it from the rows they
     keep, so that whole messages are parsed where they are read and never shuffled.
     """
     stream_settings(spark, rocksdb=True)
-    return classify_lines(landing_stream(spark, landing, files_per_batch))
+    return classify_lines(landing_stream(spark, landing, files_per_batch), columns)
 
 
 def post_stream(classified: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def stream_parse_posts(spark: SparkSession, landing: str, out: str, checkpoint:
 
 def stream_rejected_lines(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           files_per_batch: int | None = 1) -> DataFrame:
-    c = classified_stream(spark, landing, files_per_batch)
+    c = classified_stream(spark, landing, files_per_batch, columns=())
     rejects = c.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
     run(distinct_line_stream(rejects).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
@@ -128,7 +129,7 @@ def stream_rejected_lines(spark: SparkSession, landing: str, out: str, checkpoin
 
 def stream_select_feed(spark: SparkSession, landing: str, out: str, checkpoint: str, follows: DataFrame,
                        terms: DataFrame, langs=("en",), files_per_batch: int | None = 1) -> DataFrame:
-    posts = post_stream(classified_stream(spark, landing, files_per_batch))
+    posts = post_stream(classified_stream(spark, landing, files_per_batch, FEED_FIELDS))
     sel = select_stream_feed(posts, follows, terms, langs).select(
         "line_id", "ts", "text", "user_id", "followed", "term_match")
     run(distinct_line_stream(sel).writeStream.format("parquet").option("path", out), checkpoint)
@@ -148,7 +149,7 @@ def stream_progress(spark: SparkSession, landing: str, out: str, checkpoint: str
     replay writes nothing twice.
     """
     stream_settings(spark)
-    c = classify_lines(landing_stream(spark, landing, files_per_batch))
+    c = classify_lines(landing_stream(spark, landing, files_per_batch), ("text",))
     placed = F.transform(I.lowered_tokens(F.col("text")), lambda token, i: F.struct((i + 1).alias("pos"), token.alias("token")))
     mentions = F.filter(placed, lambda m: I.is_mention(m.token))
     rows = c.select(
@@ -294,9 +295,10 @@ def stream_mentions(spark: SparkSession, landing: str, out: str, checkpoint: str
     `quarantine` with their reason.
     """
     stream_settings(spark, rocksdb=True)
-    lines = classify_lines(landing_stream(spark, landing, files_per_batch))
+    selects = follows is not None and terms is not None
+    lines = classify_lines(landing_stream(spark, landing, files_per_batch), FEED_FIELDS if selects else ("text",))
     post = F.col("reason").isNull()
-    if follows is not None and terms is not None:
+    if selects:
         lines = stream_feed_flag(lines, follows, terms, langs)
         post = post & (F.col("selected") | is_marker(F.col("line_id")))
     hour = F.unix_timestamp(F.window("landed_at", "1 hour").start) + F.when(F.col("line_id") == MARKER_IDS[1], 3600).otherwise(0)
@@ -427,7 +429,7 @@ def stream_hour_summaries(spark: SparkSession, counts: str, out: str, checkpoint
 def stream_quarantine(spark: SparkSession, landing: str, out: str, checkpoint: str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Rejected lines of the landing stream appended to a quarantine table."""
-    c = classified_stream(spark, landing, files_per_batch)
+    c = classified_stream(spark, landing, files_per_batch, columns=())
     rejects = c.where(F.col("reason").isNotNull()).select("line_id", "value", "reason")
     run(distinct_line_stream(rejects).writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)

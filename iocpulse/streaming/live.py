@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from iocpulse.config import DEFAULTS
 from iocpulse.functions import indicators as I
 from iocpulse.operators.counts import index_documents
-from iocpulse.operators.feed import select_stream_feed, stream_feed_flag
+from iocpulse.operators.feed import FEED_FIELDS, select_stream_feed, stream_feed_flag
 from iocpulse.operators.posts import classify_lines
 from iocpulse.operators.trends import alert_messages
 from iocpulse.sinks.index import write_index
@@ -71,7 +71,7 @@ class LiveRun:
     def read_messages(self, messages: DataFrame, trigger: dict) -> list[StreamingQuery]:
         """Starts the queries that read the messages: quarantine and hourly counts."""
         stream_settings(self.spark)
-        classified = classify_lines(messages.select(F.col("value").cast("string").alias("value")))
+        classified = classify_lines(messages.select(F.col("value").cast("string").alias("value")), FEED_FIELDS)
         rejected = classified.where(F.col("reason").isNotNull()).select("value", "reason")
         posts = classified.where(F.col("reason").isNull())
         if self.follows is not None and self.terms is not None:
@@ -85,7 +85,7 @@ class LiveRun:
     def read_backlog(self, messages: DataFrame, trigger: dict) -> list[StreamingQuery]:
         """Works off messages with `landed_at`, in order of landing: first to narrow rows, then to hourly counts."""
         stream_settings(self.spark)
-        lines = classify_lines(messages.select(F.col("value").cast("string").alias("value"), "landed_at"))
+        lines = classify_lines(messages.select(F.col("value").cast("string").alias("value"), "landed_at"), FEED_FIELDS)
         post = F.col("reason").isNull()
         if self.follows is not None and self.terms is not None:
             lines = stream_feed_flag(lines, self.follows, self.terms, self.languages)
@@ -95,7 +95,7 @@ class LiveRun:
         sink = mention_files(self.spark, self.path("mentions"), self.path("checkpoints/mentions"), self.path("quarantine"))
         read = self._start(lines.select(*mention_columns(post), hour.alias("hour")), "mentions", trigger, sink)
         read.awaitTermination()
-        counts = closed_counts(self.spark, self.path("mentions"), self.delay, DEFAULTS.count_window, files_per_batch=100)
+        counts = closed_counts(self.spark, self.path("mentions"), self.delay, DEFAULTS.count_window, files_per_batch=10)
         return [read, self._start(counts, "counts", trigger)]
 
     def read_counts(self, trigger: dict) -> StreamingQuery:

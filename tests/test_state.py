@@ -126,3 +126,10 @@ def test_a_backlog_of_many_hours_leaves_few_files_of_mentions(spark, scratch):
     mentions = own.read.parquet(f"{scratch}/mentions")
     assert mentions.where("ts is not null").count() == 48
     assert len(mentions.inputFiles()) == 2
+
+
+def test_a_job_reads_only_the_post_fields_it_names(spark):
+    lines = landed(spark, [(1, 0, message(10, HASH)), (2, 0, "<html>")])
+    whole, named = PO.classify_lines(lines), PO.classify_lines(lines, ("text",))
+    assert named.columns == [*lines.columns, "reason", "ts", "text"]
+    assert sorted(named.collect()) == sorted(whole.select(named.columns).collect())
